@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelrank.operators import catalog, interactions, popularity
+from reelrank.operators import catalog, history, interactions, interest, popularity
 from reelrank.sources.tables import Tables
 from reelrank.sources.workspace import run_dir, write_table
 
@@ -47,6 +47,19 @@ class Inputs:
     def hot(self) -> DataFrame:
         return popularity.hot_lists(self.popularity)
 
+    @property
+    def hist(self) -> DataFrame:
+        return history.history(self.known, self.info)
+
+    @property
+    def trace(self) -> DataFrame:
+        return interest.interest_trace(self.hist)
+
+    @property
+    def profile(self) -> DataFrame:
+        hist = self.hist
+        return interest.profile_snapshot(interest.replay_interest(hist), hist)
+
 
 # --- sources -----------------------------------------------------------------
 
@@ -121,3 +134,46 @@ def label_by_user_mean_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def user_sequences_job(spark: SparkSession, folder: str) -> DataFrame:
     return interactions.user_sequences(Inputs(spark, folder).valid)
+
+
+# --- histories and interest -----------------------------------------------------
+
+
+def split_by_position_job(spark: SparkSession, folder: str) -> DataFrame:
+    return history.split_by_position(Inputs(spark, folder).hist)
+
+
+def recent_history_job(spark: SparkSession, folder: str) -> DataFrame:
+    return history.recent_history(Inputs(spark, folder).hist)
+
+
+def history_features_job(spark: SparkSession, folder: str) -> DataFrame:
+    return history.history_features(Inputs(spark, folder).hist)
+
+
+def horizon_shares_job(spark: SparkSession, folder: str) -> DataFrame:
+    return history.horizon_shares(Inputs(spark, folder).hist)
+
+
+def blend_horizons_job(spark: SparkSession, folder: str) -> DataFrame:
+    return history.blend_horizons(history.horizon_shares(Inputs(spark, folder).hist))
+
+
+def replay_interest_job(spark: SparkSession, folder: str) -> DataFrame:
+    return interest.replay_interest(Inputs(spark, folder).hist)
+
+
+def final_interest_job(spark: SparkSession, folder: str) -> DataFrame:
+    return Inputs(spark, folder).trace.select("user_id", "position", "final")
+
+
+def top_interests_job(spark: SparkSession, folder: str) -> DataFrame:
+    return Inputs(spark, folder).trace.select("user_id", "position", "top_interests")
+
+
+def profile_snapshot_job(spark: SparkSession, folder: str) -> DataFrame:
+    return Inputs(spark, folder).profile
+
+
+def favourite_category_job(spark: SparkSession, folder: str) -> DataFrame:
+    return interest.favourite_category(Inputs(spark, folder).profile)

@@ -37,8 +37,10 @@ def duckdb_frame(folder: str, sql: str) -> pd.DataFrame:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is np.ma.masked:
         return None
+    if isinstance(v, np.ndarray) and v.ndim == 0:
+        return _norm(v.item())
     if isinstance(v, float):
         if math.isnan(v):
             return None
