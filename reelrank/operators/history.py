@@ -138,6 +138,30 @@ def blend_of(share_10: F.Column, share_20: F.Column, share_50: F.Column, weights
     )
 
 
+def blend_lists(share_10: F.Column, share_20: F.Column, share_50: F.Column, weights=None) -> F.Column:
+    """:func:`blend_of` with higher-order functions: each share is referenced once
+    per branch, which keeps plans small when the shares are expressions."""
+    weights = weights or COMPUTED_BLEND
+
+    def term(share, c):
+        return F.transform(share, lambda x: r3(x * F.lit(float(c))))
+
+    def add(a, b):
+        return F.zip_with(a, b, lambda x, y: x + y)
+
+    return (
+        F.when(share_10.isNull(), F.lit(None))
+        .when(share_20.isNull(), term(share_10, weights[1][0]))
+        .when(share_50.isNull(), add(term(share_10, weights[2][0]), term(share_20, weights[2][1])))
+        .otherwise(
+            add(
+                add(term(share_10, weights[3][0]), term(share_20, weights[3][1])),
+                term(share_50, weights[3][2]),
+            )
+        )
+    )
+
+
 def with_shares(hist: DataFrame) -> DataFrame:
     """Adds ``share_10/20/50`` per event from running category counts.
 

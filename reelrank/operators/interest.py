@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from reelrank import NUM_CATEGORIES
 from reelrank.functions.numeric import np_rnd, r3, rnd
-from reelrank.operators.history import HORIZONS, blend_of, shares_of, with_shares
+from reelrank.operators.history import HORIZONS, blend_lists, blend_of, shares_of, with_shares
 from reelrank.sources.workspace import ensure_importable
 
 INITIAL_WEIGHT = 2.0
@@ -69,16 +69,21 @@ def np_quota(w: np.ndarray, slots: int = SLOTS, cap: float = CAP_SHARE) -> np.nd
 
 
 def np_update(
-    w: np.ndarray, shown: np.ndarray, clicked: np.ndarray, listed: np.ndarray | None = None
+    w: np.ndarray,
+    shown: np.ndarray,
+    clicked: np.ndarray,
+    listed: np.ndarray | None = None,
+    has_click: np.ndarray | None = None,
 ) -> np.ndarray:
     """One feedback step.
 
     ``shown`` holds counts per category, ``clicked`` the 0-based clicked
     category or -1, ``listed`` marks the categories the step may change
-    (all of them when replaying a history, only the shown ones live).
+    (all of them when replaying a history, only the shown ones live) and
+    ``has_click`` whether the event had a click (default: a clicked category).
     """
-    m = w.shape[0]
-    has_click = clicked >= 0
+    if has_click is None:
+        has_click = clicked >= 0
     big = np.maximum(1.0, w - np.sqrt(np.maximum(shown, 1).astype(np.float64)) * DECAY_STEP)
     big = np.where(has_click[:, None], np_rnd(big, 3), np_rnd(big, 4))
     steps = np.floor(np.sqrt(shown.astype(np.float64))).astype(np.int64)
@@ -87,7 +92,7 @@ def np_update(
     new = np.where(w > 1, big, np.where(w > LOW_BAND, mid, low))
     if listed is not None:
         new = np.where(listed, new, w)
-    rows = np.nonzero(has_click)[0]
+    rows = np.nonzero(clicked >= 0)[0]
     if len(rows):
         cols = clicked[rows]
         new[rows, cols] = np_rnd(w[rows, cols] + CLICK_REWARD, 3)
@@ -152,34 +157,20 @@ def quota_expr(weights: Column, slots: int = SLOTS, cap: float = CAP_SHARE) -> C
     )
 
 
-def _seq_sum(arr: Column) -> Column:
-    total = arr[0]
-    for i in range(1, NUM_CATEGORIES):
-        total = total + arr[i]
-    return total
-
-
 def normalised(weights: Column) -> Column:
-    """``r3(w/sum w)`` per category, summing in category order."""
-    total = _seq_sum(weights)
-    return F.array(*[r3(weights[i] / total) for i in range(NUM_CATEGORIES)])
+    """``r3(w/sum w)`` per category; the sum runs left to right, in category order."""
+    return F.transform(weights, lambda x: r3(x / array_sum(weights)))
 
 
 def final_expr(weights: Column, blend: Column) -> Column:
-    """``u = r3(0.6*r3(w/sum w)) + r3(0.4*blend)``, then ``r3(u/sum u)``.
+    """``u = r3(0.6*r3(w/sum w)) + r3(0.4*blend)``, then ``r3(u/sum u)``; NULL blend is zeros.
 
-    ``blend`` NULL counts as zeros.  Best evaluated on a materialised weights
-    column; the expression is elementwise arithmetic, which codegen handles.
+    Written with higher-order functions so the plan stays linear in size
+    when the inputs are themselves expressions.
     """
-    total = _seq_sum(weights)
-    u = [
-        r3(r3(weights[i] / total) * F.lit(0.6)) + r3(F.coalesce(blend[i], F.lit(0.0)) * F.lit(0.4))
-        for i in range(NUM_CATEGORIES)
-    ]
-    usum = u[0]
-    for x in u[1:]:
-        usum = usum + x
-    return F.array(*[r3(x / usum) for x in u])
+    b = F.coalesce(blend, F.array_repeat(F.lit(0.0), NUM_CATEGORIES))
+    u = F.zip_with(normalised(weights), b, lambda x, y: r3(x * F.lit(0.6)) + r3(y * F.lit(0.4)))
+    return F.transform(u, lambda x: r3(x / array_sum(u)))
 
 
 def np_final(w: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -385,7 +376,7 @@ def profile_snapshot(trace: DataFrame, hist: DataFrame, blend_weights=None) -> D
         *[shares_of(F.col("cats"), h, F.size("cats") >= h).alias(f"share_{h}") for h in HORIZONS],
     )
     prof = prof.withColumn(
-        "blend", blend_of(F.col("share_10"), F.col("share_20"), F.col("share_50"), blend_weights)
+        "blend", blend_lists(F.col("share_10"), F.col("share_20"), F.col("share_50"), blend_weights)
     )
     return prof.withColumn("final", final_expr(F.col("current"), F.col("blend")))
 

@@ -11,7 +11,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelrank.operators import catalog, history, interactions, interest, popularity
+from pyspark.sql import functions as F
+
+from reelrank.operators import (
+    catalog,
+    exposure,
+    feed,
+    feedback,
+    history,
+    interactions,
+    interest,
+    popularity,
+    recall,
+)
 from reelrank.sources.tables import Tables
 from reelrank.sources.workspace import run_dir, write_table
 
@@ -60,6 +72,42 @@ class Inputs:
         hist = self.hist
         return interest.profile_snapshot(interest.replay_interest(hist), hist)
 
+    @property
+    def items(self) -> DataFrame:
+        return exposure.slate_items(self.t.exposures)
+
+    @property
+    def exposed(self) -> DataFrame:
+        return exposure.exposure_set(self.items)
+
+    @property
+    def attributed(self) -> DataFrame:
+        return feedback.attribute(feedback.distinct_events(self.t.feedback))
+
+    @property
+    def current(self) -> DataFrame:
+        return feedback.current_weights(self.attributed)
+
+    @property
+    def item_info(self) -> DataFrame:
+        return popularity.item_info(self.popularity, self.info)
+
+    def quota_rows(self, slots: int = 15) -> DataFrame:
+        weights = feed.feed_weights(self.t.users, self.profile, self.current)
+        return feed.quota_feed(weights, self.hot, self.exposed, slots)
+
+    def current_or_fresh(self) -> DataFrame:
+        return feedback.weights_or_default(self.t.users, self.current)
+
+    def explore(self) -> DataFrame:
+        quota = self.quota_rows().select("user_id", "movie_id")
+        excluded = self.exposed.select("user_id", "movie_id").unionByName(quota)
+        return feed.explore_popular(self.t.users, self.hot, excluded)
+
+    def cold_pick(self) -> DataFrame:
+        fav = interest.favourite_category(self.profile)
+        return feed.cold_item_pick(fav, popularity.cold_pool(self.enriched))
+
 
 # --- sources -----------------------------------------------------------------
 
@@ -177,3 +225,109 @@ def profile_snapshot_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def favourite_category_job(spark: SparkSession, folder: str) -> DataFrame:
     return interest.favourite_category(Inputs(spark, folder).profile)
+
+
+# --- exposures and feedback ---------------------------------------------------------
+
+
+def exposure_set_job(spark: SparkSession, folder: str) -> DataFrame:
+    return Inputs(spark, folder).exposed
+
+
+def attach_item_info_job(spark: SparkSession, folder: str) -> DataFrame:
+    inp = Inputs(spark, folder)
+    return exposure.attach_item_info(inp.items, inp.item_info)
+
+
+def exclude_ordered_job(spark: SparkSession, folder: str) -> DataFrame:
+    return exposure.exclude_ordered(Inputs(spark, folder).items)
+
+
+def attribute_feedback_batch_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Batch form of the feedback attribution (the stream's reference result)."""
+    return Inputs(spark, folder).attributed
+
+
+def update_interest_job(spark: SparkSession, folder: str) -> DataFrame:
+    return feedback.first_step(Inputs(spark, folder).attributed)
+
+
+def feedback_weights_batch_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Batch form of the feedback stream: weights and last click per user."""
+    inp = Inputs(spark, folder)
+    attributed = inp.attributed
+    return feedback.weights_table(feedback.current_weights(attributed), feedback.last_clicks(attributed))
+
+
+def latest_click_batch_job(spark: SparkSession, folder: str) -> DataFrame:
+    return feedback.last_clicks(Inputs(spark, folder).attributed)
+
+
+def slot_quota_job(spark: SparkSession, folder: str) -> DataFrame:
+    return interest.slot_quota_long(Inputs(spark, folder).current)
+
+
+def interest_boost_job(spark: SparkSession, folder: str) -> DataFrame:
+    return interest.interest_boost(Inputs(spark, folder).current_or_fresh())
+
+
+def stream_interest_batch_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Batch form of the streaming interest profile."""
+    inp = Inputs(spark, folder)
+    attributed = inp.attributed
+    prof = feedback.click_profile(attributed, feedback.current_weights(attributed))
+    return prof.select("user_id", "current", "clicks_50", "share_10", "share_20", "share_50", "final")
+
+
+# --- recall and feeds -------------------------------------------------------------
+
+
+def recall_popular_job(spark: SparkSession, folder: str) -> DataFrame:
+    inp = Inputs(spark, folder)
+    return recall.recall_popular(inp.t.users, inp.hot, inp.exposed)
+
+
+def recall_by_interest_job(spark: SparkSession, folder: str) -> DataFrame:
+    inp = Inputs(spark, folder)
+    top = inp.profile.select("user_id", interest.top2_expr(F.col("final")).alias("top"))
+    return recall.recall_by_interest(top, inp.hot, inp.exposed)
+
+
+def filter_seen_job(spark: SparkSession, folder: str) -> DataFrame:
+    inp = Inputs(spark, folder)
+    valid = inp.valid
+    users = valid.select("user_id").distinct()
+    return recall.filter_seen(users, inp.popularity, valid)
+
+
+def quota_feed_job(spark: SparkSession, folder: str) -> DataFrame:
+    return Inputs(spark, folder).quota_rows()
+
+
+def interest_rerank_job(spark: SparkSession, folder: str) -> DataFrame:
+    inp = Inputs(spark, folder)
+    return feed.interest_rerank(inp.quota_rows(), inp.current_or_fresh())
+
+
+def explore_popular_job(spark: SparkSession, folder: str) -> DataFrame:
+    return Inputs(spark, folder).explore()
+
+
+def cold_item_pick_job(spark: SparkSession, folder: str) -> DataFrame:
+    return Inputs(spark, folder).cold_pick()
+
+
+def realtime_feed_job(spark: SparkSession, folder: str, log_dir: str | None = None) -> DataFrame:
+    """Quota-filled, interest-ordered feeds for every user, logged as served slates."""
+    inp = Inputs(spark, folder)
+    rows = feed.interest_rerank(inp.quota_rows(), inp.current_or_fresh())
+    target = log_dir or run_dir(spark, "exposure_log")
+    write_table(served_rows(rows, "realtime"), target)
+    return spark.read.parquet(target).select(
+        "user_id", "position", "movie_id", "category", "popularity", "score"
+    )
+
+
+def served_rows(rows: DataFrame, channel: str) -> DataFrame:
+    """Feed rows in exposure-log form, stamped with the serving time."""
+    return rows.withColumn("served_at", F.current_timestamp()).withColumn("channel", F.lit(channel))
