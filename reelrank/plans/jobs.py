@@ -23,8 +23,9 @@ from reelrank.operators import (
     interest,
     popularity,
     recall,
+    vectors,
 )
-from reelrank.sources.tables import Tables
+from reelrank.sources.tables import Tables  # re-exported for jobs callers
 from reelrank.sources.workspace import run_dir, write_table
 
 
@@ -104,6 +105,16 @@ class Inputs:
         excluded = self.exposed.select("user_id", "movie_id").unionByName(quota)
         return feed.explore_popular(self.t.users, self.hot, excluded)
 
+    @property
+    def vectors(self) -> DataFrame:
+        return vectors.import_vectors(self.t.movie_factors, self.t.user_factors)[0]
+
+    def movie_vectors(self, model: str) -> DataFrame:
+        return vectors.vectors_of(self.vectors, "movie", model, "movie_id")
+
+    def user_vectors(self, model: str) -> DataFrame:
+        return vectors.vectors_of(self.vectors, "user", model, "user_id")
+
     def cold_pick(self) -> DataFrame:
         fav = interest.favourite_category(self.profile)
         return feed.cold_item_pick(fav, popularity.cold_pool(self.enriched))
@@ -331,3 +342,47 @@ def realtime_feed_job(spark: SparkSession, folder: str, log_dir: str | None = No
 def served_rows(rows: DataFrame, channel: str) -> DataFrame:
     """Feed rows in exposure-log form, stamped with the serving time."""
     return rows.withColumn("served_at", F.current_timestamp()).withColumn("channel", F.lit(channel))
+
+
+# --- vectors and retrieval -------------------------------------------------------------
+
+
+def vector_store_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Import exported vectors, quarantine malformed ones, write them back as text."""
+    t = Tables(spark, folder)
+    valid, rejects = vectors.import_vectors(t.movie_factors, t.user_factors)
+    base = run_dir(spark, "vector_store")
+    write_table(rejects, f"{base}/rejects")
+    write_table(vectors.export_vectors(valid), f"{base}/vectors_text")
+    return vectors.reimport_vectors(spark.read.parquet(f"{base}/vectors_text"))
+
+
+def similar_items_job(spark: SparkSession, folder: str, model: str = "item2vec") -> DataFrame:
+    return vectors.similar_items(Inputs(spark, folder).movie_vectors(model))
+
+
+def recall_by_cosine_job(spark: SparkSession, folder: str, model: str = "als") -> DataFrame:
+    inp = Inputs(spark, folder)
+    return vectors.recall_by_cosine(inp.user_vectors(model), inp.movie_vectors(model))
+
+
+def seen_item_affinity_job(spark: SparkSession, folder: str, model: str = "als") -> DataFrame:
+    inp = Inputs(spark, folder)
+    return vectors.seen_item_affinity(inp.user_vectors(model), inp.movie_vectors(model), inp.valid)
+
+
+def recall_by_inner_product_job(spark: SparkSession, folder: str, model: str = "tower") -> DataFrame:
+    inp = Inputs(spark, folder)
+    return vectors.recall_by_inner_product(inp.user_vectors(model), inp.movie_vectors(model), inp.valid)
+
+
+def union_candidates_job(spark: SparkSession, folder: str) -> DataFrame:
+    inp = Inputs(spark, folder)
+    top = inp.profile.select("user_id", interest.top2_expr(F.col("final")).alias("top"))
+    return recall.union_candidates(
+        {
+            "tower": recall_by_inner_product_job(spark, folder),
+            "hot": recall.recall_popular(inp.t.users, inp.hot, inp.exposed),
+            "interest": recall.recall_by_interest(top, inp.hot, inp.exposed),
+        }
+    )
