@@ -23,9 +23,11 @@ from reelrank.operators import (
     interest,
     popularity,
     recall,
+    samples,
     vectors,
 )
-from reelrank.sources.tables import Tables  # re-exported for jobs callers
+from reelrank.sources import stores
+from reelrank.sources.tables import Tables
 from reelrank.sources.workspace import run_dir, write_table
 
 
@@ -115,6 +117,27 @@ class Inputs:
     def user_vectors(self, model: str) -> DataFrame:
         return vectors.vectors_of(self.vectors, "user", model, "user_id")
 
+    @property
+    def filtered(self) -> DataFrame:
+        return interactions.filter_active(self.known)
+
+    @property
+    def fhist(self) -> DataFrame:
+        return samples.filtered_history(self.filtered, self.info)
+
+    @property
+    def vocab(self) -> DataFrame:
+        if getattr(self, "_vocab", None) is None:
+            self._vocab = samples.fit_vocabulary(self.filtered, self.info)
+        return self._vocab
+
+    @property
+    def samples(self) -> DataFrame:
+        fhist = self.fhist
+        trace = interest.interest_trace(fhist)
+        negs = samples.negative_samples(fhist, self.vocab)
+        return samples.training_samples(fhist, trace, self.vocab, self.info, negs)
+
     def cold_pick(self) -> DataFrame:
         fav = interest.favourite_category(self.profile)
         return feed.cold_item_pick(fav, popularity.cold_pool(self.enriched))
@@ -386,3 +409,139 @@ def union_candidates_job(spark: SparkSession, folder: str) -> DataFrame:
             "interest": recall.recall_by_interest(top, inp.hot, inp.exposed),
         }
     )
+
+
+# --- samples ------------------------------------------------------------------------
+
+
+def fit_vocabulary_job(spark: SparkSession, folder: str, saved: str | None = None) -> DataFrame:
+    """Dense ids of the filtered rows; a saved vocabulary is reused unchanged."""
+    if saved is not None and stores.path_exists(spark, f"{saved}/_SUCCESS"):
+        return spark.read.parquet(saved)
+    target = saved or run_dir(spark, "vocabulary")
+    write_table(Inputs(spark, folder).vocab, target)
+    return spark.read.parquet(target)
+
+
+def item_features_job(spark: SparkSession, folder: str) -> DataFrame:
+    inp = Inputs(spark, folder)
+    return samples.item_features(inp.vocab, inp.info)
+
+
+def encode_ids_job(spark: SparkSession, folder: str) -> DataFrame:
+    inp = Inputs(spark, folder)
+    return samples.encode_ids(inp.hist, inp.vocab)
+
+
+def negative_samples_job(spark: SparkSession, folder: str) -> DataFrame:
+    inp = Inputs(spark, folder)
+    return samples.negative_samples(inp.fhist, inp.vocab)
+
+
+def training_samples_job(spark: SparkSession, folder: str) -> DataFrame:
+    return Inputs(spark, folder).samples
+
+
+def evaluation_subset_job(spark: SparkSession, folder: str) -> DataFrame:
+    return samples.evaluation_subset(Inputs(spark, folder).samples)
+
+
+def shuffle_batches_job(spark: SparkSession, folder: str) -> DataFrame:
+    return samples.shuffle_batches(Inputs(spark, folder).samples)
+
+
+def serving_features_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-user serving features, written as one row per user."""
+    target = run_dir(spark, "serving_features")
+    write_table(samples.serving_features(Inputs(spark, folder).samples), target)
+    return spark.read.parquet(target)
+
+
+def candidate_features_job(spark: SparkSession, folder: str) -> DataFrame:
+    inp = Inputs(spark, folder)
+    cands = recall.recall_popular(inp.t.users, inp.hot, inp.exposed).select("user_id", "movie_id").distinct()
+    recent = history.recent_history(inp.hist).select("user_id", "items_20", "categories_20")
+    tops = inp.profile.select("user_id", interest.top2_expr(F.col("final")).alias("top_interests"))
+    info = inp.info.select("movie_id", "category", "year")
+    return (
+        cands.join(recent, "user_id", "left")
+        .join(tops, "user_id", "left")
+        .join(info, "movie_id", "left")
+        .select(
+            "user_id",
+            "movie_id",
+            F.coalesce("items_20", F.array().cast("array<bigint>")).alias("history_items"),
+            F.coalesce("categories_20", F.array().cast("array<int>")).alias("history_categories"),
+            "top_interests",
+            "category",
+            "year",
+        )
+    )
+
+
+def sample_store_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Samples written by split and read back; malformed rows go to a reject table."""
+    path = run_dir(spark, "sample_store")
+    stores.write_samples(Inputs(spark, folder).samples, path)
+    return stores.read_samples(spark, path)
+
+
+def materialize_stage_job(
+    spark: SparkSession, folder: str, item_min: int = 50, user_min: int = 40, root: str | None = None
+) -> DataFrame:
+    """The activity filter stored under a key of its parameters and reused when present."""
+    from reelrank.sources.workspace import shared_dir
+
+    inp = Inputs(spark, folder)
+    params = {"input": folder, "item_min": item_min, "user_min": user_min}
+    rows, _stored = stores.materialize(
+        spark,
+        root or f"{shared_dir(spark)}/reelrank/stages",
+        "filter_active",
+        params,
+        lambda: interactions.filter_active(inp.known, item_min, user_min),
+    )
+    return rows
+
+
+def sample_generation_job(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Raw ratings and catalogue to stored, split samples with their vocabularies."""
+    from reelrank.sources.workspace import shared_dir
+
+    inp = Inputs(spark, folder)
+    base = root or f"{shared_dir(spark)}/reelrank/stages"
+    params = {"input": folder, "item_min": 50, "user_min": 40, "history": 20, "train": [20, 80], "negatives": 4, "seed": 42}
+    filtered, _ = stores.materialize(
+        spark, base, "filter_active", {k: params[k] for k in ("input", "item_min", "user_min")},
+        lambda: interactions.filter_active(inp.known, 50, 40),
+    )
+    vocab, _ = stores.materialize(spark, base, "vocabulary", params, lambda: samples.fit_vocabulary(filtered, inp.info))
+    fhist = samples.filtered_history(filtered, inp.info)
+    trace = interest.interest_trace(fhist)
+    negs = samples.negative_samples(fhist, vocab)
+    rows = samples.training_samples(fhist, trace, vocab, inp.info, negs)
+    key = stores.stage_key("samples", params)
+    path = f"{base}/samples/{key}"
+    if not stores.path_exists(spark, f"{path}/samples/_SUCCESS"):
+        stores.write_samples(rows, path)
+    return stores.read_samples(spark, path).withColumnRenamed("label", "target")
+
+
+def upsert_snapshot_job(spark: SparkSession, folder: str, n_batches: int = 3) -> DataFrame:
+    """Per-event weight updates merged batch by batch into a stored snapshot."""
+    inp = Inputs(spark, folder)
+    per_event = feedback.weights_after_each_event(inp.attributed)
+    updates = per_event.select(
+        "user_id", "event_id", F.col("sent_at").alias("version_at"), F.posexplode("weights").alias("i", "weight")
+    ).select("user_id", (F.col("i") + 1).alias("category"), "weight", "version_at", "event_id")
+    root = run_dir(spark, "weight_snapshot")
+    snap = None
+    for b in range(n_batches):
+        batch = updates.where(F.pmod(F.xxhash64("event_id"), F.lit(n_batches)) == b)
+        merged = stores.merge_snapshot(snap, batch, ["user_id", "category"], ["version_at", "event_id"])
+        write_table(merged, f"{root}/v{b}")
+        snap = spark.read.parquet(f"{root}/v{b}")
+    keys = inp.t.users.select("user_id", F.explode(F.sequence(F.lit(1), F.lit(9))).alias("category"))
+    return keys.join(snap, ["user_id", "category"], "left").select(
+        "user_id", "category", F.coalesce("weight", F.lit(2.0)).alias("weight"), "version_at"
+    )
