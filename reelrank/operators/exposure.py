@@ -16,7 +16,11 @@ def slate_items(exposures: DataFrame) -> DataFrame:
     trimmed, empty ones dropped, and positions count the remaining pieces
     from 1, so an id shown twice keeps both positions.
     """
-    slates = exposures.dropDuplicates(["slate_id"])
+    return explode_slates(exposures.dropDuplicates(["slate_id"]))
+
+
+def explode_slates(slates: DataFrame) -> DataFrame:
+    """:func:`slate_items` for slates that are already distinct (for instance a stream)."""
     pieces = F.filter(
         F.transform(F.split(F.coalesce(F.col("movie_ids"), F.lit("")), ","), lambda x: F.trim(x)),
         lambda x: x != "",

@@ -197,6 +197,19 @@ def weights_or_default(users: DataFrame, weights: DataFrame) -> DataFrame:
     )
 
 
+def click_profile_from_lists(state: DataFrame) -> DataFrame:
+    """Shares over the last matched click categories, the blend and the final vector.
+
+    ``state`` holds ``user_id, current, clicks_50`` (oldest click first).
+    """
+    cats = F.transform("clicks_50", lambda x: F.coalesce(x, F.lit(0)))
+    prof = state.select(
+        "*", *[shares_of(cats, h, F.size("clicks_50") >= h).alias(f"share_{h}") for h in (10, 20, 50)]
+    )
+    blend = blend_lists(F.col("share_10"), F.col("share_20"), F.col("share_50"))
+    return prof.withColumn("final", final_expr(F.col("current"), blend))
+
+
 def click_profile(attributed: DataFrame, current: DataFrame, keep: int = 50) -> DataFrame:
     """Per user: weights, the last ``keep`` matched click categories, shares and final vector."""
     from pyspark.sql import Window

@@ -545,3 +545,81 @@ def upsert_snapshot_job(spark: SparkSession, folder: str, n_batches: int = 3) ->
     return keys.join(snap, ["user_id", "category"], "left").select(
         "user_id", "category", F.coalesce("weight", F.lit(2.0)).alias("weight"), "version_at"
     )
+
+
+# --- streams -------------------------------------------------------------------------
+
+
+def _source(folder: str, name: str) -> str:
+    from reelrank.sources.tables import table_path
+
+    return table_path(folder, name)
+
+
+def attribute_feedback_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Feedback read as a stream, attributed; clicks outside the slate are quarantined."""
+    from reelrank.streaming import feedback as fs
+
+    attributed, _quarantine = fs.run_attribution(spark, _source(folder, "feedback"), run_dir(spark, "attribution"))
+    return attributed
+
+
+def _interest_state(spark: SparkSession, folder: str) -> DataFrame:
+    from reelrank.streaming import feedback as fs
+
+    return fs.run_interest_stream(spark, _source(folder, "feedback"), run_dir(spark, "interest_stream"))
+
+
+def feedback_stream_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Streamed weights and last clicks per user, written as tables."""
+    from reelrank.streaming import feedback as fs
+
+    out = run_dir(spark, "feedback_stream")
+    _attributed, quarantine = fs.run_attribution(spark, _source(folder, "feedback"), f"{out}/attribution")
+    state = fs.run_interest_stream(spark, _source(folder, "feedback"), f"{out}/interest")
+    table = state.select("user_id", F.posexplode("current").alias("i", "weight")).select(
+        "user_id", (F.col("i") + 1).alias("category"), "weight"
+    ).join(state.select("user_id", "last_click_movie_id", "last_click_at"), "user_id")
+    write_table(table, f"{out}/weights")
+    write_table(state.select("user_id", "last_click_movie_id", "last_click_at").where(F.col("last_click_movie_id").isNotNull()), f"{out}/last_click")
+    return spark.read.parquet(f"{out}/weights")
+
+
+def stream_interest_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Streamed weights, recent click categories, horizon shares and final interest."""
+    state = _interest_state(spark, folder)
+    prof = feedback.click_profile_from_lists(state)
+    return prof.select("user_id", "current", "clicks_50", "share_10", "share_20", "share_50", "final")
+
+
+def latest_click_job(spark: SparkSession, folder: str) -> DataFrame:
+    from reelrank.streaming import clicks
+
+    return clicks.run_latest_click(spark, _source(folder, "feedback"), run_dir(spark, "latest_click"))
+
+
+def log_exposures_job(spark: SparkSession, folder: str) -> DataFrame:
+    from reelrank.streaming import feedback as fs
+
+    log = fs.run_exposure_log(spark, _source(folder, "exposures"), run_dir(spark, "exposure_log"))
+    return log.select("slate_id", "position", "user_id", "served_at", "movie_id")
+
+
+def cold_graduation_job(spark: SparkSession, folder: str, limit: int = 100) -> DataFrame:
+    """Cold-pool exposure counts as slates stream in; graduated movies leave the pool."""
+    from reelrank.streaming import clicks
+
+    inp = Inputs(spark, folder)
+    out = run_dir(spark, "cold_graduation")
+    result = clicks.run_cold_graduation(spark, _source(folder, "exposures"), popularity.cold_pool(inp.enriched), out, limit)
+    write_table(result, f"{out}/result")
+    result = spark.read.parquet(f"{out}/result")
+    write_table(result.where(~F.col("graduated")).select("category", "movie_id", F.col("n_final").alias("n")), f"{out}/pool")
+    return result
+
+
+def cold_graduation_batch_job(spark: SparkSession, folder: str, limit: int = 100) -> DataFrame:
+    from reelrank.streaming import clicks
+
+    inp = Inputs(spark, folder)
+    return clicks.cold_graduation_batch(inp.items, popularity.cold_pool(inp.enriched), limit)
