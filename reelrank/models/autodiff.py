@@ -1,0 +1,201 @@
+"""Reverse-mode differentiation over NumPy arrays for the click models.
+
+Only the operations the models use are defined.  Each op records its inputs
+and a function that turns the output gradient into input gradients; calling
+:func:`backward` walks the recorded graph once in reverse order.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+
+
+class Node:
+    __slots__ = ("value", "grad", "parents", "back")
+
+    def __init__(self, value, parents=(), back=None):
+        self.value = value
+        self.grad = None
+        self.parents = parents
+        self.back = back
+
+    @property
+    def shape(self):
+        return self.value.shape
+
+
+def leaf(value) -> Node:
+    return Node(np.asarray(value))
+
+
+def _unbroadcast(grad, shape):
+    while grad.ndim > len(shape):
+        grad = grad.sum(axis=0)
+    for i, n in enumerate(shape):
+        if n == 1 and grad.shape[i] != 1:
+            grad = grad.sum(axis=i, keepdims=True)
+    return grad
+
+
+def add(a: Node, b: Node) -> Node:
+    return Node(a.value + b.value, (a, b), lambda g: (_unbroadcast(g, a.shape), _unbroadcast(g, b.shape)))
+
+
+def sub(a: Node, b: Node) -> Node:
+    return Node(a.value - b.value, (a, b), lambda g: (_unbroadcast(g, a.shape), _unbroadcast(-g, b.shape)))
+
+
+def mul(a: Node, b: Node) -> Node:
+    return Node(
+        a.value * b.value,
+        (a, b),
+        lambda g: (_unbroadcast(g * b.value, a.shape), _unbroadcast(g * a.value, b.shape)),
+    )
+
+
+def matmul(a: Node, b: Node) -> Node:
+    """``a @ b`` with ``b`` a 2-d weight; ``a`` may carry leading batch axes."""
+
+    def back(g):
+        ga = g @ b.value.T
+        a2 = a.value.reshape(-1, a.shape[-1])
+        gb = a2.T @ g.reshape(-1, g.shape[-1])
+        return ga, gb
+
+    return Node(a.value @ b.value, (a, b), back)
+
+
+def bmm(a: Node, b: Node) -> Node:
+    """Batched ``a @ b`` over the leading axes of both."""
+    return Node(
+        a.value @ b.value,
+        (a, b),
+        lambda g: (g @ np.swapaxes(b.value, -1, -2), np.swapaxes(a.value, -1, -2) @ g),
+    )
+
+
+def relu(a: Node) -> Node:
+    mask = a.value > 0
+    return Node(a.value * mask, (a,), lambda g: (g * mask,))
+
+
+def sigmoid(a: Node) -> Node:
+    s = 1.0 / (1.0 + np.exp(-a.value))
+    return Node(s, (a,), lambda g: (g * s * (1 - s),))
+
+
+def total(a: Node, axis, keepdims: bool = False) -> Node:
+    def back(g):
+        if not keepdims:
+            g = np.expand_dims(g, axis)
+        return (np.broadcast_to(g, a.shape),)
+
+    return Node(a.value.sum(axis=axis, keepdims=keepdims), (a,), back)
+
+
+def concat(nodes: list[Node], axis: int) -> Node:
+    sizes = [n.shape[axis] for n in nodes]
+    cuts = np.cumsum(sizes)[:-1]
+    return Node(
+        np.concatenate([n.value for n in nodes], axis=axis),
+        tuple(nodes),
+        lambda g: tuple(np.split(g, cuts, axis=axis)),
+    )
+
+
+def stack(nodes: list[Node], axis: int) -> Node:
+    return Node(
+        np.stack([n.value for n in nodes], axis=axis),
+        tuple(nodes),
+        lambda g: tuple(np.take(g, i, axis=axis) for i in range(len(nodes))),
+    )
+
+
+def reshape(a: Node, shape) -> Node:
+    return Node(a.value.reshape(shape), (a,), lambda g: (g.reshape(a.shape),))
+
+
+def swap(a: Node, i: int, j: int) -> Node:
+    return Node(np.swapaxes(a.value, i, j), (a,), lambda g: (np.swapaxes(g, i, j),))
+
+
+def softmax(a: Node, axis: int) -> Node:
+    z = a.value - a.value.max(axis=axis, keepdims=True)
+    e = np.exp(z)
+    s = e / e.sum(axis=axis, keepdims=True)
+
+    def back(g):
+        return (s * (g - (g * s).sum(axis=axis, keepdims=True)),)
+
+    return Node(s, (a,), back)
+
+
+def take(a: Node, idx, axis: int) -> Node:
+    """Select positions ``idx`` along ``axis`` (for pairwise field products)."""
+
+    def back(g):
+        out = np.zeros_like(a.value)
+        sl = [slice(None)] * a.value.ndim
+        sl[axis] = idx
+        np.add.at(out, tuple(sl), g)
+        return (out,)
+
+    return Node(np.take(a.value, idx, axis=axis), (a,), back)
+
+
+def pooled(table: Node, idx: np.ndarray) -> Node:
+    """Mean of table rows per sample; ``idx`` (batch, n) with -1 for missing ids.
+
+    A sample with no valid id pools to a zero vector.
+    """
+    idx = np.atleast_2d(idx)
+    mask = idx >= 0
+    safe = np.where(mask, idx, 0)
+    counts = np.maximum(mask.sum(axis=1, keepdims=True), 1).astype(table.value.dtype)
+    rows = table.value[safe] * mask[..., None]
+    out = rows.sum(axis=1) / counts
+
+    def back(g):
+        gt = np.zeros_like(table.value)
+        contrib = (g / counts)[:, None, :] * mask[..., None]
+        np.add.at(gt, safe.reshape(-1), contrib.reshape(-1, table.value.shape[1]))
+        return (gt,)
+
+    return Node(out, (table,), back)
+
+
+def gather(table: Node, idx: np.ndarray) -> Node:
+    """Rows of ``table`` for each id of ``idx`` (any shape; -1 gives zeros)."""
+    mask = idx >= 0
+    safe = np.where(mask, idx, 0)
+    out = table.value[safe] * mask[..., None]
+
+    def back(g):
+        gt = np.zeros_like(table.value)
+        np.add.at(gt, safe.reshape(-1), (g * mask[..., None]).reshape(-1, table.value.shape[1]))
+        return (gt,)
+
+    return Node(out, (table,), back)
+
+
+def backward(out: Node, grad) -> None:
+    order, seen = [], set()
+    stack_ = [(out, False)]
+    while stack_:
+        node, done = stack_.pop()
+        if done:
+            order.append(node)
+            continue
+        if id(node) in seen:
+            continue
+        seen.add(id(node))
+        stack_.append((node, True))
+        for p in node.parents:
+            if id(p) not in seen:
+                stack_.append((p, False))
+    out.grad = grad
+    for node in reversed(order):
+        if node.back is None or node.grad is None:
+            continue
+        for p, g in zip(node.parents, node.back(node.grad)):
+            p.grad = g if p.grad is None else p.grad + g

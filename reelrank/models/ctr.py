@@ -1,0 +1,317 @@
+"""Click models over the seven sample fields, as forward passes on NumPy batches.
+
+Fields: the user; the mean of the history movies; the mean of the history
+categories; the mean of the two top interests; the candidate movie; its
+category; its year.  History and candidate share the movie table and all
+category fields share one table.  ``lin`` is the same pooling at width 1.
+Each model maps a batch to one logit per row; the score is its sigmoid.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+
+from reelrank.models import autodiff as ad
+
+NUM_FIELDS = 7
+PAIRS = [(i, j) for i in range(NUM_FIELDS) for j in range(i + 1, NUM_FIELDS)]
+
+# width of the field vectors per model
+WIDTH = {
+    "fm": 16,
+    "wide_deep": 32,
+    "deepfm": 16,
+    "dcn": 32,
+    "afm": 32,
+    "autoint": 32,
+    "din": 32,
+    "fibinet": 16,
+    "two_tower": 32,
+    "joint_tower": 32,
+}
+MODELS = list(WIDTH)
+
+
+class Batch:
+    """Arrays of one mini-batch; missing ids are -1."""
+
+    def __init__(self, user, hist_items, hist_cats, interests, item, category, year, target=None):
+        self.user = user
+        self.hist_items = hist_items
+        self.hist_cats = hist_cats
+        self.interests = interests
+        self.item = item
+        self.category = category
+        self.year = year
+        self.target = target
+
+    def __len__(self):
+        return len(self.user)
+
+    def take(self, idx):
+        return Batch(*[None if v is None else v[idx] for v in self._fields()])
+
+    def _fields(self):
+        return [self.user, self.hist_items, self.hist_cats, self.interests, self.item, self.category, self.year, self.target]
+
+
+def _glorot(rng, shape):
+    limit = np.sqrt(6.0 / (shape[0] + shape[-1]))
+    return rng.uniform(-limit, limit, size=shape)
+
+
+def init_params(model: str, sizes: dict, seed: int = 42) -> dict[str, np.ndarray]:
+    """Initial weights; ``sizes`` gives the vocabulary sizes of user, item, category, year."""
+    rng = np.random.default_rng(seed)
+    d = WIDTH[model]
+    p: dict[str, np.ndarray] = {}
+    for t in ("user", "item", "category", "year"):
+        p[f"emb_{t}"] = rng.normal(0, 0.05, size=(sizes[t], d))
+        p[f"lin_{t}"] = np.zeros((sizes[t], 1))
+
+    def dense(name, n_in, n_out):
+        p[f"{name}_w"] = _glorot(rng, (n_in, n_out))
+        p[f"{name}_b"] = np.zeros((n_out,))
+
+    flat = NUM_FIELDS * d
+    p["head_w"] = np.ones((1,))
+    p["head_b"] = np.zeros((1,))
+    if model in ("wide_deep", "deepfm"):
+        dense("mlp1", flat, 128)
+        dense("mlp2", 128, 128)
+        dense("out", 128, 1)
+    elif model == "dcn":
+        for i in range(2):
+            p[f"cross{i}_w"] = _glorot(rng, (flat, 1))
+            p[f"cross{i}_b"] = np.zeros((flat,))
+        dense("mlp1", flat, 128)
+        dense("mlp2", 128, 128)
+        dense("out", flat + 128, 1)
+    elif model == "afm":
+        dense("att", d, 16)
+        p["att_h"] = _glorot(rng, (16, 1))
+        dense("out", d, 1)
+    elif model == "autoint":
+        for layer in range(3):
+            for part in ("q", "k", "v", "res"):
+                p[f"att{layer}_{part}"] = _glorot(rng, (d, 32))
+            d_in = 32
+            d = d_in
+        d = WIDTH[model]
+        dense("mlp1", flat, 128)
+        dense("mlp2", 128, 128)
+        dense("out", NUM_FIELDS * 32 + 128, 1)
+    elif model == "din":
+        dense("a1", 8 * d, 80)
+        dense("a2", 80, 40)
+        dense("a3", 40, 1)
+        dense("mlp1", 7 * d, 128)
+        dense("mlp2", 128, 64)
+        dense("out", 64, 1)
+    elif model == "fibinet":
+        dense("se1", NUM_FIELDS, 3)
+        dense("se2", 3, NUM_FIELDS)
+        p["bilinear"] = _glorot(rng, (d, d))
+        dense("mlp1", 2 * len(PAIRS) * d, 128)
+        dense("mlp2", 128, 128)
+        dense("out", 128, 1)
+    elif model == "two_tower":
+        p["emb_year1"] = rng.normal(0, 0.05, size=(sizes["year"], 1))
+        dense("u1", 4 * d, 128)
+        dense("u2", 128, 128)
+        dense("m1", 2 * d + 1, 128)
+        dense("m2", 128, 128)
+    elif model == "joint_tower":
+        p["emb_year1"] = rng.normal(0, 0.05, size=(sizes["year"], 1))
+        dense("j1", 6 * d + 1, 256)
+        dense("j2", 256, 128)
+        dense("out", 128, 1)
+    return {k: v.astype(np.float32) for k, v in p.items()}
+
+
+def _dense(P, name, x, act=True):
+    y = ad.add(ad.matmul(x, P[f"{name}_w"]), P[f"{name}_b"])
+    return ad.relu(y) if act else y
+
+
+def field_vectors(P, b: Batch, prefix: str = "emb"):
+    """The seven pooled fields as a list of (batch, width) nodes."""
+    cat = P[f"{prefix}_category"]
+    return [
+        ad.pooled(P[f"{prefix}_user"], b.user[:, None]),
+        ad.pooled(P[f"{prefix}_item"], b.hist_items),
+        ad.pooled(cat, b.hist_cats),
+        ad.pooled(cat, b.interests),
+        ad.pooled(P[f"{prefix}_item"], b.item[:, None]),
+        ad.pooled(cat, b.category[:, None]),
+        ad.pooled(P[f"{prefix}_year"], b.year[:, None]),
+    ]
+
+
+def linear_term(P, b: Batch):
+    fields = field_vectors(P, b, prefix="lin")
+    out = fields[0]
+    for f in fields[1:]:
+        out = ad.add(out, f)
+    return ad.reshape(out, (len(b),))
+
+
+def fm2(E):
+    """``0.5 * sum_d((sum_f e)^2 - sum_f e^2)`` over a (batch, fields, width) node."""
+    s = ad.total(E, axis=1)
+    sq = ad.total(ad.mul(E, E), axis=1)
+    return ad.mul(ad.total(ad.sub(ad.mul(s, s), sq), axis=1), ad.leaf(np.float32(0.5)))
+
+
+def _head(P, z):
+    return ad.add(ad.mul(z, P["head_w"]), P["head_b"])
+
+
+def _flat(E, n):
+    return ad.reshape(E, (n, -1))
+
+
+def forward(model: str, P: dict, b: Batch) -> ad.Node:
+    """Logits of one batch; ``P`` maps parameter names to leaf nodes."""
+    n = len(b)
+    if model in ("two_tower", "joint_tower"):
+        return _towers(model, P, b)
+    fields = field_vectors(P, b)
+    E = ad.stack(fields, axis=1)
+    lin = linear_term(P, b)
+    if model == "fm":
+        return _head(P, ad.add(lin, fm2(E)))
+    if model in ("wide_deep", "deepfm"):
+        deep = ad.reshape(_dense(P, "out", _dense(P, "mlp2", _dense(P, "mlp1", _flat(E, n))), act=False), (n,))
+        z = ad.add(lin, deep)
+        if model == "deepfm":
+            z = ad.add(z, fm2(E))
+        return _head(P, z)
+    if model == "dcn":
+        x0 = _flat(E, n)
+        x = x0
+        for i in range(2):
+            xw = ad.matmul(x, P[f"cross{i}_w"])
+            x = ad.add(ad.add(ad.mul(x0, xw), P[f"cross{i}_b"]), x)
+        deep = _dense(P, "mlp2", _dense(P, "mlp1", x0))
+        z = ad.add(lin, ad.reshape(_dense(P, "out", ad.concat([x, deep], axis=1), act=False), (n,)))
+        return _head(P, z)
+    if model == "afm":
+        left = ad.take(E, [i for i, _ in PAIRS], axis=1)
+        right = ad.take(E, [j for _, j in PAIRS], axis=1)
+        prods = ad.mul(left, right)
+        scores = ad.matmul(_dense(P, "att", prods), P["att_h"])
+        weights = ad.softmax(scores, axis=1)
+        pooled_ = ad.total(ad.mul(prods, weights), axis=1)
+        z = ad.add(lin, ad.reshape(_dense(P, "out", pooled_, act=False), (n,)))
+        return _head(P, z)
+    if model == "autoint":
+        x = E
+        for layer in range(3):
+            heads = []
+            q = ad.matmul(x, P[f"att{layer}_q"])
+            k = ad.matmul(x, P[f"att{layer}_k"])
+            v = ad.matmul(x, P[f"att{layer}_v"])
+            for h in range(2):
+                cols = list(range(16 * h, 16 * (h + 1)))
+                qh, kh, vh = ad.take(q, cols, 2), ad.take(k, cols, 2), ad.take(v, cols, 2)
+                att = ad.softmax(ad.bmm(qh, ad.swap(kh, 1, 2)), axis=2)
+                heads.append(ad.bmm(att, vh))
+            merged = ad.concat(heads, axis=2)
+            x = ad.relu(ad.add(merged, ad.matmul(x, P[f"att{layer}_res"])))
+        deep = _dense(P, "mlp2", _dense(P, "mlp1", _flat(E, n)))
+        z = ad.add(lin, ad.reshape(_dense(P, "out", ad.concat([_flat(x, n), deep], axis=1), act=False), (n,)))
+        return _head(P, z)
+    if model == "din":
+        item_t, cat_t = P["emb_item"], P["emb_category"]
+        q = ad.concat([ad.gather(item_t, b.item), ad.gather(cat_t, b.category)], axis=1)
+        keys = ad.concat([ad.gather(item_t, b.hist_items), ad.gather(cat_t, b.hist_cats)], axis=2)
+        t = b.hist_items.shape[1]
+        qs = ad.mul(ad.reshape(q, (n, 1, -1)), ad.leaf(np.ones((1, t, 1), dtype=np.float32)))
+        feats = ad.concat([qs, keys, ad.sub(qs, keys), ad.mul(qs, keys)], axis=2)
+        w = _dense(P, "a3", _dense(P, "a2", _dense(P, "a1", feats)), act=False)
+        mask = ad.leaf((b.hist_items >= 0).astype(np.float32)[..., None])
+        interest = ad.total(ad.mul(ad.mul(keys, w), mask), axis=1)
+        joined = ad.concat([fields[0], fields[3], fields[4], fields[5], fields[6], interest], axis=1)
+        out = _dense(P, "out", _dense(P, "mlp2", _dense(P, "mlp1", joined)), act=False)
+        return ad.reshape(out, (n,))
+    if model == "fibinet":
+        z = ad.total(E, axis=2)
+        z = ad.mul(z, ad.leaf(np.float32(1.0 / E.shape[2])))
+        a = _dense(P, "se2", _dense(P, "se1", z))
+        V = ad.mul(E, ad.reshape(a, (n, NUM_FIELDS, 1)))
+
+        def bilinear(X):
+            left = ad.matmul(ad.take(X, [i for i, _ in PAIRS], axis=1), P["bilinear"])
+            right = ad.take(X, [j for _, j in PAIRS], axis=1)
+            return _flat(ad.mul(left, right), n)
+
+        both = ad.concat([bilinear(E), bilinear(V)], axis=1)
+        deep = _dense(P, "out", _dense(P, "mlp2", _dense(P, "mlp1", both)), act=False)
+        return _head(P, ad.add(lin, ad.reshape(deep, (n,))))
+    raise ValueError(f"unknown model {model}")
+
+
+def user_tower_inputs(P, b: Batch):
+    f = field_vectors(P, b)
+    return ad.concat([f[0], f[1], f[2], f[3]], axis=1)
+
+
+def movie_tower_inputs(P, b: Batch):
+    return ad.concat(
+        [
+            ad.pooled(P["emb_item"], b.item[:, None]),
+            ad.pooled(P["emb_category"], b.category[:, None]),
+            ad.pooled(P["emb_year1"], b.year[:, None]),
+        ],
+        axis=1,
+    )
+
+
+def user_vector(P, b: Batch):
+    return _dense(P, "u2", _dense(P, "u1", user_tower_inputs(P, b)))
+
+
+def movie_vector(P, b: Batch):
+    return _dense(P, "m2", _dense(P, "m1", movie_tower_inputs(P, b)))
+
+
+def _towers(model, P, b):
+    n = len(b)
+    if model == "two_tower":
+        return ad.total(ad.mul(user_vector(P, b), movie_vector(P, b)), axis=1)
+    joined = ad.concat([user_tower_inputs(P, b), movie_tower_inputs(P, b)], axis=1)
+    return ad.reshape(_dense(P, "out", _dense(P, "j2", _dense(P, "j1", joined)), act=False), (n,))
+
+
+def logits(model: str, params: dict[str, np.ndarray], b: Batch) -> np.ndarray:
+    P = {k: ad.leaf(v) for k, v in params.items()}
+    return forward(model, P, b).value
+
+
+def loss_and_grads(model: str, params: dict[str, np.ndarray], b: Batch):
+    """Mean binary cross-entropy on logits and the gradient of every parameter."""
+    P = {k: ad.leaf(v) for k, v in params.items()}
+    z = forward(model, P, b)
+    y = b.target.astype(np.float32)
+    zv = z.value
+    loss = float(np.mean(np.maximum(zv, 0) - zv * y + np.log1p(np.exp(-np.abs(zv)))))
+    grad = ((1.0 / (1.0 + np.exp(-zv))) - y) / len(y)
+    ad.backward(z, grad.astype(np.float32))
+    return loss, {k: (node.grad if node.grad is not None else np.zeros_like(node.value)) for k, node in P.items()}
+
+
+class Adam:
+    def __init__(self, params, lr=1e-3, b1=0.9, b2=0.999, eps=1e-7):
+        self.lr, self.b1, self.b2, self.eps = lr, b1, b2, eps
+        self.m = {k: np.zeros_like(v) for k, v in params.items()}
+        self.v = {k: np.zeros_like(v) for k, v in params.items()}
+        self.t = 0
+
+    def step(self, params, grads):
+        self.t += 1
+        a = self.lr * np.sqrt(1 - self.b2**self.t) / (1 - self.b1**self.t)
+        for k, g in grads.items():
+            self.m[k] = self.b1 * self.m[k] + (1 - self.b1) * g
+            self.v[k] = self.b2 * self.v[k] + (1 - self.b2) * g * g
+            params[k] = (params[k] - a * self.m[k] / (np.sqrt(self.v[k]) + self.eps)).astype(np.float32)

@@ -1,0 +1,246 @@
+"""Data-parallel training, scoring and versioned storage of the click models.
+
+Training runs in rounds, one per epoch.  The current weights are broadcast;
+every partition of the training rows runs local Adam steps on mini-batches
+from those weights and emits its resulting dense weights and the embedding
+rows it touched; Spark averages them per parameter row (model averaging,
+Zinkevich et al. 2010; McMahan et al. 2017).  Samples never leave the
+executors; only weights travel.  After each round the validation rows are
+scored on the executors and the four classification metrics computed in
+one aggregate.  Results depend on the number of shards, which is a parameter.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+import pandas as pd
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from reelrank.models import ctr
+from reelrank.operators.metrics import classification_metrics
+from reelrank.sources.workspace import ensure_importable, write_table
+from reelrank.sources.stores import list_dirs
+
+FEATURES = ["user_idx", "history_items", "history_categories", "top_interests", "item_idx", "category_idx", "year_idx"]
+KEYS = ["user_idx", "position", "slot"]
+EMBEDDING_PREFIXES = ("emb_", "lin_")
+
+
+def model_inputs(samples: DataFrame, label: str = "target") -> DataFrame:
+    """Sample columns with NULL ids as -1, ready for Arrow batches."""
+    def fill(c):
+        return F.coalesce(F.col(c), F.lit(-1)).cast("long")
+
+    def arr(c, n):
+        return F.coalesce(
+            F.transform(c, lambda x: F.coalesce(x, F.lit(-1)).cast("long")), F.array_repeat(F.lit(-1).cast("long"), n)
+        )
+
+    return samples.select(
+        "position",
+        "slot",
+        fill("user_idx").alias("user_idx"),
+        arr("history_items", 20).alias("history_items"),
+        arr("history_categories", 20).alias("history_categories"),
+        arr("top_interests", 2).alias("top_interests"),
+        fill("item_idx").alias("item_idx"),
+        fill("category_idx").alias("category_idx"),
+        fill("year_idx").alias("year_idx"),
+        F.col(label).cast("long").alias("target"),
+    )
+
+
+def to_batch(pdf: pd.DataFrame) -> ctr.Batch:
+    def mat(col, n):
+        if len(pdf) == 0:
+            return np.zeros((0, n), dtype=np.int64)
+        return np.stack(pdf[col].to_numpy()).astype(np.int64)
+
+    return ctr.Batch(
+        pdf["user_idx"].to_numpy(np.int64),
+        mat("history_items", 20),
+        mat("history_categories", 20),
+        mat("top_interests", 2),
+        pdf["item_idx"].to_numpy(np.int64),
+        pdf["category_idx"].to_numpy(np.int64),
+        pdf["year_idx"].to_numpy(np.int64),
+        pdf["target"].to_numpy(np.int64) if "target" in pdf else None,
+    )
+
+
+def _touched(name: str, b: ctr.Batch) -> np.ndarray:
+    table = name.split("_", 1)[1]
+    ids = {
+        "user": [b.user],
+        "item": [b.item, b.hist_items.reshape(-1)],
+        "category": [b.category, b.hist_cats.reshape(-1), b.interests.reshape(-1)],
+        "year": [b.year],
+        "year1": [b.year],
+    }[table]
+    allids = np.unique(np.concatenate(ids))
+    return allids[allids >= 0]
+
+
+WEIGHT_ROWS = T.StructType(
+    [T.StructField("name", T.StringType()), T.StructField("row", T.LongType()), T.StructField("values", T.ArrayType(T.FloatType()))]
+)
+
+
+def _local_round(model: str, params_bc, batch_size: int, lr: float, seed: int, epoch: int):
+    def run(batches):
+        frames = [p for p in batches if len(p)]
+        if not frames:
+            return
+        data = to_batch(pd.concat(frames, ignore_index=True))
+        params = {k: v.copy() for k, v in params_bc.value.items()}
+        opt = ctr.Adam(params, lr=lr)
+        rng = np.random.default_rng([seed, epoch, int(data.user[0]), len(data)])
+        order = rng.permutation(len(data))
+        for start in range(0, len(order), batch_size):
+            b = data.take(order[start : start + batch_size])
+            _loss, grads = ctr.loss_and_grads(model, params, b)
+            opt.step(params, grads)
+        rows = []
+        for name, value in params.items():
+            if name.startswith(EMBEDDING_PREFIXES) or name == "emb_year1":
+                ids = _touched(name, data)
+                for i in ids:
+                    rows.append((name, int(i), value[i].astype(np.float32)))
+            else:
+                rows.append((name, -1, value.reshape(-1).astype(np.float32)))
+        yield pd.DataFrame(rows, columns=["name", "row", "values"])
+
+    return run
+
+
+def average_weights(spark: SparkSession, parts: DataFrame, previous: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
+    """Average the partitions' weight rows; embedding rows nobody touched stay as they were."""
+    means = parts.groupBy("name", "row").agg(
+        Summarizer.mean(array_to_vector(F.col("values"))).alias("m")
+    ).select("name", "row", vector_to_array("m", "float32").alias("values"))
+    out = {k: v.copy() for k, v in previous.items()}
+    for r in means.toLocalIterator():
+        vals = np.asarray(r["values"], dtype=np.float32)
+        if r["row"] < 0:
+            out[r["name"]] = vals.reshape(previous[r["name"]].shape)
+        else:
+            out[r["name"]][r["row"]] = vals
+    return out
+
+
+def score(spark: SparkSession, model: str, params: dict[str, np.ndarray], rows: DataFrame, batch_size: int = 4096) -> DataFrame:
+    """``user_idx, position, slot, score`` for every row; each row is scored once."""
+    ensure_importable(spark)
+    bc = spark.sparkContext.broadcast(params)
+
+    def run(batches):
+        for pdf in batches:
+            for start in range(0, len(pdf), batch_size):
+                part = pdf.iloc[start : start + batch_size]
+                z = ctr.logits(model, bc.value, to_batch(part)).astype(np.float64)
+                yield pd.DataFrame(
+                    {
+                        "user_idx": part["user_idx"].to_numpy(),
+                        "position": part["position"].to_numpy(),
+                        "slot": part["slot"].to_numpy(),
+                        "score": 1.0 / (1.0 + np.exp(-z)),
+                        "target": part["target"].to_numpy(),
+                    }
+                )
+
+    schema = "user_idx bigint, position int, slot int, score double, target bigint"
+    return rows.mapInPandas(run, schema)
+
+
+def vocabulary_sizes(vocab: DataFrame) -> dict[str, int]:
+    counts = {r["kind"]: int(r["n"]) for r in vocab.groupBy("kind").agg((F.max("idx") + 1).alias("n")).collect()}
+    return {"user": counts.get("user", 1), "item": counts.get("movie", 1), "category": 9, "year": max(counts.get("year", 1), 1)}
+
+
+def validation_split(samples: DataFrame, seed: int = 42) -> tuple[DataFrame, DataFrame]:
+    """Test rows split by user into validation rows and reported rows."""
+    test = samples.where(F.col("split") == "test")
+    held = F.pmod(F.xxhash64(F.col("user_idx"), F.lit(seed)), F.lit(2)) == 0
+    return test.where(held), test.where(~held)
+
+
+def train(
+    spark: SparkSession,
+    model: str,
+    samples: DataFrame,
+    vocab: DataFrame,
+    epochs: int = 20,
+    batch_size: int = 512,
+    lr: float = 1e-3,
+    shards: int | None = None,
+    seed: int = 42,
+    validation: DataFrame | None = None,
+):
+    """Train ``model``; returns (selected weights, per-epoch metrics rows).
+
+    ``shards`` (default: the cluster's default parallelism) is the number of
+    partitions that train side by side in each round.
+    """
+    ensure_importable(spark)
+    shards = shards or spark.sparkContext.defaultParallelism
+    sizes = vocabulary_sizes(vocab)
+    params = ctr.init_params(model, sizes, seed)
+    train_rows = model_inputs(samples.where(F.col("split") == "train")).repartition(shards)
+    if validation is None:
+        validation, _ = validation_split(samples, seed)
+    val_rows = model_inputs(validation)
+    best, best_f1, history = params, None, []
+    for epoch in range(1, epochs + 1):
+        bc = spark.sparkContext.broadcast(params)
+        parts = train_rows.mapInPandas(_local_round(model, bc, batch_size, lr, seed, epoch), WEIGHT_ROWS)
+        params = average_weights(spark, parts, params)
+        bc.unpersist()
+        m = classification_metrics(score(spark, model, params, val_rows)).collect()[0].asDict()
+        f1 = m["f1"]
+        improved = f1 is not None and (best_f1 is None or f1 > best_f1)
+        if improved:
+            best, best_f1 = {k: v.copy() for k, v in params.items()}, f1
+        history.append({"epoch": epoch, **{k: m[k] for k in ("accuracy", "precision", "recall", "f1")}, "improved": improved})
+    chosen = max((h for h in history if h["improved"]), key=lambda h: h["epoch"], default=None)
+    for h in history:
+        h["selected"] = chosen is not None and h["epoch"] == chosen["epoch"]
+    if chosen is None:
+        history[0]["selected"] = True
+    return best, history
+
+
+# --- versioned model store ---------------------------------------------------------------
+
+
+def save_model(spark: SparkSession, root: str, name: str, params: dict[str, np.ndarray]) -> int:
+    """Store weights under ``name`` and the next version number; returns the version."""
+    from reelrank.sources.stores import next_version
+
+    version = next_version(spark, root, name)
+    rows = [(k, -1, v.reshape(-1).astype(np.float32).tolist(), list(v.shape)) for k, v in params.items()]
+    df = spark.createDataFrame(rows, "name string, row long, values array<float>, shape array<int>")
+    write_table(df, f"{root}/model={name}/version={version}")
+    return version
+
+
+def versions(spark: SparkSession, root: str) -> DataFrame:
+    rows = []
+    for d in list_dirs(spark, root):
+        if d.startswith("model="):
+            name = d.split("=", 1)[1]
+            vs = sorted(int(v.split("=")[1]) for v in list_dirs(spark, f"{root}/{d}") if v.startswith("version="))
+            rows += [(name, v, v == vs[-1]) for v in vs]
+    return spark.createDataFrame(rows, "model string, version bigint, is_latest boolean")
+
+
+def load_model(spark: SparkSession, root: str, name: str, version: int | str = "latest") -> dict[str, np.ndarray]:
+    """Weights of a named version, or of the highest version for ``"latest"``."""
+    if version == "latest":
+        vs = [int(v.split("=")[1]) for v in list_dirs(spark, f"{root}/model={name}") if v.startswith("version=")]
+        version = max(vs)
+    rows = spark.read.parquet(f"{root}/model={name}/version={version}").collect()
+    return {r["name"]: np.asarray(r["values"], dtype=np.float32).reshape(r["shape"]) for r in rows}

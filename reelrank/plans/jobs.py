@@ -623,3 +623,115 @@ def cold_graduation_batch_job(spark: SparkSession, folder: str, limit: int = 100
 
     inp = Inputs(spark, folder)
     return clicks.cold_graduation_batch(inp.items, popularity.cold_pool(inp.enriched), limit)
+
+
+# --- embedding models --------------------------------------------------------------
+
+
+def item2vec_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Movie vectors learnt from rating sequences, exported as an id-and-vector table."""
+    from reelrank.models.embeddings import item2vec
+
+    target = run_dir(spark, "item2vec")
+    write_table(item2vec(Inputs(spark, folder).valid), target)
+    return spark.read.parquet(target)
+
+
+def als_factors_job(spark: SparkSession, folder: str) -> DataFrame:
+    """ALS user and movie factors, exported as id-and-vector tables."""
+    from reelrank.models.embeddings import als_factors
+
+    target = run_dir(spark, "als_factors")
+    write_table(als_factors(Inputs(spark, folder).valid), target)
+    return spark.read.parquet(target)
+
+
+# --- bandit and metrics -------------------------------------------------------------
+
+
+def exp3_policy_job(spark: SparkSession, folder: str) -> DataFrame:
+    """EXP3 probabilities per segment and arm; one seeded arm draw per user is written."""
+    from reelrank.operators import bandit
+
+    log = Tables(spark, folder).bandit_log
+    policy = bandit.exp3_policy(log)
+    write_table(bandit.draw_arms(log, policy), run_dir(spark, "arm_draws"))
+    return policy
+
+
+# --- click models ---------------------------------------------------------------------
+
+
+def model_root(spark: SparkSession) -> str:
+    from reelrank.sources.workspace import shared_dir
+
+    return f"{shared_dir(spark)}/reelrank/models"
+
+
+def train_ranker_job(spark: SparkSession, folder: str, model: str = "deepfm", epochs: int = 20) -> DataFrame:
+    """Train a click model, keep the best-F1 epoch and publish it as a new version."""
+    from reelrank.models import trainer
+
+    inp = Inputs(spark, folder)
+    rows = inp.samples
+    target = run_dir(spark, "samples")
+    write_table(rows, target)
+    rows = spark.read.parquet(target)
+    best, history = trainer.train(spark, model, rows, inp.vocab, epochs=epochs)
+    root = model_root(spark)
+    version = trainer.save_model(spark, root, model, best)
+    out = spark.createDataFrame(
+        [(model, version, h["epoch"], h["accuracy"], h["precision"], h["recall"], h["f1"], h["selected"]) for h in history],
+        "model string, version bigint, epoch int, accuracy double, precision double, recall double, f1 double, selected boolean",
+    )
+    write_table(out, f"{root}/metrics/model={model}/version={version}")
+    return out
+
+
+def model_scores_job(spark: SparkSession, folder: str, model: str, epochs: int = 20) -> DataFrame:
+    """Train ``model`` on the train rows and score every test sample row."""
+    from reelrank.models import trainer
+
+    inp = Inputs(spark, folder)
+    target = run_dir(spark, "samples")
+    write_table(inp.samples, target)
+    rows = spark.read.parquet(target)
+    best, _history = trainer.train(spark, model, rows, inp.vocab, epochs=epochs)
+    test = trainer.model_inputs(rows.where(F.col("split") == "test"))
+    return trainer.score(spark, model, best, test).select("user_idx", "position", "slot", "score")
+
+
+def wide_deep_job(spark: SparkSession, folder: str) -> DataFrame:
+    return model_scores_job(spark, folder, "wide_deep")
+
+
+def deepfm_job(spark: SparkSession, folder: str) -> DataFrame:
+    return model_scores_job(spark, folder, "deepfm")
+
+
+def dcn_job(spark: SparkSession, folder: str) -> DataFrame:
+    return model_scores_job(spark, folder, "dcn")
+
+
+def afm_job(spark: SparkSession, folder: str) -> DataFrame:
+    return model_scores_job(spark, folder, "afm")
+
+
+def autoint_job(spark: SparkSession, folder: str) -> DataFrame:
+    return model_scores_job(spark, folder, "autoint")
+
+
+def din_job(spark: SparkSession, folder: str) -> DataFrame:
+    return model_scores_job(spark, folder, "din")
+
+
+def fibinet_job(spark: SparkSession, folder: str) -> DataFrame:
+    return model_scores_job(spark, folder, "fibinet")
+
+
+def two_tower_job(spark: SparkSession, folder: str) -> DataFrame:
+    return model_scores_job(spark, folder, "two_tower")
+
+
+def joint_tower_job(spark: SparkSession, folder: str) -> DataFrame:
+    return model_scores_job(spark, folder, "joint_tower")

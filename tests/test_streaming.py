@@ -58,5 +58,5 @@ def test_cold_graduation_small_limit(spark, sf01):
     inp = jobs.Inputs(spark, sf01)
     pool = jobs.popularity.cold_pool(inp.enriched)
     out = tempfile.mkdtemp(prefix="reelrank-grad-")
-    streamed = clicks.run_cold_graduation(spark, fs.stream_source(os.path.join(sf01, "exposures.parquet"))[:-3] + "et", pool, out, limit=60)
+    streamed = clicks.run_cold_graduation(spark, os.path.join(sf01, "exposures.parquet"), pool, out, limit=60)
     assert same(streamed, clicks.cold_graduation_batch(inp.items, pool, limit=60))
