@@ -1,0 +1,56 @@
+"""Embedding every movie and every served user with the trained two-tower model."""
+
+from __future__ import annotations
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from reelrank.models import autodiff as ad
+from reelrank.models import ctr
+from reelrank.models.trainer import to_batch
+from reelrank.sources.workspace import ensure_importable
+
+
+def embed(spark: SparkSession, params: dict, movies: DataFrame, users: DataFrame) -> DataFrame:
+    """``kind, idx, vector``: movie tower over item features, user tower over serving features."""
+    ensure_importable(spark)
+    bc = spark.sparkContext.broadcast(params)
+    movie_rows = movies.select(
+        F.lit(-1).cast("long").alias("user_idx"),
+        F.array_repeat(F.lit(-1).cast("long"), 20).alias("history_items"),
+        F.array_repeat(F.lit(-1).cast("long"), 20).alias("history_categories"),
+        F.array_repeat(F.lit(-1).cast("long"), 2).alias("top_interests"),
+        F.coalesce("item_idx", F.lit(-1)).cast("long").alias("item_idx"),
+        F.coalesce("category_idx", F.lit(-1)).cast("long").alias("category_idx"),
+        F.coalesce("year_idx", F.lit(-1)).cast("long").alias("year_idx"),
+        F.lit("movie").alias("kind"),
+        F.col("item_idx").alias("idx"),
+    )
+    user_rows = users.select(
+        F.col("user_idx").cast("long").alias("user_idx"),
+        F.transform("history_items", lambda x: F.coalesce(x, F.lit(-1)).cast("long")).alias("history_items"),
+        F.transform("history_categories", lambda x: F.coalesce(x, F.lit(-1)).cast("long")).alias("history_categories"),
+        F.coalesce(F.transform("top_interests", lambda x: F.coalesce(x, F.lit(-1)).cast("long")), F.array_repeat(F.lit(-1).cast("long"), 2)).alias("top_interests"),
+        F.lit(-1).cast("long").alias("item_idx"),
+        F.lit(-1).cast("long").alias("category_idx"),
+        F.lit(-1).cast("long").alias("year_idx"),
+        F.lit("user").alias("kind"),
+        F.col("user_idx").alias("idx"),
+    )
+
+    def run(batches):
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            b = to_batch(pdf.assign(target=0))
+            P = {k: ad.leaf(v) for k, v in bc.value.items()}
+            is_user = (pdf["kind"] == "user").to_numpy()
+            vec = np.where(
+                is_user[:, None], ctr.user_vector(P, b).value, ctr.movie_vector(P, b).value
+            ).astype(np.float32)
+            yield pd.DataFrame({"kind": pdf["kind"], "idx": pdf["idx"], "vector": list(vec)})
+
+    return movie_rows.unionByName(user_rows).mapInPandas(run, "kind string, idx bigint, vector array<float>")
+

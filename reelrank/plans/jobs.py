@@ -9,7 +9,7 @@ exposure logs) go to a fresh folder under ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 
 from pyspark.sql import functions as F
 
@@ -138,6 +138,14 @@ class Inputs:
         negs = samples.negative_samples(fhist, self.vocab)
         return samples.training_samples(fhist, trace, self.vocab, self.info, negs)
 
+    def stored_samples(self) -> DataFrame:
+        """The samples written once to the shared folder and read back (cuts the lineage)."""
+        if getattr(self, "_stored", None) is None:
+            target = run_dir(self.spark, "samples")
+            write_table(self.samples, target)
+            self._stored = self.spark.read.parquet(target)
+        return self._stored
+
     def cold_pick(self) -> DataFrame:
         fav = interest.favourite_category(self.profile)
         return feed.cold_item_pick(fav, popularity.cold_pool(self.enriched))
@@ -673,10 +681,7 @@ def train_ranker_job(spark: SparkSession, folder: str, model: str = "deepfm", ep
     from reelrank.models import trainer
 
     inp = Inputs(spark, folder)
-    rows = inp.samples
-    target = run_dir(spark, "samples")
-    write_table(rows, target)
-    rows = spark.read.parquet(target)
+    rows = inp.stored_samples()
     best, history = trainer.train(spark, model, rows, inp.vocab, epochs=epochs)
     root = model_root(spark)
     version = trainer.save_model(spark, root, model, best)
@@ -693,9 +698,7 @@ def model_scores_job(spark: SparkSession, folder: str, model: str, epochs: int =
     from reelrank.models import trainer
 
     inp = Inputs(spark, folder)
-    target = run_dir(spark, "samples")
-    write_table(inp.samples, target)
-    rows = spark.read.parquet(target)
+    rows = inp.stored_samples()
     best, _history = trainer.train(spark, model, rows, inp.vocab, epochs=epochs)
     test = trainer.model_inputs(rows.where(F.col("split") == "test"))
     return trainer.score(spark, model, best, test).select("user_idx", "position", "slot", "score")
@@ -735,3 +738,196 @@ def two_tower_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def joint_tower_job(spark: SparkSession, folder: str) -> DataFrame:
     return model_scores_job(spark, folder, "joint_tower")
+
+
+# --- feeds with model channels ------------------------------------------------------
+
+
+def publish_feed(spark: SparkSession, inp: Inputs, channels: dict[str, DataFrame]) -> DataFrame:
+    """Merge, attribute and interleave the channels; write the feed and log it as served."""
+    merged = feed.merge_channels(channels)
+    rows = feed.interleave_categories(merged, inp.popularity)
+    out = run_dir(spark, "feed")
+    write_table(rows, f"{out}/feed")
+    served = spark.read.parquet(f"{out}/feed")
+    write_table(served_rows(served, "feed").drop("channel"), f"{out}/exposure_log")
+    return served
+
+
+# --- retrieval and ranking with trained models -------------------------------------------
+
+
+def _tower(spark: SparkSession, inp: Inputs, epochs: int):
+    from reelrank.models import trainer
+
+    rows = inp.stored_samples()
+    best, _ = trainer.train(spark, "two_tower", rows, inp.vocab, epochs=epochs)
+    return best, rows
+
+
+def tower_vectors_of(spark: SparkSession, inp: Inputs, params, rows: DataFrame) -> DataFrame:
+    """128-wide movie vectors (from item features) and user vectors (from serving features)."""
+    from reelrank.models import towers
+
+    movies = samples.item_features(inp.vocab, inp.info)
+    users = samples.serving_features(rows)
+    return towers.embed(spark, params, movies, users)
+
+
+def tower_vectors_job(spark: SparkSession, folder: str, epochs: int = 20) -> DataFrame:
+    inp = Inputs(spark, folder)
+    params, rows = _tower(spark, inp, epochs)
+    target = run_dir(spark, "tower_vectors")
+    write_table(tower_vectors_of(spark, inp, params, rows), target)
+    return spark.read.parquet(target)
+
+
+def tower_recall_job(spark: SparkSession, folder: str, epochs: int = 20, k: int = 100) -> DataFrame:
+    """Train the towers, embed everyone, and recall each user's best movies minus clicked ones."""
+    from reelrank.models import trainer
+
+    inp = Inputs(spark, folder)
+    params, rows = _tower(spark, inp, epochs)
+    trainer.save_model(spark, model_root(spark), "two_tower", params)
+    out = run_dir(spark, "tower_recall")
+    write_table(tower_vectors_of(spark, inp, params, rows), f"{out}/vectors")
+    vecs = spark.read.parquet(f"{out}/vectors")
+    movies = samples.vocabulary_of(inp.vocab, "movie", "movie_id", "idx")
+    users = samples.vocabulary_of(inp.vocab, "user", "user_id", "idx")
+    mv = vecs.where(F.col("kind") == "movie").join(movies, "idx").select("movie_id", "vector")
+    uv = vecs.where(F.col("kind") == "user").join(users, "idx").select("user_id", "vector")
+    serving = samples.serving_features(rows).join(users.withColumnRenamed("idx", "user_idx"), "user_idx")
+    clicked = serving.select("user_id", F.explode("clicked_items").alias("item_idx")).join(
+        movies.withColumnRenamed("idx", "item_idx"), "item_idx"
+    ).select("user_id", "movie_id")
+    found = vectors.recall_by_inner_product(uv, mv, clicked, k=k, dim=128)
+    write_table(found, f"{out}/recall")
+    return spark.read.parquet(f"{out}/recall")
+
+
+def rank_candidates_job(spark: SparkSession, folder: str, epochs: int = 20, k: int = 30) -> DataFrame:
+    """Recall, encoded candidate features, three trained rankers' scores and top-k lists."""
+    from reelrank.models import trainer
+
+    inp = Inputs(spark, folder)
+    rows = inp.stored_samples()
+    cands = union_candidates_job(spark, folder).select("user_id", "movie_id")
+    feats = encoded_candidates(inp, cands)
+    target = run_dir(spark, "candidates")
+    write_table(feats, target)
+    feats = spark.read.parquet(target)
+    scored = []
+    for name in ("fm", "deepfm", "din"):
+        best, _ = trainer.train(spark, name, rows, inp.vocab, epochs=epochs)
+        s = trainer.score(spark, name, best, trainer.model_inputs(feats))
+        scored.append(
+            s.join(feats.select("user_idx", "position", "slot", "user_id", "movie_id"), ["user_idx", "position", "slot"]).select(
+                "user_id", "movie_id", F.lit(name).alias("model"), "score"
+            )
+        )
+    allscored = scored[0].unionByName(scored[1]).unionByName(scored[2])
+    return feed.rank_top_k(allscored, inp.valid, inp.info, k=k)
+
+
+def encoded_candidates(inp: Inputs, cands: DataFrame) -> DataFrame:
+    """Candidate features (recent history, top interests, category, year) as dense ids."""
+    recent = history.recent_history(inp.hist).select("user_id", "items_20", "categories_20")
+    tops = inp.profile.select("user_id", interest.top2_expr(F.col("final")).alias("tops"))
+    feats = samples.item_features(inp.vocab, inp.info)
+    users = samples.vocabulary_of(inp.vocab, "user", "user_id", "user_idx")
+    movie_map = samples.vocabulary_of(inp.vocab, "movie", "movie_id", "item_idx")
+    base = (
+        cands.join(users, "user_id")
+        .join(feats, "movie_id")
+        .join(recent, "user_id", "left")
+        .join(tops, "user_id", "left")
+    )
+    hist = base.select("user_id", "movie_id", F.posexplode_outer("items_20").alias("p", "hm")).join(
+        movie_map.withColumnRenamed("movie_id", "hm").withColumnRenamed("item_idx", "hidx"), "hm", "left"
+    )
+    hist = hist.groupBy("user_id", "movie_id").agg(
+        F.transform(
+            F.array_sort(F.collect_list(F.struct("p", "hidx"))), lambda s: s["hidx"]
+        ).alias("history_items")
+    )
+    return base.join(hist, ["user_id", "movie_id"], "left").select(
+        "user_id",
+        "movie_id",
+        "user_idx",
+        F.lit(0).alias("position"),
+        F.row_number().over(Window.partitionBy("user_idx").orderBy("movie_id")).cast("int").alias("slot"),
+        F.coalesce("history_items", F.array().cast("array<bigint>")).alias("history_items"),
+        F.coalesce(F.transform("categories_20", lambda c: (c - 1).cast("bigint")), F.array().cast("array<bigint>")).alias("history_categories"),
+        F.transform("tops", lambda c: (c - 1).cast("bigint")).alias("top_interests"),
+        "item_idx",
+        "category_idx",
+        "year_idx",
+        F.lit(0).cast("bigint").alias("target"),
+    )
+
+
+# --- serving start-up and the interactive loop -------------------------------------------
+
+
+def serving_bootstrap_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Item info with popularity and rank, hot lists and recent histories, written for serving."""
+    inp = Inputs(spark, folder)
+    t = inp.t
+    catalog.read_users(t.users)
+    enriched = inp.enriched
+    stats = enriched.groupBy("movie_id").agg(
+        F.first("category", ignorenulls=True).alias("category"),
+        F.count(F.lit(1)).alias("n_ratings"),
+        F.avg("rating").alias("mean_rating"),
+    )
+    from reelrank.functions.numeric import r3
+
+    score = F.col("mean_rating") / 5 * 0.6 + F.log(F.col("n_ratings").cast("double")) / F.log(F.lit(5.0)) / 5 * 0.4
+    scored = stats.withColumn("popularity", r3(score))
+    w = Window.partitionBy("category").orderBy(F.desc("popularity"), F.asc("movie_id"))
+    info = scored.select(
+        "movie_id",
+        "category",
+        "n_ratings",
+        "mean_rating",
+        "popularity",
+        F.when(F.col("category").isNotNull(), F.row_number().over(w)).cast("int").alias("rank"),
+    )
+    out = run_dir(spark, "serving")
+    write_table(info, f"{out}/item_info")
+    info = spark.read.parquet(f"{out}/item_info")
+    write_table(info.where(F.col("rank").isNotNull()).select("category", "rank", "movie_id", "popularity"), f"{out}/hot_lists")
+    write_table(history.recent_history(inp.hist), f"{out}/recent_history")
+    return info
+
+
+def interactive_feed_loop_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Show, click, adapt: feedback streams in, changed users get a new feed, served slates are logged."""
+    from reelrank.streaming import feedback as fs
+
+    inp = Inputs(spark, folder)
+    out = run_dir(spark, "interactive_loop")
+    hot = inp.hot
+    exposed = inp.exposed
+    profile = inp.profile
+    updates = fs.interest_updates(fs.read_stream(spark, _source(folder, "feedback"), "feedback"))
+
+    def serve(batch: DataFrame, batch_id: int) -> None:
+        target = f"{out}/served/batch_id={batch_id}"
+        if stores.path_exists(batch.sparkSession, f"{target}/_SUCCESS"):
+            return
+        current = batch.select("user_id", F.col("current").alias("weights"))
+        users = current.select("user_id")
+        weights = feed.feed_weights(users, profile, current)
+        rows = feed.interest_rerank(feed.quota_feed(weights, hot, exposed), current)
+        served_rows(rows, "realtime").write.mode("overwrite").parquet(target)
+
+    query = (
+        updates.writeStream.foreachBatch(serve)
+        .outputMode("update")
+        .option("checkpointLocation", f"{out}/checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    return spark.read.option("basePath", f"{out}/served").parquet(f"{out}/served/batch_id=*")
