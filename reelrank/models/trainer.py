@@ -7,7 +7,8 @@ rows it touched; Spark averages them per parameter row (model averaging,
 Zinkevich et al. 2010; McMahan et al. 2017).  Samples never leave the
 executors; only weights travel.  After each round the validation rows are
 scored on the executors and the four classification metrics computed in
-one aggregate.  Results depend on the number of shards, which is a parameter.
+one aggregate.  Results depend on the number of shards, which is a parameter.  Adam's
+moment estimates are averaged and carried over like the weights.
 """
 
 from __future__ import annotations
@@ -90,25 +91,44 @@ WEIGHT_ROWS = T.StructType(
 )
 
 
-def _local_round(model: str, params_bc, batch_size: int, lr: float, seed: int, epoch: int):
+def _is_table(name: str) -> bool:
+    base = name.split(":", 1)[-1]
+    return base.startswith(EMBEDDING_PREFIXES)
+
+
+def _local_round(model: str, state_bc, batch_size: int, lr: float, seed: int, epoch: int):
+    """One round on one partition: continue Adam from the shared weights and moments."""
+
     def run(batches):
         frames = [p for p in batches if len(p)]
         if not frames:
             return
         data = to_batch(pd.concat(frames, ignore_index=True))
-        params = {k: v.copy() for k, v in params_bc.value.items()}
+        state = state_bc.value
+        params = {k: v.copy() for k, v in state.items() if ":" not in k and k != "t"}
         opt = ctr.Adam(params, lr=lr)
+        for k in params:
+            opt.m[k] = state[f"m:{k}"].copy()
+            opt.v[k] = state[f"v:{k}"].copy()
+        opt.t = int(state["t"][0])
         rng = np.random.default_rng([seed, epoch, int(data.user[0]), len(data)])
         order = rng.permutation(len(data))
         for start in range(0, len(order), batch_size):
             b = data.take(order[start : start + batch_size])
             _loss, grads = ctr.loss_and_grads(model, params, b)
             opt.step(params, grads)
+        out = dict(params)
+        out.update({f"m:{k}": v for k, v in opt.m.items()})
+        out.update({f"v:{k}": v for k, v in opt.v.items()})
+        out["t"] = np.asarray([opt.t], dtype=np.float32)
         rows = []
-        for name, value in params.items():
-            if name.startswith(EMBEDDING_PREFIXES) or name == "emb_year1":
-                ids = _touched(name, data)
-                for i in ids:
+        touched = {}
+        for name, value in out.items():
+            if _is_table(name):
+                base = name.split(":", 1)[-1]
+                if base not in touched:
+                    touched[base] = _touched(base, data)
+                for i in touched[base]:
                     rows.append((name, int(i), value[i].astype(np.float32)))
             else:
                 rows.append((name, -1, value.reshape(-1).astype(np.float32)))
@@ -179,26 +199,42 @@ def train(
     shards: int | None = None,
     seed: int = 42,
     validation: DataFrame | None = None,
+    shard_rows: int = 262144,
+    scale_lr: bool = True,
 ):
     """Train ``model``; returns (selected weights, per-epoch metrics rows).
 
-    ``shards`` (default: the cluster's default parallelism) is the number of
-    partitions that train side by side in each round.
+    ``shards`` partitions train side by side in each round; by default one
+    per ``shard_rows`` training rows, so every shard takes enough optimiser
+    steps per round for averaging to help.  The Adam moments are averaged
+    and carried between rounds along with the weights.  Averaging ``K``
+    shards' steps moves the weights about as far as one shard's, so with
+    ``scale_lr`` each shard steps with ``K`` times the rate, which keeps the
+    progress per round close to sequential training.
     """
     ensure_importable(spark)
-    shards = shards or spark.sparkContext.defaultParallelism
     sizes = vocabulary_sizes(vocab)
     params = ctr.init_params(model, sizes, seed)
-    train_rows = model_inputs(samples.where(F.col("split") == "train")).repartition(shards)
+    train_only = samples.where(F.col("split") == "train")
+    if shards is None:
+        n_train = train_only.count()
+        shards = min(max(1, -(-n_train // shard_rows)), 4 * spark.sparkContext.defaultParallelism)
+    train_rows = model_inputs(train_only).repartition(shards)
+    state = dict(params)
+    state.update({f"m:{k}": np.zeros_like(v) for k, v in params.items()})
+    state.update({f"v:{k}": np.zeros_like(v) for k, v in params.items()})
+    state["t"] = np.zeros((1,), dtype=np.float32)
     if validation is None:
         validation, _ = validation_split(samples, seed)
     val_rows = model_inputs(validation)
     best, best_f1, history = params, None, []
     for epoch in range(1, epochs + 1):
-        bc = spark.sparkContext.broadcast(params)
-        parts = train_rows.mapInPandas(_local_round(model, bc, batch_size, lr, seed, epoch), WEIGHT_ROWS)
-        params = average_weights(spark, parts, params)
+        bc = spark.sparkContext.broadcast(state)
+        local_lr = lr * shards if scale_lr else lr
+        parts = train_rows.mapInPandas(_local_round(model, bc, batch_size, local_lr, seed, epoch), WEIGHT_ROWS)
+        state = average_weights(spark, parts, state)
         bc.unpersist()
+        params = {k: v for k, v in state.items() if ":" not in k and k != "t"}
         m = classification_metrics(score(spark, model, params, val_rows)).collect()[0].asDict()
         f1 = m["f1"]
         improved = f1 is not None and (best_f1 is None or f1 > best_f1)
