@@ -99,3 +99,7 @@ WHERE category IS NOT NULL
 GROUP BY category, movie_id
 HAVING count(*) >= 1 AND count(*) < 100
 """
+
+TOP10_PER_CATEGORY_SQL = f"""
+SELECT * FROM ({HOT_LISTS_SQL}) h WHERE rank <= 10
+"""
