@@ -28,7 +28,7 @@ from reelrank.operators import (
 )
 from reelrank.sources import stores
 from reelrank.sources.tables import Tables
-from reelrank.sources.workspace import run_dir, write_table
+from reelrank.sources.workspace import cut_lineage, run_dir, write_table
 
 
 class Inputs:
@@ -72,8 +72,10 @@ class Inputs:
 
     @property
     def profile(self) -> DataFrame:
-        hist = self.hist
-        return interest.profile_snapshot(interest.replay_interest(hist), hist)
+        if getattr(self, "_profile", None) is None:
+            hist = cut_lineage(self.hist)
+            self._profile = cut_lineage(interest.profile_snapshot(interest.replay_interest(hist), hist))
+        return self._profile
 
     @property
     def items(self) -> DataFrame:
@@ -123,12 +125,16 @@ class Inputs:
 
     @property
     def fhist(self) -> DataFrame:
-        return samples.filtered_history(self.filtered, self.info)
+        """The filtered history, materialised once: samples read it several times."""
+        if getattr(self, "_fhist", None) is None:
+            self._fhist = cut_lineage(samples.filtered_history(self.filtered, self.info))
+        return self._fhist
 
     @property
     def vocab(self) -> DataFrame:
         if getattr(self, "_vocab", None) is None:
-            self._vocab = samples.fit_vocabulary(self.filtered, self.info)
+            fhist = self.fhist.select("user_id", "movie_id")
+            self._vocab = cut_lineage(samples.fit_vocabulary(fhist, self.info))
         return self._vocab
 
     @property
