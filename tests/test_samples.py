@@ -31,11 +31,19 @@ def test_negative_draw_rule(spark):
 def test_sample_laws(spark, sf01):
     inp = jobs.Inputs(spark, sf01)
     rows = inp.samples.cache()
-    # one positive and four negatives per event past warm-up
+    # one positive per event past warm-up, and four negatives unless the user has seen every movie
     per_event = rows.groupBy("user_idx", "position").agg(
         F.count(F.lit(1)).alias("n"), F.sum("target").alias("pos")
     )
-    assert per_event.where((F.col("n") != 5) | (F.col("pos") != 1)).count() == 0
+    assert per_event.where(F.col("pos") != 1).count() == 0
+    n_movies = samples.vocabulary_of(inp.vocab, "movie", "movie_id", "item_idx").count()
+    seen_all = (
+        rows.where(F.col("target") == 1).groupBy("user_idx").agg(F.countDistinct("item_idx").alias("k"))
+        .where(F.col("k") == n_movies).select("user_idx")
+    )
+    short = per_event.where(F.col("n") != 5)
+    assert short.where(F.col("n") != 1).count() == 0
+    assert short.join(seen_all, "user_idx", "left_anti").count() == 0
     assert rows.where(F.size("history_items") != 20).count() == 0
     assert rows.where(F.col("position") < 20).count() == 0
     # negatives are never movies of the user's history

@@ -22,9 +22,11 @@ def same(a, b):
 def split_feedback(spark):
     """The feedback table cut into three files in arrival order, in a fresh folder."""
     src = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001", "feedback.parquet")
-    frame = pd.read_parquet(src).sort_values("received_at", kind="stable").reset_index(drop=True)
+    frame = pd.read_parquet(src, dtype_backend="pyarrow").sort_values("received_at", kind="stable").reset_index(drop=True)
     folder = tempfile.mkdtemp(prefix="reelrank-stream-")
-    parts = [frame.iloc[i::3] for i in range(3)]
+    # contiguous thirds of the arrival order, as a live log would be cut into files
+    cuts = [0, len(frame) // 3, 2 * len(frame) // 3, len(frame)]
+    parts = [frame.iloc[cuts[i] : cuts[i + 1]] for i in range(3)]
     return folder, parts, src
 
 
