@@ -58,3 +58,26 @@ def draw_arms(log: DataFrame, policy: DataFrame, seed: int = 42) -> DataFrame:
         "segment",
         F.coalesce(F.filter("cdf", lambda x: x["cum"] > u)[0]["arm"], F.element_at("cdf", -1)["arm"]).alias("arm"),
     )
+
+
+EXP3_POLICY_SQL = f"""
+WITH r AS (
+  SELECT * FROM bandit_log
+  WHERE segment IS NOT NULL AND reward IS NOT NULL AND propensity IS NOT NULL AND propensity > 0
+),
+g AS (SELECT DISTINCT segment FROM r),
+s AS (SELECT segment, arm, count(*) AS n, sum(reward / propensity) AS s FROM r GROUP BY segment, arm),
+f AS (
+  SELECT g.segment, CAST(t.arm AS INTEGER) AS arm, coalesce(s.n, 0) AS n_rows, coalesce(s.s, 0.0) AS reward_sum
+  FROM g CROSS JOIN range(0, 10) t(arm) LEFT JOIN s ON s.segment = g.segment AND s.arm = t.arm
+),
+w AS (
+  SELECT *, exp(reward_sum * ({default_gamma()!r}::DOUBLE / 10.0::DOUBLE)
+               - max(reward_sum * ({default_gamma()!r}::DOUBLE / 10.0::DOUBLE)) OVER (PARTITION BY segment)) AS w
+  FROM f
+)
+SELECT segment, arm, n_rows, reward_sum,
+       (1.0::DOUBLE - {default_gamma()!r}::DOUBLE) * w / sum(w) OVER (PARTITION BY segment)
+         + {default_gamma()!r}::DOUBLE / 10.0::DOUBLE AS p
+FROM w
+"""

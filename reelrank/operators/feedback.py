@@ -261,3 +261,32 @@ SELECT user_id, arg_max(clicked_movie_id, (sent_at, event_id)) AS movie_id,
        max(sent_at) AS clicked_at
 FROM ({DISTINCT_EVENTS_SQL}) e WHERE clicked_movie_id IS NOT NULL GROUP BY user_id
 """
+
+
+def _r(x: str, d: int) -> str:
+    scale = f"{10 ** d}.0::DOUBLE"
+    return f"(floor(({x}) * {scale} + 0.5::DOUBLE) / {scale})"
+
+
+UPDATE_INTEREST_SQL = f"""
+WITH a AS ({ATTRIBUTE_FEEDBACK_SQL}),
+f AS (SELECT * FROM a QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY sent_at, event_id) = 1),
+c AS (SELECT f.user_id, f.clicked_category, f.matched, CAST(t.c AS INTEGER) AS category,
+             f.shown[t.c] AS n
+      FROM f, range(1, 10) t(c)),
+w AS (
+  SELECT user_id, category, 2.0::DOUBLE AS w, n, coalesce(matched, false) AS has_click,
+         coalesce(matched, true) AND n >= 1 AS applies,
+         coalesce(matched, false) AND clicked_category = category AS is_clicked
+  FROM c
+)
+SELECT user_id, category, w AS weight_before,
+       CASE WHEN NOT applies THEN w
+            WHEN is_clicked THEN {_r("w + 0.8::DOUBLE", 3)}
+            WHEN w > 1 THEN CASE WHEN has_click
+                 THEN {_r("greatest(1.0::DOUBLE, w - sqrt(greatest(n, 1)::DOUBLE) * 0.2::DOUBLE)", 3)}
+                 ELSE {_r("greatest(1.0::DOUBLE, w - sqrt(greatest(n, 1)::DOUBLE) * 0.2::DOUBLE)", 4)} END
+            WHEN w > 0.3 THEN {_r("w * pow(0.95::DOUBLE, floor(sqrt(n::DOUBLE)))", 4)}
+            ELSE {_r("w * pow(0.999::DOUBLE, floor(sqrt(n::DOUBLE)))", 4)} END AS weight_after
+FROM w
+"""

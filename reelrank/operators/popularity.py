@@ -103,3 +103,18 @@ HAVING count(*) >= 1 AND count(*) < 100
 TOP10_PER_CATEGORY_SQL = f"""
 SELECT * FROM ({HOT_LISTS_SQL}) h WHERE rank <= 10
 """
+
+SERVING_BOOTSTRAP_SQL = f"""
+WITH s AS (
+  SELECT movie_id, any_value(category) AS category, count(*) AS n_ratings, avg(rating) AS mean_rating
+  FROM ({ENRICH_INTERACTIONS_SQL}) e GROUP BY movie_id
+),
+p AS (
+  SELECT *, floor((mean_rating / 5 * 0.6 + ln(n_ratings) / ln(5.0) / 5 * 0.4) * 1000 + 0.5) / 1000 AS popularity
+  FROM s
+)
+SELECT movie_id, category, n_ratings, mean_rating, popularity,
+       CASE WHEN category IS NOT NULL THEN CAST(row_number() OVER (PARTITION BY category
+            ORDER BY popularity DESC, movie_id) AS INTEGER) END AS rank
+FROM p
+"""

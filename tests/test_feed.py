@@ -17,6 +17,7 @@ CASES = [
     (jobs.filter_seen_job, recall.FILTER_SEEN_SQL),
     (jobs.attribute_feedback_batch_job, feedback.ATTRIBUTE_FEEDBACK_SQL),
     (jobs.latest_click_batch_job, feedback.LATEST_CLICK_SQL),
+    (jobs.update_interest_job, feedback.UPDATE_INTEREST_SQL),
 ]
 
 

@@ -2,7 +2,7 @@
 
 import pytest
 
-from reelrank.operators import catalog, interactions, popularity
+from reelrank.operators import bandit, catalog, interactions, popularity
 from reelrank.plans import jobs
 from tests.oracle import assert_same
 
@@ -22,6 +22,9 @@ CASES = [
     (jobs.above_global_mean_job, interactions.ABOVE_GLOBAL_MEAN_SQL),
     (jobs.label_by_user_mean_job, interactions.LABEL_BY_USER_MEAN_SQL),
     (jobs.user_sequences_job, interactions.USER_SEQUENCES_SQL),
+    (jobs.top10_per_category_job, popularity.TOP10_PER_CATEGORY_SQL),
+    (jobs.serving_bootstrap_job, popularity.SERVING_BOOTSTRAP_SQL),
+    (jobs.exp3_policy_job, bandit.EXP3_POLICY_SQL),
 ]
 
 
