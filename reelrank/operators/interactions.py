@@ -28,8 +28,9 @@ def valid_ratings(ratings: DataFrame) -> DataFrame:
     """
     return (
         ratings.where(_is_valid(ratings))
-        .select("user_id", "movie_id", F.col("rating").cast("double").alias("rating"), "rated_at")
+        .select(*RATING_COLUMNS)
         .dropDuplicates(RATING_COLUMNS)
+        .select("user_id", "movie_id", F.col("rating").cast("double").alias("rating"), "rated_at")
     )
 
 
