@@ -53,24 +53,33 @@ def ensure_importable(spark: SparkSession) -> None:
     """Ship this package to the Python workers once per SparkContext.
 
     Operators that run NumPy kernels inside Arrow tasks pickle references to
-    this package; on a cluster the executors must be able to import it, as
-    ``spark-submit --py-files`` would arrange.
+    this package; the executors must be able to import it, as
+    ``spark-submit --py-files`` would arrange.  The archive is built in
+    memory and written to the shared folder, from where Spark distributes it.
     """
+    import io
     import os
-    import tempfile
     import zipfile
 
     sc = spark.sparkContext
     if id(sc) in _SHIPPED:
         return
     root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
-    folder = tempfile.mkdtemp(prefix="reelrank-pkg-")
-    archive = os.path.join(folder, "reelrank.zip")
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
         for base, _dirs, files in os.walk(root):
             for name in files:
                 if name.endswith(".py"):
                     full = os.path.join(base, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(root)))
-    sc.addPyFile(archive)
+    target = f"{run_dir(spark, 'pyfiles')}/reelrank.zip"
+    jvm = sc._jvm
+    path = jvm.org.apache.hadoop.fs.Path(target)
+    fs = path.getFileSystem(sc._jsc.hadoopConfiguration())
+    out = fs.create(path, False)
+    try:
+        out.write(bytearray(buf.getvalue()))
+    finally:
+        out.close()
+    sc.addPyFile(target)
     _SHIPPED.add(id(sc))
