@@ -292,7 +292,7 @@ def exclude_ordered_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def attribute_feedback_batch_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Batch form of the feedback attribution (the stream's reference result)."""
+    """Batch form of the feedback attribution, the result the stream must equal."""
     return Inputs(spark, folder).attributed
 
 
