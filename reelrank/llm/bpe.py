@@ -13,10 +13,11 @@ import base64
 import hashlib
 import json
 import os
+import struct
 import zlib
 from collections.abc import Callable, Iterator
-from itertools import chain
 
+import numpy as np
 import pandas as pd
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -104,40 +105,59 @@ def frequent_words(docs: DataFrame, ranks: dict[bytes, int], words: int = 20_000
 
 
 class WordTable(dict):
-    """Token ids by word.  New words are folded, and kept while there is ``room``."""
+    """Token ids by word, as the bytes of 32-bit numbers.
 
-    def __init__(self, known: dict[str, list[int]], ranks: dict[bytes, int], room: int = 300_000):
-        super().__init__(known)
-        self.ranks, self.room = ranks, room + len(known)
+    New words are folded, and kept while there is ``room``.  A Python worker holds on
+    to a table that is broadcast, so that its tasks share the words.
+    """
 
-    def __missing__(self, word: str) -> list[int]:
-        ids = self.fold(word.encode("utf-8", "replace"))
-        if len(self) < self.room:
+    def __init__(self, known: dict[str, list[int]], ranks: dict[bytes, int], room: int = 700_000):
+        super().__init__({word: np.array(ids, np.int32).tobytes() for word, ids in known.items()})
+        self.ranks, self.room = ranks, room
+
+    def __missing__(self, word: str) -> bytes:
+        data = word.encode("utf-8", "replace")
+        ranks = self.ranks
+        if data in ranks:
+            pieces = [data]
+        else:
+            pieces = (self.fold if len(data) <= 64 else self.fold_long)([data[i : i + 1] for i in range(len(data))])
+        ids = struct.pack(f"={len(pieces)}i", *(ranks[p] for p in pieces))
+        if len(self) < self.room and len(data) <= 64:
             self[word] = ids
         return ids
 
-    def fold(self, word: bytes) -> list[int]:
+    def fold(self, pieces: list[bytes]) -> list[bytes]:
+        """Join the first pair of lowest rank, again and again."""
+        rank, none = self.ranks.get, len(self.ranks)
+        found = [rank(a + b, none) for a, b in zip(pieces, pieces[1:])]
+        while found and (lowest := min(found)) < none:
+            at = found.index(lowest)
+            pieces[at : at + 2] = [joined := pieces[at] + pieces[at + 1]]
+            del found[at]
+            if at:
+                found[at - 1] = rank(pieces[at - 1] + joined, none)
+            if at < len(found):
+                found[at] = rank(joined + pieces[at + 1], none)
+        return pieces
+
+    def fold_long(self, pieces: list[bytes]) -> list[bytes]:
+        """The same, with all pairs of lowest rank in one go, so that long words take few rounds."""
         rank, none = self.ranks.get, len(self.ranks)
-        if word in self.ranks:
-            return [self.ranks[word]]
-        pieces = [word[i : i + 1] for i in range(len(word))]
-        while len(pieces) > 1:
+        while True:
             found = [rank(a + b, none) for a, b in zip(pieces, pieces[1:])]
-            lowest = min(found)
+            lowest = min(found, default=none)
             if lowest == none:
-                break
-            # All places of the same join at once, from left to right, so that long words take few rounds.
-            at, merged = 0, []
-            while True:
-                try:
-                    next_ = found.index(lowest, at)
-                except ValueError:
-                    break
-                merged += pieces[at:next_]
-                merged.append(pieces[next_] + pieces[next_ + 1])
-                at = next_ + 2
-            pieces = merged + pieces[at:]
-        return [self.ranks[p] for p in pieces]
+                return pieces
+            joined, at = [], 0
+            while at < len(pieces):
+                if at < len(found) and found[at] == lowest:
+                    joined.append(pieces[at] + pieces[at + 1])
+                    at += 2
+                else:
+                    joined.append(pieces[at])
+                    at += 1
+            pieces = joined
 
 
 def encode(docs: DataFrame, ranks_path: str) -> DataFrame:
@@ -148,14 +168,14 @@ def encode(docs: DataFrame, ranks_path: str) -> DataFrame:
     spark = docs.sparkSession
     workspace.ensure_importable(spark)
     ranks = read_ranks(ranks_path)
-    shared = spark.sparkContext.broadcast((frequent_words(docs, ranks), ranks))
+    shared = spark.sparkContext.broadcast(WordTable(frequent_words(docs, ranks), ranks))
     split = SPLIT.replace("IsWhite", "White")
 
     @F.pandas_udf("array<int>")
     def tokens(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        table, words = WordTable(*shared.value), regex.compile(split).findall
+        ids_of, words = shared.value.__getitem__, regex.compile(split).findall
         for batch in texts:
-            yield pd.Series([list(chain.from_iterable(map(table.__getitem__, words(t or "")))) for t in batch], dtype=object)
+            yield pd.Series([np.frombuffer(b"".join(map(ids_of, words(t or ""))), np.int32) for t in batch], dtype=object)
 
     return docs.withColumn("ids", tokens("text"))
 
