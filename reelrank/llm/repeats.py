@@ -116,20 +116,20 @@ def same_for(text: np.ndarray, order: np.ndarray, length: int) -> np.ndarray:
     k = 1 to ``length``, breadth first.
     """
     before = text[order - 1]
-    by_char = np.argsort(before, kind="stable")  # the rows, by preceding character: row k is extended from by_char[k]
+    by_char = np.argsort(before, kind="stable").astype(np.int32)  # the rows, by preceding character: row k is extended from by_char[k]
     first, counts = np.unique(before[by_char], return_index=True, return_counts=True)[1:]
     often = counts > 1
     differs = np.zeros(len(text), bool)
     differs[first] = True
-    front = first
+    front = first = first.astype(np.int32)
     for _ in range(length - 1):
         if not len(front):
             break
         found = []
-        for begin, n in zip(first[often], counts[often]):
+        for begin, n in zip(first[often].tolist(), counts[often].tolist()):
             to = np.searchsorted(by_char[begin : begin + n], front)
-            found.append(begin + to[(to > 0) & (to < n)])
-        front = np.unique(np.concatenate([first[:0], *found]))
+            found.append(begin + to[(np.diff(to, prepend=0) > 0) & (to < n)])  # each once, in order
+        front = np.concatenate([first[:0], *found])
         front = front[~differs[front]]
         differs[front] = True
     return ~differs
