@@ -4,11 +4,23 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from reelrank.operators.catalog import MOVIE_INFO_SQL
 from reelrank.operators.popularity import ITEM_POPULARITY_SQL
 
 
+SLATE_ITEMS = T.StructType(
+    [
+        T.StructField("slate_id", T.LongType()),
+        T.StructField("user_id", T.LongType()),
+        T.StructField("served_at", T.TimestampType()),
+        T.StructField("position", T.IntegerType()),
+        T.StructField("movie_id", T.LongType()),
+    ]
+)
+
+
 def slate_items(exposures: DataFrame) -> DataFrame:
     """``slate_id, user_id, served_at, position, movie_id``: one row per shown piece.
 

@@ -612,10 +612,11 @@ def latest_click_job(spark: SparkSession, folder: str) -> DataFrame:
     return clicks.run_latest_click(spark, _source(folder, "feedback"), run_dir(spark, "latest_click"))
 
 
-def log_exposures_job(spark: SparkSession, folder: str) -> DataFrame:
+def log_exposures_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The exposure log; with the ``out`` of an earlier run, only new slates are appended."""
     from reelrank.streaming import feedback as fs
 
-    log = fs.run_exposure_log(spark, _source(folder, "exposures"), run_dir(spark, "exposure_log"))
+    log = fs.run_exposure_log(spark, _source(folder, "exposures"), out or run_dir(spark, "exposure_log"))
     return log.select("slate_id", "position", "user_id", "served_at", "movie_id")
 
 

@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from reelrank.operators import exposure as exposure_ops
-from reelrank.sources.workspace import ensure_importable
+from reelrank.sources.stores import path_exists
 from reelrank.streaming.feedback import (
-    LATENESS,
     batch_writer,
     distinct_feedback_stream,
+    follow_exposures,
+    log_appender,
     read_batches,
+    read_log,
     read_stream,
 )
 
@@ -44,79 +44,52 @@ def run_latest_click(spark: SparkSession, source: str, out: str) -> DataFrame:
     return rows.groupBy("user_id").agg(best.alias("b")).select("user_id", "b.movie_id", "b.clicked_at")
 
 
-GRAD_STATE = T.StructType(
-    [
-        T.StructField("count", T.LongType()),
-        T.StructField("graduated_at", T.TimestampType()),
-    ]
-)
-GRAD_OUT = T.StructType(
-    [
-        T.StructField("movie_id", T.LongType()),
-        T.StructField("n_final", T.LongType()),
-        T.StructField("graduated_at", T.TimestampType()),
-    ]
-)
-
-
-def make_graduation_fn(limit: int):
-    def fn(key, pdfs, state):
-        (movie_id,) = key
-        frame = pd.concat(list(pdfs), ignore_index=True).sort_values(["served_at", "slate_id", "position"], kind="stable")
-        if state.exists:
-            count, graduated_at = state.get
-        else:
-            count, graduated_at = int(frame["n"].iloc[0]), None
-        if graduated_at is None:
-            for ts in frame["served_at"]:
-                count += 1
-                if count >= limit:
-                    graduated_at = pd.Timestamp(ts).to_pydatetime()
-                    break
-        state.update((int(count), graduated_at))
-        yield pd.DataFrame({"movie_id": [movie_id], "n_final": [int(count)], "graduated_at": [graduated_at]})
-
-    return fn
+def run_cold_graduation(
+    spark: SparkSession, source: str, pool: DataFrame, out: str, limit: int = 100, max_files: int | None = None
+) -> DataFrame:
+    """Count exposures of pooled cold movies; a movie graduates when its count reaches ``limit``.
 
-
-def run_cold_graduation(spark: SparkSession, source: str, pool: DataFrame, out: str, limit: int = 100) -> DataFrame:
-    """Count exposures of pooled cold movies; a movie graduates when its count reaches ``limit``."""
-    ensure_importable(spark)
-    slates = read_stream(spark, source, "exposures").withWatermark("served_at", LATENESS).dropDuplicatesWithinWatermark(
-        ["slate_id"]
-    )
-    shown = exposure_ops.explode_slates(slates).join(F.broadcast(pool.select("movie_id", "n")), "movie_id")
-    counted = shown.groupBy("movie_id").applyInPandasWithState(
-        make_graduation_fn(limit), GRAD_OUT, GRAD_STATE, "update", "NoTimeout"
-    )
-    sink = f"{out}/updates"
-    query = (
-        counted.writeStream.foreachBatch(batch_writer(sink))
-        .outputMode("update")
-        .option("checkpointLocation", f"{out}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    rows = read_batches(spark, sink, GRAD_OUT)
-    latest = rows.groupBy("movie_id").agg(F.max_by(F.struct("n_final", "graduated_at"), "batch_id").alias("b"))
+    The state is each movie's earliest exposures, as many as it lacks for ``limit``.
+    The last of them is when it graduates, in whatever order slates arrive.
+    """
+    log, states = f"{out}/log", f"{out}/state"
+    append = log_appender(log)
+    lacking = pool.select("movie_id", F.greatest(limit - F.col("n"), F.lit(1)).alias("lacking"))
+    order = Window.partitionBy("movie_id").orderBy("served_at", "slate_id", "position")
+
+    def count(slates: DataFrame, batch_id: int) -> None:
+        append(slates, batch_id)
+        target = f"{states}/batch_id={batch_id}"
+        if path_exists(spark, f"{target}/_SUCCESS"):
+            return
+        new = read_log(spark, log).where(F.col("batch_id") == batch_id)
+        before = read_batches(spark, states, exposure_ops.SLATE_ITEMS).where(F.col("batch_id") == batch_id - 1)
+        columns = exposure_ops.SLATE_ITEMS.names
+        shown = before.select(columns).union(new.select(columns)).join(lacking, "movie_id")
+        first = shown.withColumn("nth", F.row_number().over(order)).where((F.col("nth") <= limit) & (F.col("nth") <= F.col("lacking")))
+        first.select(columns).write.mode("overwrite").parquet(target)
+
+    follow_exposures(spark, source, out, count, max_files)
+    state = read_batches(spark, states, exposure_ops.SLATE_ITEMS)
+    state = state.join(F.broadcast(state.agg(F.max("batch_id").alias("batch_id"))), "batch_id")
+    counted = state.groupBy("movie_id").agg(F.count("*").alias("counted"), F.max("served_at").alias("last"))
+    full = F.coalesce(F.col("counted") == F.col("lacking"), F.lit(False))
     return (
-        pool.join(latest, "movie_id", "left")
+        pool.join(lacking, "movie_id")
+        .join(counted, "movie_id", "left")
         .select(
             "movie_id",
             "category",
             F.col("n").alias("n_start"),
-            F.coalesce(F.col("b.n_final"), F.col("n")).alias("n_final"),
-            F.col("b.graduated_at").isNotNull().alias("graduated"),
-            F.col("b.graduated_at").alias("graduated_at"),
+            F.when(full, F.lit(limit).cast("long")).otherwise(F.col("n") + F.coalesce("counted", F.lit(0))).alias("n_final"),
+            full.alias("graduated"),
+            F.when(full, F.col("last")).alias("graduated_at"),
         )
     )
 
 
 def cold_graduation_batch(items: DataFrame, pool: DataFrame, limit: int = 100) -> DataFrame:
     """Batch statement of the graduation rule over a whole exposure table."""
-    from pyspark.sql import Window
-
     shown = items.join(pool.select("movie_id", "n"), "movie_id")
     w = Window.partitionBy("movie_id").orderBy("served_at", "slate_id", "position").rowsBetween(
         Window.unboundedPreceding, Window.currentRow

@@ -254,18 +254,48 @@ def latest_state(spark: SparkSession, sink: str) -> DataFrame:
 # --- exposure log ----------------------------------------------------------------------
 
 
-def run_exposure_log(spark: SparkSession, source: str, out: str) -> DataFrame:
-    """Append every served slate to the log, one row per shown piece."""
-    slates = read_stream(spark, source, "exposures").withWatermark("served_at", LATENESS).dropDuplicatesWithinWatermark(
-        ["slate_id"]
-    )
-    items = exposure_ops.explode_slates(slates)
-    sink = f"{out}/log"
+def read_log(spark: SparkSession, sink: str) -> DataFrame:
+    schema = T.StructType([*exposure_ops.SLATE_ITEMS.fields, T.StructField("day", T.DateType())])
+    return read_batches(spark, sink, schema)
+
+
+def log_appender(sink: str):
+    """``foreachBatch`` body: append a batch's slates to the log, whenever they were served.
+
+    Copies of a slate carry the same time, so new slates are compared only with the
+    log's days that the batch touches.  A batch that is complete is not written again.
+    """
+
+    def write(slates: DataFrame, batch_id: int) -> None:
+        spark, target = slates.sparkSession, f"{sink}/batch_id={batch_id}"
+        if path_exists(spark, f"{target}/_SUCCESS"):
+            return
+        items = exposure_ops.slate_items(slates).withColumn("day", F.to_date("served_at"))
+        first, last = items.agg(F.min("day"), F.max("day")).first()
+        if first is not None:
+            earlier = read_log(spark, sink).where((F.col("batch_id") != batch_id) & F.col("day").between(first, last))
+            items = items.join(earlier.select("slate_id"), "slate_id", "left_anti")
+        items.write.mode("overwrite").partitionBy("day").parquet(target)
+
+    return write
+
+
+def run_exposure_log(spark: SparkSession, source: str, out: str, max_files: int | None = None) -> DataFrame:
+    """Append every served slate to the log in ``out``, one row per shown piece; a later run goes on from there."""
+    follow_exposures(spark, source, out, log_appender(f"{out}/log"), max_files)
+    return read_log(spark, f"{out}/log").drop("batch_id", "day")
+
+
+def follow_exposures(spark: SparkSession, source: str, out: str, write, max_files: int | None = None) -> None:
+    """Give all exposures that ``out`` has not seen yet to ``write``, batch by batch."""
+    reader = spark.readStream.schema(SCHEMAS["exposures"])
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
     query = (
-        items.writeStream.foreachBatch(batch_writer(sink))
+        reader.parquet(stream_source(source))
+        .writeStream.foreachBatch(write)
         .option("checkpointLocation", f"{out}/checkpoint")
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    return read_batches(spark, sink, items.schema).drop("batch_id")

@@ -62,3 +62,19 @@ def test_cold_graduation_small_limit(spark, sf01):
     out = tempfile.mkdtemp(prefix="reelrank-grad-")
     streamed = clicks.run_cold_graduation(spark, os.path.join(sf01, "exposures.parquet"), pool, out, limit=60)
     assert same(streamed, clicks.cold_graduation_batch(inp.items, pool, limit=60))
+
+
+def test_exposures_in_any_order_equal_batch(spark, odd, tmp_path):
+    """Old slates that arrive late, in three files with a restart after each, are neither lost nor counted twice."""
+    frame = pd.read_parquet(os.path.join(odd, "exposures.parquet"), dtype_backend="pyarrow")
+    inp = jobs.Inputs(spark, odd)
+    pool = jobs.popularity.cold_pool(inp.enriched)
+    data, cut = tmp_path / "in", len(frame) // 3 + 1
+    data.mkdir()
+    for k in (2, 0, 1):
+        frame.iloc[k * cut : (k + 1) * cut].to_parquet(data / f"part-{k}.parquet", index=False)
+        log = fs.run_exposure_log(spark, str(data), str(tmp_path / "log"))
+        graduated = clicks.run_cold_graduation(spark, str(data), pool, str(tmp_path / "graduation"), limit=30)
+    logged = sorted(map(tuple, log.select(inp.items.columns).collect()))
+    assert logged and logged == sorted(map(tuple, inp.items.collect()))
+    assert same(graduated, clicks.cold_graduation_batch(inp.items, pool, limit=30))
