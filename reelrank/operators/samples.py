@@ -356,3 +356,9 @@ p AS (
 )
 SELECT p.user_id, p.position, p.draw, p.item_idx, mv.movie_id FROM p JOIN mv USING (item_idx)
 """
+
+
+def vocabulary_sizes(vocab: DataFrame) -> dict[str, int]:
+    """Number of dense ids of each embedding table."""
+    counts = {r["kind"]: int(r["n"]) for r in vocab.groupBy("kind").agg((F.max("idx") + 1).alias("n")).collect()}
+    return {"user": counts.get("user", 1), "item": counts.get("movie", 1), "category": 9, "year": max(counts.get("year", 1), 1)}

@@ -677,74 +677,15 @@ def exp3_policy_job(spark: SparkSession, folder: str) -> DataFrame:
 # --- click models ---------------------------------------------------------------------
 
 
-def model_root(spark: SparkSession) -> str:
-    from reelrank.sources.workspace import shared_dir
-
-    return f"{shared_dir(spark)}/reelrank/models"
-
-
-def train_ranker_job(spark: SparkSession, folder: str, model: str = "deepfm", epochs: int = 20) -> DataFrame:
-    """Train a click model, keep the best-F1 epoch and publish it as a new version."""
-    from reelrank.models import trainer
-
-    inp = Inputs(spark, folder)
-    rows = inp.stored_samples()
-    best, history = trainer.train(spark, model, rows, inp.vocab, epochs=epochs)
-    root = model_root(spark)
-    version = trainer.save_model(spark, root, model, best)
-    out = spark.createDataFrame(
-        [(model, version, h["epoch"], h["accuracy"], h["precision"], h["recall"], h["f1"], h["selected"]) for h in history],
-        "model string, version bigint, epoch int, accuracy double, precision double, recall double, f1 double, selected boolean",
-    )
-    write_table(out, f"{root}/metrics/model={model}/version={version}")
-    return out
-
-
-def model_scores_job(spark: SparkSession, folder: str, model: str, epochs: int = 20) -> DataFrame:
-    """Train ``model`` on the train rows and score every test sample row."""
-    from reelrank.models import trainer
-
-    inp = Inputs(spark, folder)
-    rows = inp.stored_samples()
-    best, _history = trainer.train(spark, model, rows, inp.vocab, epochs=epochs)
-    test = trainer.model_inputs(rows.where(F.col("split") == "test"))
-    return trainer.score(spark, model, best, test).select("user_idx", "position", "slot", "score")
-
-
-def wide_deep_job(spark: SparkSession, folder: str) -> DataFrame:
-    return model_scores_job(spark, folder, "wide_deep")
-
-
-def deepfm_job(spark: SparkSession, folder: str) -> DataFrame:
-    return model_scores_job(spark, folder, "deepfm")
-
-
-def dcn_job(spark: SparkSession, folder: str) -> DataFrame:
-    return model_scores_job(spark, folder, "dcn")
-
-
-def afm_job(spark: SparkSession, folder: str) -> DataFrame:
-    return model_scores_job(spark, folder, "afm")
-
-
-def autoint_job(spark: SparkSession, folder: str) -> DataFrame:
-    return model_scores_job(spark, folder, "autoint")
+def fm_ranker_job(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Train the click ranker, publish it as a new version and score every test sample with it."""
+    from reelrank.models import ranker
 
-
-def din_job(spark: SparkSession, folder: str) -> DataFrame:
-    return model_scores_job(spark, folder, "din")
-
-
-def fibinet_job(spark: SparkSession, folder: str) -> DataFrame:
-    return model_scores_job(spark, folder, "fibinet")
-
-
-def two_tower_job(spark: SparkSession, folder: str) -> DataFrame:
-    return model_scores_job(spark, folder, "two_tower")
-
-
-def joint_tower_job(spark: SparkSession, folder: str) -> DataFrame:
-    return model_scores_job(spark, folder, "joint_tower")
+    rows = Inputs(spark, folder).stored_samples()
+    root = root or run_dir(spark, "models")
+    ranker.save(spark, ranker.train(rows.where(F.col("split") == "train")), root, "fm")
+    test = rows.where(F.col("split") == "test")
+    return ranker.score(ranker.load(spark, root, "fm"), test).select("user_idx", "position", "slot", "target", "score")
 
 
 # --- feeds with model channels ------------------------------------------------------
@@ -761,79 +702,18 @@ def publish_feed(spark: SparkSession, inp: Inputs, channels: dict[str, DataFrame
     return served
 
 
-# --- retrieval and ranking with trained models -------------------------------------------
-
-
-def _tower(spark: SparkSession, inp: Inputs, epochs: int):
-    from reelrank.models import trainer
-
-    rows = inp.stored_samples()
-    best, _ = trainer.train(spark, "two_tower", rows, inp.vocab, epochs=epochs)
-    return best, rows
+# --- ranking with a trained model ---------------------------------------------------------
 
 
-def tower_vectors_of(spark: SparkSession, inp: Inputs, params, rows: DataFrame) -> DataFrame:
-    """128-wide movie vectors (from item features) and user vectors (from serving features)."""
-    from reelrank.models import towers
-
-    movies = samples.item_features(inp.vocab, inp.info)
-    users = samples.serving_features(rows)
-    return towers.embed(spark, params, movies, users)
-
-
-def tower_vectors_job(spark: SparkSession, folder: str, epochs: int = 20) -> DataFrame:
-    inp = Inputs(spark, folder)
-    params, rows = _tower(spark, inp, epochs)
-    target = run_dir(spark, "tower_vectors")
-    write_table(tower_vectors_of(spark, inp, params, rows), target)
-    return spark.read.parquet(target)
-
-
-def tower_recall_job(spark: SparkSession, folder: str, epochs: int = 20, k: int = 100) -> DataFrame:
-    """Train the towers, embed everyone, and recall each user's best movies minus clicked ones."""
-    from reelrank.models import trainer
+def rank_by_fm_job(spark: SparkSession, folder: str, k: int = 30) -> DataFrame:
+    """Each user's best ``k`` recalled movies by the trained ranker, without those already rated."""
+    from reelrank.models import ranker
 
     inp = Inputs(spark, folder)
-    params, rows = _tower(spark, inp, epochs)
-    trainer.save_model(spark, model_root(spark), "two_tower", params)
-    out = run_dir(spark, "tower_recall")
-    write_table(tower_vectors_of(spark, inp, params, rows), f"{out}/vectors")
-    vecs = spark.read.parquet(f"{out}/vectors")
-    movies = samples.vocabulary_of(inp.vocab, "movie", "movie_id", "idx")
-    users = samples.vocabulary_of(inp.vocab, "user", "user_id", "idx")
-    mv = vecs.where(F.col("kind") == "movie").join(movies, "idx").select("movie_id", "vector")
-    uv = vecs.where(F.col("kind") == "user").join(users, "idx").select("user_id", "vector")
-    serving = samples.serving_features(rows).join(users.withColumnRenamed("idx", "user_idx"), "user_idx")
-    clicked = serving.select("user_id", F.explode("clicked_items").alias("item_idx")).join(
-        movies.withColumnRenamed("idx", "item_idx"), "item_idx"
-    ).select("user_id", "movie_id")
-    found = vectors.recall_by_inner_product(uv, mv, clicked, k=k, dim=128)
-    write_table(found, f"{out}/recall")
-    return spark.read.parquet(f"{out}/recall")
-
-
-def rank_candidates_job(spark: SparkSession, folder: str, epochs: int = 20, k: int = 30) -> DataFrame:
-    """Recall, encoded candidate features, three trained rankers' scores and top-k lists."""
-    from reelrank.models import trainer
-
-    inp = Inputs(spark, folder)
-    rows = inp.stored_samples()
-    cands = union_candidates_job(spark, folder).select("user_id", "movie_id")
-    feats = encoded_candidates(inp, cands)
-    target = run_dir(spark, "candidates")
-    write_table(feats, target)
-    feats = spark.read.parquet(target)
-    scored = []
-    for name in ("fm", "deepfm", "din"):
-        best, _ = trainer.train(spark, name, rows, inp.vocab, epochs=epochs)
-        s = trainer.score(spark, name, best, trainer.model_inputs(feats))
-        scored.append(
-            s.join(feats.select("user_idx", "position", "slot", "user_id", "movie_id"), ["user_idx", "position", "slot"]).select(
-                "user_id", "movie_id", F.lit(name).alias("model"), "score"
-            )
-        )
-    allscored = scored[0].unionByName(scored[1]).unionByName(scored[2])
-    return feed.rank_top_k(allscored, inp.valid, inp.info, k=k)
+    model = ranker.train(inp.stored_samples().where(F.col("split") == "train"))
+    candidates = encoded_candidates(inp, union_candidates_job(spark, folder).select("user_id", "movie_id"))
+    scored = ranker.score(model, candidates).select("user_id", "movie_id", F.lit("fm").alias("model"), "score")
+    return feed.rank_top_k(scored, inp.valid, inp.info, k=k)
 
 
 def encoded_candidates(inp: Inputs, cands: DataFrame) -> DataFrame:

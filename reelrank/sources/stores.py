@@ -103,3 +103,26 @@ def merge_snapshot(snapshot: DataFrame | None, updates: DataFrame, keys: list[st
 def next_version(spark: SparkSession, root: str, name: str) -> int:
     versions = [int(d.split("=")[1]) for d in list_dirs(spark, f"{root}/model={name}") if d.startswith("version=")]
     return max(versions, default=0) + 1
+
+
+def save_version(table: DataFrame, root: str, name: str) -> int:
+    """Store a table, like a model's weights, under ``name`` and its next version number."""
+    version = next_version(table.sparkSession, root, name)
+    table.write.mode("errorifexists").parquet(f"{root}/model={name}/version={version}")
+    return version
+
+
+def versions(spark: SparkSession, root: str) -> DataFrame:
+    """``model, version, is_latest`` of all that is stored in ``root``."""
+    found = [
+        (model.split("=")[1], int(version.split("=")[1]))
+        for model in list_dirs(spark, root)
+        for version in list_dirs(spark, f"{root}/{model}")
+    ]
+    last = {model: max(v for m, v in found if m == model) for model, _ in found}
+    return spark.createDataFrame([(m, v, v == last[m]) for m, v in found], "model string, version bigint, is_latest boolean")
+
+
+def load_version(spark: SparkSession, root: str, name: str, version: int | None = None) -> DataFrame:
+    """The table saved as ``version`` of ``name``, by default the latest."""
+    return spark.read.parquet(f"{root}/model={name}/version={version or next_version(spark, root, name) - 1}")

@@ -1,4 +1,4 @@
-"""Click models: gradient checks, and learning on planted preferences."""
+"""The click ranker on planted preferences, and versioned weights."""
 
 import datetime as dt
 
@@ -6,49 +6,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from reelrank.models import ctr, trainer
+from reelrank.models import ranker
 from reelrank.operators import catalog, interactions, interest, metrics, samples
+from reelrank.sources import stores
 
 GENRES = ["Action", "Comedy", "Animation", "Horror", "Documentary", "Drama", "War", "Musical", "Sci-Fi"]
 
 
-def _tiny_batch(rng, n=6):
-    return ctr.Batch(
-        rng.integers(0, 5, n),
-        rng.integers(-1, 8, (n, 20)),
-        rng.integers(-1, 9, (n, 20)),
-        rng.integers(0, 9, (n, 2)),
-        rng.integers(0, 8, n),
-        rng.integers(0, 9, n),
-        rng.integers(0, 4, n),
-        rng.integers(0, 2, n),
-    )
-
-
-@pytest.mark.parametrize("model", ctr.MODELS)
-def test_gradients_match_finite_differences(model):
-    rng = np.random.default_rng(0)
-    params = {k: v.astype(np.float64) for k, v in ctr.init_params(model, {"user": 5, "item": 8, "category": 9, "year": 4}).items()}
-    batch = _tiny_batch(rng)
-    _, grads = ctr.loss_and_grads(model, params, batch)
-    checked, bad = 0, []
-    for name in list(params)[:: max(1, len(params) // 6)]:
-        flat = params[name].reshape(-1)
-        for i in rng.choice(len(flat), size=min(3, len(flat)), replace=False):
-            old = flat[i]
-            flat[i] = old + 1e-6
-            up, _ = ctr.loss_and_grads(model, params, batch)
-            flat[i] = old - 1e-6
-            down, _ = ctr.loss_and_grads(model, params, batch)
-            flat[i] = old
-            numeric = (up - down) / 2e-6
-            checked += 1
-            if abs(numeric - grads[name].reshape(-1)[i]) > 1e-5 + 1e-3 * abs(numeric):
-                bad.append((name, i, numeric, grads[name].reshape(-1)[i]))
-    # a coordinate sitting on a ReLU kink may differ; everything else must agree
-    assert len(bad) <= max(1, checked // 10), bad
-
-
 @pytest.fixture(scope="module")
 def planted(spark):
     """Made-up ratings: 300 users, 180 movies in nine categories, 100 events each,
@@ -80,30 +44,25 @@ def planted(spark):
     return rows, vocab
 
 
-@pytest.mark.parametrize("model", ["fm", "deepfm", "two_tower", "din"])
-def test_models_beat_random_on_planted_data(spark, planted, model):
-    rows, vocab = planted
-    val, _reported = trainer.validation_split(rows)
-    best, history = trainer.train(spark, model, rows, vocab, epochs=3, validation=val)
-    assert sum(h["selected"] for h in history) == 1
-    scored = trainer.score(spark, model, best, trainer.model_inputs(val))
-    got = metrics.classification_metrics(scored).collect()[0]
-    rand = val.select(F.rand(5).alias("score"), "target")
-    base = metrics.classification_metrics(rand).collect()[0]
+def test_ranker_beats_random_and_reloads(spark, planted, tmp_path):
+    rows, _ = planted
+    model = ranker.train(rows.where("split = 'train'"))
+    test = rows.where("split = 'test'")
+    scored = ranker.score(model, test)
+    got = metrics.classification_metrics(scored.select("score", "target")).first()
+    base = metrics.classification_metrics(test.select(F.rand(5).alias("score"), "target")).first()
     assert got.f1 is not None and got.f1 > base.f1
+    root = str(tmp_path / "models")
+    assert [ranker.save(spark, model, root, "fm") for _ in range(2)] == [1, 2]
+    again = ranker.score(ranker.load(spark, root, "fm"), test)
+    keys = [*ranker.KEYS, "score"]
+    assert sorted(map(tuple, again.select(keys).collect())) == sorted(map(tuple, scored.select(keys).collect()))
 
 
-def test_save_and_load_give_equal_scores(spark, planted, tmp_path):
-    rows, vocab = planted
-    params = ctr.init_params("fm", trainer.vocabulary_sizes(vocab))
-    root = str(tmp_path / "models")
-    v1 = trainer.save_model(spark, root, "fm", params)
-    v2 = trainer.save_model(spark, root, "fm", params)
-    assert (v1, v2) == (1, 2)
-    loaded = trainer.load_model(spark, root, "fm", "latest")
-    inputs = trainer.model_inputs(rows.where(F.col("user_idx") < 5))
-    a = trainer.score(spark, "fm", params, inputs).orderBy("user_idx", "position", "slot").collect()
-    b = trainer.score(spark, "fm", loaded, inputs).orderBy("user_idx", "position", "slot").collect()
-    assert a == b
-    versions = {(r.model, r.version, r.is_latest) for r in trainer.versions(spark, root).collect()}
-    assert versions == {("fm", 1, False), ("fm", 2, True)}
+def test_versions_keep_their_weights(spark, tmp_path):
+    root = str(tmp_path / "weights")
+    for name, weight in (("fm", 0.5), ("fm", 0.25), ("other", 1.0)):
+        stores.save_version(spark.createDataFrame([("user", 0, weight)], "table string, id long, lin double"), root, name)
+    assert sorted(map(tuple, stores.versions(spark, root).collect())) == [("fm", 1, False), ("fm", 2, True), ("other", 1, True)]
+    assert stores.load_version(spark, root, "fm").first().lin == 0.25
+    assert stores.load_version(spark, root, "fm", 1).first().lin == 0.5
