@@ -91,7 +91,7 @@ class Forest:
     path: np.ndarray
     depth: int
     usual: float
-    threshold: float = 1.0
+    threshold: float = 2.0
 
     def scores(self, rules: np.ndarray) -> np.ndarray:
         """Between 0 and 1; the shorter a row's mean path, the higher."""
