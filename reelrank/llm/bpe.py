@@ -10,7 +10,6 @@ that is not among the frequent ones is folded by the same rule where it stands.
 from __future__ import annotations
 
 import base64
-import hashlib
 import json
 import os
 import struct
@@ -111,7 +110,7 @@ class WordTable(dict):
     to a table that is broadcast, so that its tasks share the words.
     """
 
-    def __init__(self, known: dict[str, list[int]], ranks: dict[bytes, int], room: int = 700_000):
+    def __init__(self, known: dict[str, list[int]], ranks: dict[bytes, int], room: int = 300_000):
         super().__init__({word: np.array(ids, np.int32).tobytes() for word, ids in known.items()})
         self.ranks, self.room = ranks, room
 
@@ -160,10 +159,12 @@ class WordTable(dict):
             pieces = joined
 
 
-def encode(docs: DataFrame, ranks_path: str) -> DataFrame:
+def encode(docs: DataFrame, ranks_path: str, and_back: bool = False) -> DataFrame:
     """Add ``ids array<int>`` to ``docs``: the tokens of each whole ``text``, no special ones.
 
     A null or empty text has no tokens.  A column ``ids`` of ``docs`` is replaced.
+    With ``and_back``, ``decoded binary`` is what the ids give back, as ``decode``
+    finds it, from the same pass over the texts.
     """
     spark = docs.sparkSession
     workspace.ensure_importable(spark)
@@ -171,13 +172,21 @@ def encode(docs: DataFrame, ranks_path: str) -> DataFrame:
     shared = spark.sparkContext.broadcast(WordTable(frequent_words(docs, ranks), ranks))
     split = SPLIT.replace("IsWhite", "White")
 
-    @F.pandas_udf("array<int>")
-    def tokens(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.pandas_udf("ids array<int>, decoded binary" if and_back else "ids array<int>")
+    def tokens(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         ids_of, words = shared.value.__getitem__, regex.compile(split).findall
+        pieces = {r: piece for piece, r in shared.value.ranks.items()} if and_back else {}
         for batch in texts:
-            yield pd.Series([np.frombuffer(b"".join(map(ids_of, words(t or ""))), np.int32) for t in batch], dtype=object)
+            ids = [np.frombuffer(b"".join(map(ids_of, words(t or ""))), np.int32) for t in batch]
+            columns = {"ids": ids} | ({"decoded": [joined(i, pieces) for i in ids]} if and_back else {})
+            yield pd.DataFrame(columns)
 
-    return docs.withColumn("ids", tokens("text"))
+    coded = docs.withColumn("__coded", tokens("text"))
+    return coded.withColumns({c: F.col("__coded")[c] for c in ("ids", *["decoded"] * and_back)}).drop("__coded")
+
+
+def joined(ids: np.ndarray | None, pieces: dict[int, bytes]) -> bytes:
+    return b"".join(map(pieces.__getitem__, () if ids is None else ids.tolist()))
 
 
 def decode(tokens: DataFrame, ranks_path: str) -> DataFrame:
@@ -186,31 +195,19 @@ def decode(tokens: DataFrame, ranks_path: str) -> DataFrame:
     pieces = tokens.sparkSession.sparkContext.broadcast({r: piece for piece, r in read_ranks(ranks_path).items()})
 
     @F.pandas_udf("binary")
-    def joined(ids: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        piece = pieces.value.__getitem__
-        for batch in ids:
-            yield pd.Series([b"".join(map(piece, () if i is None else i.tolist())) for i in batch], dtype=object)
-
-    return tokens.withColumn("decoded", joined("ids"))
-
-
-def _ids_digest(ids: Column) -> Column:
-    """SHA-256 of the decimal ids, joined by one space."""
-
-    @F.pandas_udf("string")
-    def digest(batch: pd.Series) -> pd.Series:
-        return pd.Series([hashlib.sha256(" ".join(map(str, i.tolist())).encode()).hexdigest() for i in batch], dtype=object)
+    def bytes_of(ids: pd.Series) -> pd.Series:
+        return pd.Series([joined(i, pieces.value) for i in ids], dtype=object)
 
-    return digest(ids)
+    return tokens.withColumn("decoded", bytes_of("ids"))
 
 
 def tokens_of_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's number of tokens, and digests of its ids and of the text that they give back."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE)
-    tokens = decode(encode(common.documents(spark, folder).select("doc_id", "text"), path), path)
+    tokens = encode(common.documents(spark, folder).select("doc_id", "text"), path, and_back=True)
     return tokens.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
-        _ids_digest(F.col("ids")).alias("ids_sha256"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
