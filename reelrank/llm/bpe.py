@@ -18,6 +18,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +31,8 @@ SPLIT = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{IsWhite_Space}\p{L}\p{N}]+"
     r"|\p{IsWhite_Space}+(?!\P{IsWhite_Space})|\p{IsWhite_Space}+"
 )
+#: Texts whose tokens a Python worker holds at once.
+ROWS = 256
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 
 
@@ -172,17 +175,24 @@ def encode(docs: DataFrame, ranks_path: str, and_back: bool = False) -> DataFram
     shared = spark.sparkContext.broadcast(WordTable(frequent_words(docs, ranks), ranks))
     split = SPLIT.replace("IsWhite", "White")
 
-    @F.pandas_udf("ids array<int>, decoded binary" if and_back else "ids array<int>")
-    def tokens(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    docs = docs.drop("ids", *["decoded"] * and_back)
+
+    def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids_of, words = shared.value.__getitem__, regex.compile(split).findall
         pieces = {r: piece for piece, r in shared.value.ranks.items()} if and_back else {}
-        for batch in texts:
-            ids = [np.frombuffer(b"".join(map(ids_of, words(t or ""))), np.int32) for t in batch]
-            columns = {"ids": ids} | ({"decoded": [joined(i, pieces) for i in ids]} if and_back else {})
-            yield pd.DataFrame(columns)
-
-    coded = docs.withColumn("__coded", tokens("text"))
-    return coded.withColumns({c: F.col("__coded")[c] for c in ("ids", *["decoded"] * and_back)}).drop("__coded")
+        for large in batches:
+            for at in range(0, large.num_rows, ROWS):
+                batch = large.slice(at, ROWS)
+                ids = [np.frombuffer(b"".join(map(ids_of, words(t or ""))), np.int32) for t in batch.column("text").to_pylist()]
+                ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+                columns = dict(zip(batch.schema.names, batch.columns))
+                columns["ids"] = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids)))
+                if and_back:
+                    columns["decoded"] = pa.array([joined(i, pieces) for i in ids], pa.binary())
+                yield pa.RecordBatch.from_pydict(columns)
+
+    schema = docs.withColumn("ids", F.lit(None).cast("array<int>")).schema
+    return docs.mapInArrow(tokens, schema.add("decoded", "binary") if and_back else schema)
 
 
 def joined(ids: np.ndarray | None, pieces: dict[int, bytes]) -> bytes:
