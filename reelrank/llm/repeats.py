@@ -99,9 +99,10 @@ def suffix_order(text: np.ndarray) -> np.ndarray:
         behind = np.zeros(len(rank), np.int64)
         behind[:-width] = rank[width:] + 1
         both = rank * (int(behind.max(initial=0)) + 1) + behind
-        order = np.argsort(both, kind="stable")
+        order = np.argsort(both)
+        both = both[order]
         rank = np.empty(len(both), np.int64)
-        rank[order] = np.cumsum(np.diff(both[order], prepend=both[order[:1]]) > 0)
+        rank[order] = np.cumsum(np.diff(both, prepend=both[:1]) > 0)
         if len(rank) < 2 or rank[order[-1]] == len(rank) - 1 or 2 * width >= len(rank):
             return order
         width *= 2
@@ -111,26 +112,31 @@ def same_for(text: np.ndarray, order: np.ndarray, length: int) -> np.ndarray:
     """For each suffix in ``order``: does it share ``length`` characters with the one before?
 
     Borders between suffixes that differ within k characters give those for k + 1.
-    A border lies before row b; the next row from b on whose preceding character is
-    c maps to a row that begins with c, and there is the new border.  Rounds are for
-    k = 1 to ``length``, breadth first.
+    The rows from one border to the next share k characters.  The first of them with
+    the preceding character c maps to a row that begins with c, and there is the new
+    border.  Only rows behind a border that is new in a round are looked at, so most
+    are looked at a few times in all.  Rounds are for k = 1 to ``length``, breadth first.
     """
     before = text[order - 1]
-    by_char = np.argsort(before, kind="stable").astype(np.int32)  # the rows, by preceding character: row k is extended from by_char[k]
-    first, counts = np.unique(before[by_char], return_index=True, return_counts=True)[1:]
-    often = counts > 1
+    before = before.astype(np.min_scalar_type(int(before.max(initial=0))))  # small numbers sort in linear time
+    by_char = np.argsort(before, kind="stable")  # the rows, by preceding character: row k is extended from by_char[k]
+    first = np.flatnonzero(np.diff(before[by_char].astype(np.int64), prepend=-1))
+    to, alike = np.empty((2, len(text)), np.int64)
+    to[by_char] = np.arange(len(text))
+    alike[by_char[1:]] = by_char[:-1]  # the last row before with the same preceding character
+    alike[by_char[first]] = -1
     differs = np.zeros(len(text), bool)
     differs[first] = True
-    front = first = first.astype(np.int32)
+    front = first
     for _ in range(length - 1):
         if not len(front):
             break
-        found = []
-        for begin, n in zip(first[often].tolist(), counts[often].tolist()):
-            to = np.searchsorted(by_char[begin : begin + n], front)
-            found.append(begin + to[(np.diff(to, prepend=0) > 0) & (to < n)])  # each once, in order
-        front = np.concatenate([first[:0], *found])
-        front = front[~differs[front]]
+        borders = np.append(np.flatnonzero(differs), len(text))
+        sizes = borders[np.searchsorted(borders, front, "right")] - front
+        border = np.repeat(front, sizes)
+        row = np.arange(len(border)) + np.repeat(front - np.cumsum(sizes) + sizes, sizes)
+        found = to[row[alike[row] < border]]
+        front = np.sort(found[~differs[found]])
         differs[front] = True
     return ~differs
 
@@ -146,8 +152,12 @@ def repeated_strings(texts: list[bytes], places: pd.DataFrame) -> pd.DataFrame:
     joined = np.frombuffer(b"\0".join([*texts, b""]), np.uint8).astype(np.int64) + len(texts)
     joined[begin + lengths - 1] = np.arange(len(texts))
     order = suffix_order(joined)
+    same = same_for(joined, order, LENGTH)
+    group = np.cumsum(~same)
+    shared = same | np.append(same[1:], False)
+    order, group = order[shared], group[shared]
     own = np.searchsorted(begin, order, "right") - 1
-    rows = places.iloc[own].assign(group=np.cumsum(~same_for(joined, order, LENGTH)))
+    rows = places.iloc[own].assign(group=group)
     rows["start"] += order - begin[own]
     rows = rows[order - begin[own] + LENGTH < lengths[own]].sort_values(["group", *PLACE])
     again = rows[rows.duplicated("group")].sort_values(PLACE)[PLACE].drop_duplicates()
@@ -170,7 +180,7 @@ def later_ones(rows: DataFrame, by: list[str], end) -> DataFrame:
     return rows.join(firsts, by).where(place != F.col("first")).select(*PLACE, end.cast("long").alias("end"))
 
 
-def repeated_spans(docs: DataFrame, most: int = 1_000, bucket: int = 4_000) -> DataFrame:
+def repeated_spans(docs: DataFrame, most: int = 1_000, bucket: int = 1_000) -> DataFrame:
     """``doc_id, version, start, end`` of all that repeats earlier text; spans may overlap.
 
     An anchor text with over ``most`` different snippets, like a common line, would
@@ -213,8 +223,9 @@ def repeated_spans(docs: DataFrame, most: int = 1_000, bucket: int = 4_000) -> D
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         return repeated_strings(list(rows["data"]), rows[PLACE])
 
-    few = pieces.where("data is not null").groupBy(F.pmod(F.xxhash64("key"), F.lit(buckets)))
-    return copies.union(few.applyInPandas(compare, "doc_id long, version int, start long, end long")).union(crowded)
+    # The number of tasks follows the work, which is large for few bytes.
+    few = pieces.where("data is not null").withColumn("bucket", F.pmod(F.xxhash64("key"), F.lit(buckets))).repartition(buckets, "bucket")
+    return copies.union(few.groupBy("bucket").applyInPandas(compare, "doc_id long, version int, start long, end long")).union(crowded)
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
