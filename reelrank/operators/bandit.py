@@ -46,8 +46,11 @@ def exp3_policy(log: DataFrame, arms: int = ARMS, gamma: float | None = None) ->
 
 
 def draw_arms(log: DataFrame, policy: DataFrame, seed: int = 42) -> DataFrame:
-    """One arm per user: the smallest arm whose cumulative p exceeds a seeded uniform."""
-    latest = log.groupBy("user_id").agg(F.max_by("segment", F.struct("logged_at", "log_id")).alias("segment"))
+    """One arm per user: the smallest arm whose cumulative p exceeds a seeded uniform.
+
+    A user's segment is that of the latest row that names one.
+    """
+    latest = log.where("segment is not null").groupBy("user_id").agg(F.max_by("segment", F.struct("logged_at", "log_id")).alias("segment"))
     cum = policy.withColumn(
         "cum", F.sum("p").over(Window.partitionBy("segment").orderBy("arm").rowsBetween(Window.unboundedPreceding, 0))
     )

@@ -44,7 +44,7 @@ def import_vectors(
         F.max_by(F.struct("exported_at", "features"), "exported_at").alias("l")
     ).select("kind", "id", "model", "l.exported_at", "l.features")
     parsed = latest.withColumn("values", F.from_json("features", "array<double>", {"allowNonNumericNumbers": "true"}))
-    finite = F.forall("values", lambda x: ~F.isnan(x) & (F.abs(x) != F.lit(float("inf"))))
+    finite = F.forall("values", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != F.lit(float("inf"))))
     reason = (
         F.when(F.col("values").isNull() | (F.size("values") != dim), "dimension")
         .when(~finite, "not_finite")

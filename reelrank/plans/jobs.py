@@ -37,6 +37,8 @@ class Inputs:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.t = Tables(spark, folder)
+        #: Slate items served by earlier runs, besides those in ``exposures``.
+        self.served: DataFrame | None = None
 
     @property
     def info(self) -> DataFrame:
@@ -83,7 +85,7 @@ class Inputs:
 
     @property
     def exposed(self) -> DataFrame:
-        return exposure.exposure_set(self.items)
+        return exposure.exposure_set(self.items if self.served is None else self.items.unionByName(self.served))
 
     @property
     def attributed(self) -> DataFrame:
@@ -366,11 +368,20 @@ def cold_item_pick_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def realtime_feed_job(spark: SparkSession, folder: str, log_dir: str | None = None) -> DataFrame:
-    """Quota-filled, interest-ordered feeds for every user, logged as served slates."""
+    """Quota-filled, interest-ordered feeds for every user, appended to the log in ``log_dir``.
+
+    Movies that the log shows a user to have been served by earlier runs are left
+    out.  Each run is a folder of the log; one that did not finish does not count.
+    """
     inp = Inputs(spark, folder)
+    log = log_dir or run_dir(spark, "exposure_log")
+    runs = stores.finished_attempts(spark, log)
+    if runs:
+        inp.served = spark.read.parquet(*runs).select(*inp.items.columns)
     rows = feed.interest_rerank(inp.quota_rows(), inp.current_or_fresh())
-    target = log_dir or run_dir(spark, "exposure_log")
-    write_table(served_rows(rows, "realtime"), target)
+    target = stores.new_attempt(log)
+    slate = F.xxhash64(F.lit(target), "user_id")
+    write_table(served_rows(rows, "realtime").withColumn("slate_id", slate), target)
     return spark.read.parquet(target).select(
         "user_id", "position", "movie_id", "category", "popularity", "score"
     )
@@ -507,7 +518,8 @@ def materialize_stage_job(
     from reelrank.sources.workspace import shared_dir
 
     inp = Inputs(spark, folder)
-    params = {"input": folder, "item_min": item_min, "user_min": user_min}
+    state = stores.input_state(spark, folder, ["ratings", "movies"])
+    params = {"input": state, "item_min": item_min, "user_min": user_min}
     rows, _stored = stores.materialize(
         spark,
         root or f"{shared_dir(spark)}/reelrank/stages",
@@ -518,27 +530,32 @@ def materialize_stage_job(
     return rows
 
 
-def sample_generation_job(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """Raw ratings and catalogue to stored, split samples with their vocabularies."""
+def sample_generation_job(
+    spark: SparkSession, folder: str, root: str | None = None, item_min: int = 50, user_min: int = 40, seed: int = 42
+) -> DataFrame:
+    """Raw ratings and catalogue to stored, split samples with their vocabularies.
+
+    Stages are stored under a key of the parameters and of the tables' files.
+    """
     from reelrank.sources.workspace import shared_dir
 
     inp = Inputs(spark, folder)
     base = root or f"{shared_dir(spark)}/reelrank/stages"
-    params = {"input": folder, "item_min": 50, "user_min": 40, "history": 20, "train": [20, 80], "negatives": 4, "seed": 42}
+    activity = {"input": stores.input_state(spark, folder, ["ratings", "movies"]), "item_min": item_min, "user_min": user_min}
     filtered, _ = stores.materialize(
-        spark, base, "filter_active", {k: params[k] for k in ("input", "item_min", "user_min")},
-        lambda: interactions.filter_active(inp.known, 50, 40),
+        spark, base, "filter_active", activity, lambda: interactions.filter_active(inp.known, item_min, user_min)
     )
+    params = {**activity, "genres": stores.input_state(spark, folder, ["genre_map"])}
     vocab, _ = stores.materialize(spark, base, "vocabulary", params, lambda: samples.fit_vocabulary(filtered, inp.info))
-    fhist = samples.filtered_history(filtered, inp.info)
-    trace = interest.interest_trace(fhist)
-    negs = samples.negative_samples(fhist, vocab)
-    rows = samples.training_samples(fhist, trace, vocab, inp.info, negs)
-    key = stores.stage_key("samples", params)
-    path = f"{base}/samples/{key}"
-    if not stores.path_exists(spark, f"{path}/samples/_SUCCESS"):
-        stores.write_samples(rows, path)
-    return stores.read_samples(spark, path).withColumnRenamed("label", "target")
+    path = f"{base}/samples/{stores.stage_key('samples', {**params, 'seed': seed})}"
+    done = stores.finished_attempts(spark, path, "rejects/_SUCCESS")
+    target = done[0] if done else stores.new_attempt(path)
+    if not done:
+        fhist = samples.filtered_history(filtered, inp.info)
+        trace = interest.interest_trace(fhist)
+        negs = samples.negative_samples(fhist, vocab, seed=seed)
+        stores.write_samples(samples.training_samples(fhist, trace, vocab, inp.info, negs), target)
+    return stores.read_samples(spark, target).withColumnRenamed("label", "target")
 
 
 def upsert_snapshot_job(spark: SparkSession, folder: str, n_batches: int = 3) -> DataFrame:

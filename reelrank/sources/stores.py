@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +33,19 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory()]
 
 
+def input_state(spark: SparkSession, folder: str, tables: list[str]) -> str:
+    """A digest of the names, sizes and times of the files of ``tables``; it changes when they do."""
+    jvm = spark.sparkContext._jvm
+    files = []
+    for table in tables:
+        path = jvm.org.apache.hadoop.fs.Path(f"{folder}/{table}.parquet")
+        found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(path, True)
+        while found.hasNext():
+            file = found.next()
+            files.append((table, file.getPath().getName(), file.getLen(), file.getModificationTime()))
+    return hashlib.sha256(json.dumps(sorted(files)).encode("utf-8")).hexdigest()
+
+
 # --- sample store -------------------------------------------------------------------
 
 
@@ -76,13 +90,25 @@ def materialize(spark: SparkSession, root: str, name: str, params: dict, build)
     """Rows of stage ``name`` for ``params``: stored ones when present, else built and stored.
 
     Returns the rows and whether this call stored them.  ``params`` must name
-    every input that changes the result, the input location included.
+    every input that changes the result, ``input_state`` included.
     """
     path = f"{root.rstrip('/')}/{name}/{stage_key(name, params)}"
-    if path_exists(spark, f"{path}/_SUCCESS"):
-        return spark.read.parquet(path), False
-    build().write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path), True
+    done = finished_attempts(spark, path)
+    target = done[0] if done else new_attempt(path)
+    if not done:
+        build().write.mode("errorifexists").parquet(target)
+    return spark.read.parquet(target), not done
+
+
+def new_attempt(path: str) -> str:
+    """A folder of its own for one write, so that an unfinished one blocks no later run."""
+    return f"{path}/{uuid.uuid4().hex}"
+
+
+def finished_attempts(spark: SparkSession, path: str, marker: str = "_SUCCESS") -> list[str]:
+    """The folders in ``path`` that hold ``marker``, which a write leaves at its end."""
+    attempts = (f"{path}/{name}" for name in sorted(list_dirs(spark, path)))
+    return [a for a in attempts if path_exists(spark, f"{a}/{marker}")]
 
 
 # --- versioned snapshots ------------------------------------------------------------------

@@ -23,7 +23,7 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_sql(spark, odd, job, sql):
-    assert_same(job(spark, odd), odd, sql) > 0
+    assert assert_same(job(spark, odd), odd, sql) > 0
 
 
 def test_quota_feed_laws(spark, sf01):
@@ -45,3 +45,11 @@ def test_realtime_feed_is_ordered(spark, sf01, tmp_path):
         assert [r.position for r in rows] == list(range(1, len(rows) + 1))
         keys = [(-r.score, r.movie_id) for r in rows]
         assert keys == sorted(keys)
+
+
+def test_feeds_leave_out_what_earlier_runs_served(spark, odd, tmp_path):
+    log = str(tmp_path / "log")
+    first = {(r.user_id, r.movie_id) for r in jobs.realtime_feed_job(spark, odd, log_dir=log).collect()}
+    second = {(r.user_id, r.movie_id) for r in jobs.realtime_feed_job(spark, odd, log_dir=log).collect()}
+    assert first and second and not first & second
+    assert spark.read.parquet(f"{log}/*").count() == len(first) + len(second)

@@ -203,4 +203,4 @@ HISTORY_CASES = [
 
 @pytest.mark.parametrize("job,sql", HISTORY_CASES, ids=[c[0].__name__ for c in HISTORY_CASES])
 def test_history_matches_sql(spark, odd, job, sql):
-    assert_same(job(spark, odd), odd, sql) > 0
+    assert assert_same(job(spark, odd), odd, sql) > 0

@@ -34,4 +34,4 @@ def test_matches_sql(spark, job, sql, scale):
     import os
 
     folder = os.path.join(os.environ["TEST_DATA_DIR"], scale)
-    assert_same(job(spark, folder), folder, sql) >= 0
+    assert assert_same(job(spark, folder), folder, sql) >= 0

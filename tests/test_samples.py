@@ -17,7 +17,7 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_sql(spark, odd, job, sql):
-    assert_same(job(spark, odd), odd, sql) > 0
+    assert assert_same(job(spark, odd), odd, sql) > 0
 
 
 def test_negative_draw_rule(spark):
