@@ -36,8 +36,8 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...], max_epochs: int
         .withColumn("all", F.sum("source_size").over(Window.partitionBy()))
         .withColumn("left", F.col("all") - F.coalesce(F.sum("most").over(before), F.lit(0.0)))
         .withColumn("rate", F.col("left") / F.sum("weight").over(rest))
-        .withColumn("open", F.col("full") >= F.col("rate"))
-        .withColumn("level", F.min(F.when(F.col("open"), F.struct("full", "source", "rate"))).over(Window.partitionBy()))
+        .withColumn("place", F.row_number().over(ratio))
+        .withColumn("level", F.min(F.when(F.col("full") >= F.col("rate"), F.struct("place", "rate"))).over(Window.partitionBy()))
     )
     return table.select(
         "source", "source_size", F.least("most", F.col("level.rate") * F.col("weight")).alias("target")
@@ -109,10 +109,13 @@ def mix(
 
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """The rows of ``docs`` in the mix, each as often as it is taken, all columns."""
+    def key(size):
+        return F.struct(*(F.struct(F.isnull(c), F.coalesce(c, F.lit(other))) for c, other in (("doc_id", 0), ("source", ""))), size)
+
     taken = mix(docs, **options).where("copies > 0")
-    taken = taken.groupBy(F.xxhash64("doc_id", "source", "size").alias("__key")).agg(F.max("copies").alias("__copies"))
+    taken = taken.groupBy(key(F.col("size")).alias("__key")).agg(F.max("copies").alias("__copies"))
     return (
-        docs.withColumn("__key", F.xxhash64("doc_id", "source", common.word_count("text")))
+        docs.withColumn("__key", key(common.word_count("text")))
         .join(taken, "__key")
         .withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__copies").cast("int"))))
         .select(*[docs[c] for c in docs.columns])

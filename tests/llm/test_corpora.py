@@ -107,6 +107,14 @@ def test_mix_follows_targets(spark):
     assert mixing.mix(docs.limit(0)).count() == 0
 
 
+def test_mix_of_sources_with_equal_shares(spark):
+    docs = table(spark, [(1, words(250, 1), "a"), (2, words(250, 2), "a"), (3, words(200, 3), None)])
+    mix = mixing.mix(docs).collect()
+    assert {(r.source, r.target) for r in mix} == {("a", 500.0), (None, 200.0)}
+    assert sum(r.taken for r in mix) == 700
+    assert sorted(r.doc_id for r in mixing.mixed_documents(docs).collect()) == [1, 2, 3]
+
+
 def plain_repeats(docs):
     seen, kept = set(), {}
     for i, text in sorted(docs):

@@ -1,14 +1,16 @@
 """Operators on single texts against plain restatements, with odd rows."""
 
+import itertools
 import os
 import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 import tiktoken
 
-from reelrank.llm import bpe, language, personal_data, quality, url_filter
+from reelrank.llm import bpe, language, personal_data, personal_examples, quality, url_filter
 
 #: Made up for the tests.
 ODD = [None, "", " \n\t", "one", "a" * 5000, "x y " * 2000, "\x1c\x85 é　ü\n\n  z's 12345", "w1 w2 w3 w4 w5 w6 w7 w8 w9 " * 3]
@@ -54,7 +56,7 @@ def plain_spans(text):
     for kind, pattern, low, high in ((2, r"[0-9]([\x20-]?[0-9])+", 13, 19), (3, r"\+[0-9][\x20().0-9-]+[0-9]", 9, 15)):
         for m in re.finditer(pattern, text):
             digits = re.sub("[^0-9]", "", m[0])
-            if low <= len(digits) <= high and (kind == 3 or personal_data.luhn(digits)):
+            if low <= len(digits) <= high and (kind == 3 or personal_examples.luhn(digits)):
                 found.append((kind, *m.span()))
     return found
 
@@ -66,16 +68,43 @@ def test_well_formed_personal_data():
         assert personal_data.well_formed(text) == plain_spans(text)
 
 
-def test_field_finds_loose_numbers(spark):
-    # Invented people and numbers.
-    say = lambda i: f"please call +1 ({200 + i}) 555-{1000 + i} now or mail bob{i}@site{i}.example.org about item {i} of version 2.{i}"
-    other = lambda i: f"in {1900 + i} there were {i * 377} boxes of w{i % 10} w{i % 7} here"
-    field = personal_data.train([(t, personal_data.well_formed(t)) for i in range(200) for t in (say(i), other(i))])
-    text = "please call 1 (777) 555-4242 now"
-    docs = table(spark, [text, "nothing in 1999 here", *ODD])
-    rows = {r.doc_id: r for r in personal_data.find(docs, field).collect()}
-    assert [(s.kind, text[s.start : s.end]) for s in rows[0].loose] == [("phone", "1 (777) 555-4242")] and not rows[0].well_formed
-    assert all(not r.loose and not r.well_formed for i, r in rows.items() if i)
+def test_numbers_of_any_length():
+    assert personal_data.well_formed("0" * 5000 + ".1.1.1") == [(1, 0, 5006)]
+    assert personal_data.well_formed("9" * 5000 + ".1.1.1") == []
+    assert personal_data._shape("ab1" * 50) != personal_data._shape("ab1" * 50 + "!")
+
+
+def test_likeliest_tags_of_short_chains():
+    rng = np.random.default_rng(1)
+    field = personal_data.Field(rng.normal(size=(personal_data.FEATURES, personal_data.TAGS)), rng.normal(size=(personal_data.TAGS,) * 2))
+    texts = ["1 a 2", "x@y", "a 1 b 2"]
+    data = personal_data.chains([(t, r) for t in texts for r in personal_data.runs(t)])
+    own, tags, at = field.emit[data.features].sum(axis=1), field.viterbi(data).tolist(), 0
+    for n in (3, 1, 4):
+        def score(way):
+            return sum(own[at + k, tag] for k, tag in enumerate(way)) + sum(field.move[pair] for pair in zip(way, way[1:]))
+
+        assert tuple(tags[at : at + n]) == max(itertools.product(range(personal_data.TAGS), repeat=n), key=score)
+        at += n
+
+
+def test_field_finds_loose_notation(spark):
+    field = personal_data.train(personal_examples.examples())
+    # Invented people and numbers, in sentences that the labelled table does not have.
+    loose = {
+        "please mail kim at works dot org today": ["email", "kim at works dot org"],
+        "please call 1 (777) 555-4242 now": ["phone", "1 (777) 555-4242"],
+        "we saw 10 . 20 . 30 . 40 there": ["ip", "10 . 20 . 30 . 40"],
+        "take 4929.3483.8514.6306 for it": ["card", "4929.3483.8514.6306"],
+    }
+    clean = ["nothing in 1999 here", "License, Version 2.0.", "a dot on 12 maps", "no 5927243074273351 is known", *ODD]
+    rows = {r.text: r for r in personal_data.find(table(spark, [*loose, *clean]), field).collect()}
+    for text, (kind, part) in loose.items():
+        assert [(s.kind, text[s.start : s.end]) for s in rows[text].loose] == [(kind, part)] and not rows[text].well_formed
+    assert all(not rows[t].loose and not rows[t].well_formed for t in clean)
+    held_out = personal_examples.examples(copies=5, seed=99)
+    found = personal_data.find_all([t for t, _ in held_out], field)
+    assert sum(sorted(a + b) == sorted(spans) for (a, b), (_, spans) in zip(found, held_out)) > 0.9 * len(held_out)
 
 
 def test_url_rules(spark):
