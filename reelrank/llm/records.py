@@ -4,7 +4,7 @@ A record is the length of its data (8 bytes), that length's checksum (4), the da
 and the data's checksum (4), all little-endian.  Checksums are CRC-32C, rotated by 15
 bits and shifted by a constant, so that a checksum of data with checksums in it keeps
 its strength.  Readers of the common TFRecord format can read the files.  The data of
-a record are one document's token ids as 32-bit numbers.
+a record are one document's token ids, as 16-bit numbers if the vocabulary allows, else 32.
 
 Each task writes one file of a range of ids.  The index is a Parquet table written by
 Spark; it names only files of finished tasks, so what a lost executor left behind is
@@ -17,6 +17,7 @@ import functools
 import os
 import re
 import uuid
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -41,6 +42,8 @@ BLOCK = 64
 GROUP_BYTES = 8 << 20
 FRAME = 16
 
+#: Before it, letters are the same in every version of Unicode.
+LATIN_END = "\u0250"
 #: A blank before another character always starts a new word.
 BORDER = re.compile(r" (?=\S)")
 
@@ -48,21 +51,31 @@ BORDER = re.compile(r" (?=\S)")
 class WordIds(dict):
     """Token ids, as bytes, of what stands between two borders, with the blank before it.
 
-    A byte-level tokenizer treats these parts of a text separately.  Short parts are kept
-    while there is ``room``.
+    A byte-level tokenizer treats these parts of a text separately.  Most are plain words,
+    with a comma or full stop at most, and need no splitting.  Short words are kept while there is ``room``.
     """
 
     def __init__(self, tokenizer: str, room: int = 1_000_000):
         super().__init__()
         whole = Tokenizer.from_str(tokenizer)
         self.split, self.model, self.room = whole.pre_tokenizer.pre_tokenize_str, whole.model, room
+        self.kind = token_type(whole.get_vocab_size())
+        self.marks = {mark: self.encode(mark) for mark in ".,"}
+        self.written = byte_letters()
+
+    def pack(self, words: list[str]) -> bytes:
+        return array(self.kind, [token.id for word in words for token in self.model.tokenize(word)]).tobytes()
 
     def encode(self, text: str) -> bytes:
-        words = (self.model.tokenize(word) for word, _ in self.split(text))
-        return np.array([token.id for word in words for token in word], "<u4").tobytes()
+        return self.pack([word for word, _ in self.split(text)])
 
     def __missing__(self, part: str) -> bytes:
-        ids = self.encode(" " + part)
+        if (mark := part[-1:]) in self.marks and part[:-1].isalpha():
+            return self[part[:-1]] + self.marks[mark]
+        if part.isalpha() and max(part) < LATIN_END:
+            ids = self.pack([f" {part}".encode().decode("latin-1").translate(self.written)])
+        else:
+            ids = self.encode(f" {part}")
         if len(part) <= 64 and len(self) < self.room:
             self[part] = ids
         return ids
@@ -72,6 +85,17 @@ class WordIds(dict):
         return b"".join([self.encode(first), *map(self.__getitem__, rest)])
 
 
+def token_type(vocabulary: int) -> str:
+    """The smallest type for ids, 16 or 32 bits, as ``array`` and numpy name it."""
+    return "H" if vocabulary <= 1 << 16 else "I"
+
+
+def byte_letters() -> dict[int, int]:
+    """How byte-level vocabularies write each byte: visible characters as they are, others from 256 on."""
+    hidden = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or 174 <= b)]
+    return {b: 256 + k for k, b in enumerate(hidden)}
+
+
 @functools.lru_cache(maxsize=1)
 def word_ids(tokenizer: str) -> WordIds:
     """One table for all tasks of a Python worker."""
@@ -87,6 +111,16 @@ def _byte_steps() -> np.ndarray:
     return table
 
 
+@functools.cache
+def _opening() -> np.ndarray:
+    """Four bytes that lead from zero to the state in which checksums start, all ones."""
+    steps, state = _byte_steps().tolist(), 2**32 - 1
+    for _ in range(4):
+        byte = next(b for b, s in enumerate(steps) if s >> 24 == state >> 24)
+        state = (state ^ steps[byte]) << 8 & 2**32 - 1 | byte
+    return np.array([state], "<u4").view(np.uint8)
+
+
 def _apply(images: np.ndarray, sums: np.ndarray) -> np.ndarray:
     """A linear map of checksums, given by its values for each of their four bytes."""
     return functools.reduce(np.bitwise_xor, (images[k][(sums >> np.uint32(8 * k)) & 255] for k in range(4)))
@@ -105,18 +139,17 @@ def _skip(power: int) -> np.ndarray:
 
 
 def masked_checksums(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Of each piece of ``data``, bytes that ``ends`` cuts; a piece has four bytes at least.
+    """Of each piece of ``data``, bytes that ``ends`` cuts.
 
     Checksums are linear: a piece's is the sum of its blocks', each moved by the blocks after it.
     """
     starts = np.r_[0, ends[:-1]]
-    counts = -(-(ends - starts) // BLOCK)
+    counts = -(-(ends - starts + 4) // BLOCK)
     last = np.cumsum(counts)
     blocks = np.zeros(int(last[-1]) * BLOCK if len(last) else 0, np.uint8)
     for start, end, stop in zip(starts.tolist(), ends.tolist(), (last * BLOCK).tolist()):
-        place = stop - (end - start)
-        blocks[place:stop] = data[start:end]
-        blocks[place : place + 4] ^= 255
+        blocks[stop - (end - start) : stop] = data[start:end]
+        blocks[stop - (end - start) - 4 : stop - (end - start)] = _opening()
     steps, sums = _byte_steps(), np.zeros(len(blocks) // BLOCK, np.uint32)
     for column in np.ascontiguousarray(blocks.reshape(-1, BLOCK).T):
         sums = steps[(sums ^ column) & 255] ^ (sums >> 8)
@@ -164,7 +197,7 @@ def _groups(sizes: list[int]) -> Iterator[slice]:
         yield slice(start, end)
 
 
-INDEX = "doc_id long, shard int, file string, offset long, n_tokens long, tokens_before long"
+INDEX = "doc_id long, shard int, file string, offset long, length long, n_tokens long, tokens_before long"
 
 
 def write_records(docs: DataFrame, tokenizer: str, folder: str, end_id: int = 0) -> DataFrame:
@@ -181,7 +214,8 @@ def write_records(docs: DataFrame, tokenizer: str, folder: str, end_id: int = 0)
     spark = docs.sparkSession
     workspace.ensure_importable(spark)
     shared = spark.sparkContext.broadcast(tokenizer)
-    end = np.array([end_id], "<u4").tobytes()
+    kind = token_type(Tokenizer.from_str(tokenizer).get_vocab_size())
+    end, width = array(kind, [end_id]).tobytes(), array(kind).itemsize
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table, shard = word_ids(shared.value), TaskContext.get().partitionId()
@@ -197,17 +231,19 @@ def write_records(docs: DataFrame, tokenizer: str, folder: str, end_id: int = 0)
                 out.write(frame(records))
                 lengths = np.array([len(r) for r in records], np.int64)
                 ends = np.cumsum(lengths + FRAME)
-                tokens = np.cumsum(lengths // 4)
+                counts = lengths // width
+                tokens = np.cumsum(counts)
                 yield pa.RecordBatch.from_arrays(
                     [
                         rows["doc_id"].cast(pa.int64()),
                         pa.array(np.full(len(records), shard, np.int32)),
                         pa.array([name] * len(records)),
                         pa.array(offset + ends - lengths - FRAME),
-                        pa.array(lengths // 4),
-                        pa.array(before + tokens - lengths // 4),
+                        pa.array(lengths),
+                        pa.array(counts),
+                        pa.array(before + tokens - counts),
                     ],
-                    ["doc_id", "shard", "file", "offset", "n_tokens", "tokens_before"],
+                    ["doc_id", "shard", "file", "offset", "length", "n_tokens", "tokens_before"],
                 )
                 offset, before = offset + int(ends[-1]), before + int(tokens[-1])
         if out is not None:
@@ -231,7 +267,7 @@ def read_index(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_records(index: DataFrame, folder: str) -> DataFrame:
-    """Add ``tokens`` to rows of the index, in their order: the record's data, checked.
+    """Add ``tokens`` to rows of the index, in their order: the record's ids as 32-bit numbers, checked.
 
     Neighbours in a file are read at once, so rows in the index's own order take one
     pass over the files.  A damaged record ends the job.
@@ -244,7 +280,7 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
         name, source = None, None
         for batch in batches:
             files, offsets = batch["file"].to_pylist(), np.asarray(batch["offset"])
-            lengths = 4 * np.asarray(batch["n_tokens"])
+            lengths, counts = np.asarray(batch["length"]), np.asarray(batch["n_tokens"])
             for part in _groups(lengths.tolist()):
                 tokens: list[bytes] = []
                 ends = offsets[part] + lengths[part] + FRAME
@@ -255,8 +291,9 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
                         name, source = files[at], system.open_input_file(f"{base}/{files[at]}")
                     data = source.read_at(int(ends[high - 1] - offsets[at]), int(offsets[at]))
                     tokens += unframe(data, lengths[at : part.start + high].tolist())
+                wide = [np.frombuffer(t, f"<u{len(t) // n}").astype("<u4").tobytes() for t, n in zip(tokens, counts[part].tolist())]
                 rows = batch.slice(part.start, part.stop - part.start)
-                yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(tokens, pa.binary())], [*columns, "tokens"])
+                yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(wide, pa.binary())], [*columns, "tokens"])
 
     types = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in index.schema)
     return index.mapInArrow(read, f"{types}, tokens binary")
@@ -268,7 +305,7 @@ def records_of_documents(spark: SparkSession, folder: str) -> DataFrame:
         tokenizer = file.read()
     target = workspace.run_dir(spark, "token_records")
     index = write_records(common.documents(spark, folder), tokenizer, target)
-    records = read_records(index.select("doc_id", "start", "file", "offset", "n_tokens"), target)
+    records = read_records(index.select("doc_id", "start", "file", "offset", "length", "n_tokens"), target)
     return records.select(
         "doc_id", "start", F.expr("octet_length(tokens) div 4").cast("long").alias("n_tokens"), F.crc32("tokens").alias("ids_crc32")
     )

@@ -30,7 +30,7 @@ def plain_checksum(data):
 
 def test_checksums():
     random.seed(1)
-    pieces = [random.randbytes(n) for n in (4, 5, 63, 64, 65, 500, 9, 4097)] + [b"123456789"]
+    pieces = [random.randbytes(n) for n in (0, 1, 2, 4, 5, 59, 60, 63, 64, 65, 500, 9, 4097)] + [b"123456789"]
     got = records.masked_checksums(np.frombuffer(b"".join(pieces), np.uint8), np.cumsum([len(p) for p in pieces]))
     assert got.tolist() == [plain_checksum(p) for p in pieces]
     unmasked = (int(got[-1]) - records.MASK_SHIFT) % 2**32
@@ -62,7 +62,7 @@ def test_damage_is_found(spark, tokenizer, tmp_path):
     index = records.write_records(spark.createDataFrame([(1, "some words")], "doc_id long, text string"), tokenizer, str(tmp_path / "r"))
     (path,) = (tmp_path / "r" / "records").iterdir()
     data = bytearray(path.read_bytes())
-    data[14] ^= 1
+    data[13] ^= 1
     path.write_bytes(data)
     with pytest.raises(Exception, match="damaged record"):
         records.read_records(index, str(tmp_path / "r")).collect()
