@@ -18,6 +18,7 @@ from reelrank.operators.recall import seeded_category, walk_lists
 # Merge order and slot counts of the channels, and the within-category order
 # of the interleave (which deliberately differs from the merge order).
 MERGE_ORDER = [("realtime", 3), ("hot", 2), ("cold", 1), ("fm", 3), ("deepfm", 3), ("din", 3)]
+REALTIME_SLOTS = dict(MERGE_ORDER)["realtime"]
 INTERLEAVE_ORDER = ["realtime", "hot", "din", "deepfm", "fm", "cold"]
 
 
@@ -34,23 +35,27 @@ def feed_weights(users: DataFrame, final: DataFrame | None, current: DataFrame |
     return out.select("user_id", F.coalesce(*sources, fresh_weights()).alias("weights"))
 
 
-def quota_feed(weights: DataFrame, hot: DataFrame, exposed: DataFrame, slots: int = 15) -> DataFrame:
-    """Each category's quota filled with its best unexposed movies; no backfill."""
-    requests = weights.select("user_id", F.posexplode(quota_expr(F.col("weights"), slots)).alias("i", "want")).select(
+def quota_requests(weights: DataFrame, slots: int) -> DataFrame:
+    """``user_id, category, want``: each category's share of the slots."""
+    return weights.select("user_id", F.posexplode(quota_expr(F.col("weights"), slots)).alias("i", "want")).select(
         "user_id", (F.col("i") + 1).alias("category"), "want"
     )
-    return walk_lists(requests, hot, exposed)
 
 
-def interest_rerank(rows: DataFrame, current: DataFrame) -> DataFrame:
-    """Order a user's feed rows by ``r3((popularity + boost)/2)``, boost from current weights."""
+def quota_feed(weights: DataFrame, hot: DataFrame, exposed: DataFrame, slots: int = 15) -> DataFrame:
+    """Each category's quota filled with its best unexposed movies; no backfill."""
+    return walk_lists(quota_requests(weights, slots), hot, exposed)
+
+
+def interest_rerank(rows: DataFrame, current: DataFrame, per: tuple[str, ...] = ("user_id",)) -> DataFrame:
+    """Order the rows of each ``per`` by ``r3((popularity + boost)/2)``, boost from the user's current weights."""
     boost = interest_boost(current)
     scored = rows.join(boost, ["user_id", "category"], "left").withColumn(
         "score", r3((F.col("popularity") + F.col("boost")) / 2)
     )
-    w = Window.partitionBy("user_id").orderBy(F.desc("score"), F.asc("movie_id"))
+    w = Window.partitionBy(*per).orderBy(F.desc("score"), F.asc("movie_id"))
     return scored.select(
-        "user_id",
+        *per,
         F.row_number().over(w).cast("int").alias("position"),
         "movie_id",
         "category",
@@ -59,6 +64,20 @@ def interest_rerank(rows: DataFrame, current: DataFrame) -> DataFrame:
     )
 
 
+def returning_visits(
+    weights: DataFrame, current: DataFrame, hot: DataFrame, exposed: DataFrame, visits: int, slots: int = 15
+) -> DataFrame:
+    """The feeds of several visits without a click in between, each without what earlier ones showed.
+
+    The quotas stay as they are, so a visit takes up each list where the one before
+    left off: one walk finds the movies of all visits.
+    """
+    quotas = quota_requests(weights, slots)
+    rows = walk_lists(quotas.withColumn("want", F.col("want") * visits), hot, exposed).join(quotas, ["user_id", "category"])
+    visit = F.ceil(F.col("rank") / F.col("want")).cast("int")
+    return interest_rerank(rows.withColumn("visit", visit), current, ("user_id", "visit"))
+
+
 def explore_popular(
     users: DataFrame, hot: DataFrame, excluded: DataFrame, n: int = 2, seed: int = 42
 ) -> DataFrame:

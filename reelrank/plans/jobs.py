@@ -27,6 +27,7 @@ from reelrank.operators import (
     vectors,
 )
 from reelrank.sources import stores
+from reelrank.sources.exposure_log import ExposureLog
 from reelrank.sources.tables import Tables
 from reelrank.sources.workspace import cut_lineage, run_dir, write_table
 
@@ -99,15 +100,17 @@ class Inputs:
     def item_info(self) -> DataFrame:
         return popularity.item_info(self.popularity, self.info)
 
+    def weights(self) -> DataFrame:
+        return feed.feed_weights(self.t.users, self.profile, self.current)
+
     def quota_rows(self, slots: int = 15) -> DataFrame:
-        weights = feed.feed_weights(self.t.users, self.profile, self.current)
-        return feed.quota_feed(weights, self.hot, self.exposed, slots)
+        return feed.quota_feed(self.weights(), self.hot, self.exposed, slots)
 
     def current_or_fresh(self) -> DataFrame:
         return feedback.weights_or_default(self.t.users, self.current)
 
     def explore(self) -> DataFrame:
-        quota = self.quota_rows().select("user_id", "movie_id")
+        quota = self.quota_rows(feed.REALTIME_SLOTS).select("user_id", "movie_id")
         excluded = self.exposed.select("user_id", "movie_id").unionByName(quota)
         return feed.explore_popular(self.t.users, self.hot, excluded)
 
@@ -367,29 +370,46 @@ def cold_item_pick_job(spark: SparkSession, folder: str) -> DataFrame:
     return Inputs(spark, folder).cold_pick()
 
 
-def realtime_feed_job(spark: SparkSession, folder: str, log_dir: str | None = None) -> DataFrame:
+REALTIME = "realtime_feed_job"
+FEED_COLUMNS = ["user_id", "position", "movie_id", "category", "popularity", "score"]
+
+
+def exposure_log(spark: SparkSession, folder: str | None) -> ExposureLog:
+    """The log in ``folder``, by default a new one."""
+    return ExposureLog(spark, folder or run_dir(spark, "exposure_log"))
+
+
+def realtime_feed_job(spark: SparkSession, folder: str, log_dir: str | None = None, run: str | None = None) -> DataFrame:
     """Quota-filled, interest-ordered feeds for every user, appended to the log in ``log_dir``.
 
     Movies that the log shows a user to have been served by earlier runs are left
-    out.  Each run is a folder of the log; one that did not finish does not count.
+    out.  A ``run`` that is complete is returned as it was served.
     """
-    inp = Inputs(spark, folder)
-    log = log_dir or run_dir(spark, "exposure_log")
-    runs = stores.finished_attempts(spark, log)
-    if runs:
-        inp.served = spark.read.parquet(*runs).select(*inp.items.columns)
-    rows = feed.interest_rerank(inp.quota_rows(), inp.current_or_fresh())
-    target = stores.new_attempt(log)
-    slate = F.xxhash64(F.lit(target), "user_id")
-    write_table(served_rows(rows, "realtime").withColumn("slate_id", slate), target)
-    return spark.read.parquet(target).select(
-        "user_id", "position", "movie_id", "category", "popularity", "score"
-    )
+    log = exposure_log(spark, log_dir)
+    served = log.run(REALTIME, run) if run else None
+    if served is None:
+        inp = Inputs(spark, folder)
+        inp.served = log.read().select(*inp.items.columns)
+        rows = feed.interest_rerank(inp.quota_rows(), inp.current_or_fresh())
+        served = log.append(rows, inp.t.exposures, REALTIME, run)
+    return served.select(*FEED_COLUMNS)
+
 
+def returning_visit_feeds_job(spark: SparkSession, folder: str, visits: int = 3, log_dir: str | None = None) -> DataFrame:
+    """The realtime feeds of ``visits`` visits in a row, each without what earlier ones showed.
 
-def served_rows(rows: DataFrame, channel: str) -> DataFrame:
-    """Feed rows in exposure-log form, stamped with the serving time."""
-    return rows.withColumn("served_at", F.current_timestamp()).withColumn("channel", F.lit(channel))
+    No click comes in between, so all visits are served from one walk down the lists.
+    Each is logged like a run of the realtime feed.
+    """
+    inp = Inputs(spark, folder)
+    log = exposure_log(spark, log_dir)
+    inp.served = log.read().select(*inp.items.columns)
+    target = run_dir(spark, "returning_visits")
+    write_table(feed.returning_visits(inp.weights(), inp.current_or_fresh(), inp.hot, inp.exposed, visits), target)
+    rows = spark.read.parquet(target)
+    for visit in range(1, visits + 1):
+        log.append(rows.where(F.col("visit") == visit).drop("visit"), inp.t.exposures, REALTIME)
+    return rows.select("user_id", "visit", *FEED_COLUMNS[1:])
 
 
 # --- vectors and retrieval -------------------------------------------------------------
@@ -595,34 +615,40 @@ def attribute_feedback_job(spark: SparkSession, folder: str) -> DataFrame:
     return attributed
 
 
-def _interest_state(spark: SparkSession, folder: str) -> DataFrame:
+def feedback_stream_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Streamed weights and last clicks per user, written as tables; with an earlier ``out``, only new feedback is read."""
     from reelrank.streaming import feedback as fs
 
-    return fs.run_interest_stream(spark, _source(folder, "feedback"), run_dir(spark, "interest_stream"))
+    out = out or run_dir(spark, "feedback_stream")
+    fs.run_attribution(spark, _source(folder, "feedback"), f"{out}/attribution")
+    state = fs.run_interest_stream(spark, _source(folder, "feedback"), f"{out}/interest")
+    clicks = state.select("user_id", "last_click_movie_id", "last_click_at")
+    table = state.select("user_id", F.posexplode("current").alias("i", "weight"), "last_click_movie_id", "last_click_at")
+    weights = stores.new_attempt(f"{out}/weights")
+    write_table(table.select("user_id", (F.col("i") + 1).alias("category"), "weight", "last_click_movie_id", "last_click_at"), weights)
+    write_table(clicks.where(F.col("last_click_movie_id").isNotNull()), stores.new_attempt(f"{out}/last_click"))
+    return spark.read.parquet(weights)
 
 
-def feedback_stream_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Streamed weights and last clicks per user, written as tables."""
+def stream_interest_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Streamed weights, recent click categories, horizon shares and final interest; can go on from an earlier ``out``."""
     from reelrank.streaming import feedback as fs
 
-    out = run_dir(spark, "feedback_stream")
-    _attributed, quarantine = fs.run_attribution(spark, _source(folder, "feedback"), f"{out}/attribution")
-    state = fs.run_interest_stream(spark, _source(folder, "feedback"), f"{out}/interest")
-    table = state.select("user_id", F.posexplode("current").alias("i", "weight")).select(
-        "user_id", (F.col("i") + 1).alias("category"), "weight"
-    ).join(state.select("user_id", "last_click_movie_id", "last_click_at"), "user_id")
-    write_table(table, f"{out}/weights")
-    write_table(state.select("user_id", "last_click_movie_id", "last_click_at").where(F.col("last_click_movie_id").isNotNull()), f"{out}/last_click")
-    return spark.read.parquet(f"{out}/weights")
-
-
-def stream_interest_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Streamed weights, recent click categories, horizon shares and final interest."""
-    state = _interest_state(spark, folder)
+    state = fs.run_interest_stream(spark, _source(folder, "feedback"), out or run_dir(spark, "interest_stream"))
     prof = feedback.click_profile_from_lists(state)
     return prof.select("user_id", "current", "clicks_50", "share_10", "share_20", "share_50", "final")
 
 
+def feedback_dropped_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Per user, the mobile app's events that come too late for the interest stream; can go on from an earlier ``out``."""
+    from reelrank.streaming import feedback as fs
+    from reelrank.streaming import lateness
+
+    return lateness.dropped_by_user(
+        fs.run_lateness(spark, _source(folder, "mobile_feedback"), out or run_dir(spark, "feedback_dropped"))
+    )
+
+
 def latest_click_job(spark: SparkSession, folder: str) -> DataFrame:
     from reelrank.streaming import clicks
 
@@ -708,15 +734,10 @@ def fm_ranker_job(spark: SparkSession, folder: str, root: str | None = None) ->
 # --- feeds with model channels ------------------------------------------------------
 
 
-def publish_feed(spark: SparkSession, inp: Inputs, channels: dict[str, DataFrame]) -> DataFrame:
-    """Merge, attribute and interleave the channels; write the feed and log it as served."""
-    merged = feed.merge_channels(channels)
-    rows = feed.interleave_categories(merged, inp.popularity)
-    out = run_dir(spark, "feed")
-    write_table(rows, f"{out}/feed")
-    served = spark.read.parquet(f"{out}/feed")
-    write_table(served_rows(served, "feed").drop("channel"), f"{out}/exposure_log")
-    return served
+def publish_feed(inp: Inputs, channels: dict[str, DataFrame], log: ExposureLog, run: str | None = None) -> DataFrame:
+    """Merge, attribute and interleave the channels; the feed is written as part of the exposure log."""
+    rows = feed.interleave_categories(feed.merge_channels(channels), inp.popularity)
+    return log.append(rows, inp.t.exposures, "build_feed", run).select(*rows.columns)
 
 
 # --- ranking with a trained model ---------------------------------------------------------
@@ -805,33 +826,27 @@ def serving_bootstrap_job(spark: SparkSession, folder: str) -> DataFrame:
     return info
 
 
-def interactive_feed_loop_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Show, click, adapt: feedback streams in, changed users get a new feed, served slates are logged."""
+def interactive_feed_loop_job(
+    spark: SparkSession, folder: str, out: str | None = None, max_files: int | None = None
+) -> DataFrame:
+    """Show, click, adapt: feedback streams in, and users with news get a feed for their new weights.
+
+    A feed leaves out what earlier ones showed.  With the ``out`` of an earlier run, the loop
+    goes on where that run stopped.
+    """
     from reelrank.streaming import feedback as fs
 
     inp = Inputs(spark, folder)
-    out = run_dir(spark, "interactive_loop")
-    hot = inp.hot
-    exposed = inp.exposed
-    profile = inp.profile
-    updates = fs.interest_updates(fs.read_stream(spark, _source(folder, "feedback"), "feedback"))
+    out = out or run_dir(spark, "interactive_loop")
+    log = ExposureLog(spark, f"{out}/served")
+    hot = cut_lineage(inp.hot)
+    updates = fs.interest_updates(fs.read_stream(spark, _source(folder, "feedback"), "feedback", max_files))
 
     def serve(batch: DataFrame, batch_id: int) -> None:
-        target = f"{out}/served/batch_id={batch_id}"
-        if stores.path_exists(batch.sparkSession, f"{target}/_SUCCESS"):
-            return
-        current = batch.select("user_id", F.col("current").alias("weights"))
-        users = current.select("user_id")
-        weights = feed.feed_weights(users, profile, current)
-        rows = feed.interest_rerank(feed.quota_feed(weights, hot, exposed), current)
-        served_rows(rows, "realtime").write.mode("overwrite").parquet(target)
-
-    query = (
-        updates.writeStream.foreachBatch(serve)
-        .outputMode("update")
-        .option("checkpointLocation", f"{out}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    return spark.read.option("basePath", f"{out}/served").parquet(f"{out}/served/batch_id=*")
+        current = cut_lineage(batch.select("user_id", F.col("current").alias("weights")))
+        seen = inp.exposed.select("user_id", "movie_id").unionByName(log.read().select("user_id", "movie_id"))
+        rows = feed.interest_rerank(feed.quota_feed(current, hot, seen), current)
+        log.append(rows, inp.t.exposures, "interactive", f"batch-{batch_id}")
+
+    fs.run_batches(updates, serve, f"{out}/checkpoint")
+    return log.read()

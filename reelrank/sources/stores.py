@@ -111,6 +111,22 @@ def finished_attempts(spark: SparkSession, path: str, marker: str = "_SUCCESS")
     return [a for a in attempts if path_exists(spark, f"{a}/{marker}")]
 
 
+def write_once(df: DataFrame, path: str) -> DataFrame:
+    """Store ``df`` as the part ``path`` of a table and return it as stored; a part that is complete stays as it is."""
+    done = finished_attempts(df.sparkSession, path)
+    target = done[0] if done else new_attempt(path)
+    if not done:
+        df.write.mode("errorifexists").parquet(target)
+    return df.sparkSession.read.parquet(target)
+
+
+def read_parts(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    """The complete parts of a table in ``folder``, each written by :func:`write_once`."""
+    parts = (finished_attempts(spark, f"{folder}/{part}") for part in list_dirs(spark, folder))
+    paths = [done[0] for done in parts if done]
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+
+
 # --- versioned snapshots ------------------------------------------------------------------
 
 

@@ -90,6 +90,15 @@ SCHEMAS: dict[str, T.StructType] = {
     ),
 }
 
+SCHEMAS["mobile_feedback"] = SCHEMAS["feedback"]
+SCHEMAS["dump_lines"] = T.StructType(
+    [
+        T.StructField("line_id", T.LongType()),
+        T.StructField("file", T.StringType()),
+        T.StructField("line", T.StringType()),
+    ]
+)
+
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"

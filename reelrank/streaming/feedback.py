@@ -6,7 +6,8 @@ operator.  The weight update does not commute, so each user's state keeps a
 reorder buffer: events newer than the watermark wait there and are applied
 in ``(sent_at, event_id)`` order; the published weights are always the fold
 of the settled snapshot plus the buffer, so they are exact for everything
-received so far.  Events older than the settled frontier count as dropped.
+received so far.  Events that arrive too late are found beforehand
+(:mod:`reelrank.streaming.lateness`), kept in a table of their own and left out here.
 
 Sinks are written per micro-batch into a folder named by the batch id, and
 a batch whose folder is complete is not written again, so a replay after a
@@ -28,9 +29,11 @@ from reelrank.operators.interest import INITIAL_WEIGHT, np_update
 from reelrank.sources.stores import path_exists
 from reelrank.sources.tables import SCHEMAS
 from reelrank.sources.workspace import ensure_importable
+from reelrank.streaming import lateness
 
 K = NUM_CATEGORIES
-LATENESS = "72 hours"
+#: An hour more than events may be late, so that the watermark never drops one that counts.
+LATENESS = f"{lateness.HOURS + 1} hours"
 CLICK_HISTORY = 50
 
 
@@ -41,8 +44,29 @@ def stream_source(path: str) -> str:
     return path
 
 
-def read_stream(spark: SparkSession, path: str, name: str) -> DataFrame:
-    return spark.readStream.schema(SCHEMAS[name]).parquet(stream_source(path))
+def read_stream(spark: SparkSession, path: str, name: str, max_files: int | None = None) -> DataFrame:
+    reader = spark.readStream.schema(SCHEMAS[name])
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    return reader.parquet(stream_source(path))
+
+
+def run_batches(stream: DataFrame, write, checkpoint: str) -> None:
+    """Give all that ``checkpoint`` has not seen yet to ``write``, batch by batch."""
+    query = (
+        stream.writeStream.foreachBatch(write)
+        .outputMode("update")
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+
+
+def run_lateness(spark: SparkSession, source: str, out: str, max_files: int | None = None) -> DataFrame:
+    """Judge all feedback that ``out`` has not seen yet; return all events so far with whether they were late."""
+    run_batches(read_stream(spark, source, "feedback", max_files), lateness.judging(out), f"{out}/checkpoint")
+    return lateness.read_events(spark, out)
 
 
 def batch_writer(sink: str):
@@ -112,7 +136,6 @@ STATE_SCHEMA = T.StructType(
         T.StructField("weights", T.ArrayType(T.DoubleType())),
         T.StructField("clicks", T.ArrayType(T.IntegerType())),
         T.StructField("frontier", T.TimestampType()),
-        T.StructField("dropped", T.LongType()),
         T.StructField("buffer", T.ArrayType(EVENT_TYPE)),
         T.StructField("last_click", EVENT_TYPE),
     ]
@@ -125,7 +148,6 @@ OUTPUT_SCHEMA = T.StructType(
         T.StructField("clicks_50", T.ArrayType(T.IntegerType())),
         T.StructField("last_click_movie_id", T.LongType()),
         T.StructField("last_click_at", T.TimestampType()),
-        T.StructField("dropped", T.LongType()),
     ]
 )
 
@@ -163,19 +185,16 @@ def make_state_fn(session_tz: str):
     def fn(key, pdfs, state):
         (user_id,) = key
         if state.exists:
-            weights, clicks, frontier, dropped, buffer, last = state.get
+            weights, clicks, frontier, buffer, last = state.get
             weights, clicks = list(weights), list(clicks)
             buffer = [tuple(e[:5]) + (list(e[5]),) for e in buffer]
             last = None if last is None else tuple(last[:5]) + (list(last[5]),)
         else:
-            weights, clicks, frontier, dropped, buffer, last = [INITIAL_WEIGHT] * K, [], None, 0, [], None
+            weights, clicks, frontier, buffer, last = [INITIAL_WEIGHT] * K, [], None, [], None
         seen = {e[0] for e in buffer}
         for pdf in pdfs:
             for row in pdf.itertuples(index=False):
                 ts = pd.Timestamp(row.sent_at).to_pydatetime()
-                if frontier is not None and ts < frontier:
-                    dropped += 1
-                    continue
                 eid = int(row.event_id)
                 if eid in seen:
                     continue
@@ -200,7 +219,7 @@ def make_state_fn(session_tz: str):
             buffer = [e for e in buffer if e[1] >= watermark]
             frontier = watermark
         current, recent = apply_events(weights, clicks, buffer)
-        state.update((weights, clicks, frontier, int(dropped), buffer, last))
+        state.update((weights, clicks, frontier, buffer, last))
         yield pd.DataFrame(
             {
                 "user_id": [user_id],
@@ -208,7 +227,6 @@ def make_state_fn(session_tz: str):
                 "clicks_50": [recent],
                 "last_click_movie_id": [None if last is None else last[2]],
                 "last_click_at": [None if last is None else last[1]],
-                "dropped": [int(dropped)],
             }
         )
 
@@ -228,21 +246,16 @@ def interest_updates(events: DataFrame) -> DataFrame:
 
 
 def run_interest_stream(spark: SparkSession, source: str, out: str, max_files: int | None = None) -> DataFrame:
-    """Run the interest stream to the end of its input; return the latest row per user."""
-    reader = spark.readStream.schema(SCHEMAS["feedback"])
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    updates = interest_updates(reader.parquet(stream_source(source)))
-    sink = f"{out}/updates"
-    query = (
-        updates.writeStream.foreachBatch(batch_writer(sink))
-        .option("checkpointLocation", f"{out}/checkpoint")
-        .outputMode("update")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    return latest_state(spark, sink)
+    """Run the interest stream to the end of its input; return the latest row per user.
+
+    Late events and redeliveries are found first and left out.  With the ``out`` of an
+    earlier run, the stream goes on where that run stopped.
+    """
+    run_lateness(spark, source, f"{out}/lateness", max_files)
+    left_out = lateness.read_left_out(spark, f"{out}/lateness")
+    events = read_stream(spark, source, "feedback", max_files).join(left_out, ["event_id", "received_at"], "left_anti")
+    run_batches(interest_updates(events), batch_writer(f"{out}/updates"), f"{out}/checkpoint")
+    return latest_state(spark, f"{out}/updates")
 
 
 def latest_state(spark: SparkSession, sink: str) -> DataFrame:

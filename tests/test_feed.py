@@ -1,6 +1,6 @@
 """Exposure, recall and feedback jobs against DuckDB statements, plus feed laws."""
 
-import os
+import hashlib
 
 import pytest
 from pyspark.sql import functions as F
@@ -47,9 +47,44 @@ def test_realtime_feed_is_ordered(spark, sf01, tmp_path):
         assert keys == sorted(keys)
 
 
-def test_feeds_leave_out_what_earlier_runs_served(spark, odd, tmp_path):
+def test_visits_equal_runs_with_one_log(spark, odd, tmp_path):
     log = str(tmp_path / "log")
-    first = {(r.user_id, r.movie_id) for r in jobs.realtime_feed_job(spark, odd, log_dir=log).collect()}
-    second = {(r.user_id, r.movie_id) for r in jobs.realtime_feed_job(spark, odd, log_dir=log).collect()}
-    assert first and second and not first & second
-    assert spark.read.parquet(f"{log}/*").count() == len(first) + len(second)
+    visits = jobs.returning_visit_feeds_job(spark, odd, visits=2, log_dir=str(tmp_path / "visits")).collect()
+    runs = [tuple(r) for k in (1, 2) for r in jobs.realtime_feed_job(spark, odd, log).select("user_id", F.lit(k), *jobs.FEED_COLUMNS[1:]).collect()]
+    assert sorted(map(tuple, visits)) == sorted(runs) and {k for _, k, *_ in runs} == {1, 2}
+    shown = [(u, m) for u, _, _, m, *_ in runs]
+    assert len(set(shown)) == len(shown)
+    assert not set(shown) & {(r.user_id, r.movie_id) for r in jobs.Inputs(spark, odd).exposed.collect()}
+    for folder in (log, str(tmp_path / "visits")):
+        logged = jobs.exposure_log(spark, folder).read()
+        assert sorted((r.user_id, r.movie_id) for r in logged.collect()) == sorted(shown)
+        slates = logged.select("slate_id", "user_id", "served_at").distinct()
+        assert slates.count() == slates.select("slate_id").distinct().count() == len({(u, k) for u, k, *_ in runs})
+
+
+def test_a_run_is_logged_once(spark, odd, tmp_path):
+    exposures = jobs.Inputs(spark, odd).t.exposures
+    log = jobs.exposure_log(spark, str(tmp_path))
+    rows = spark.createDataFrame([(1, 1, 10), (1, 2, 11), (2, 1, 10)], "user_id long, position int, movie_id long")
+    (tmp_path / "feed" / "monday" / "broken").mkdir(parents=True)
+    for _ in range(2):
+        assert log.append(rows, exposures, "feed", "monday").count() == 3
+    log.append(rows, exposures, "feed", "tuesday")
+    assert log.append(rows.limit(0), exposures, "other").count() == 0
+    slates = {(r.slate_id, r.user_id) for r in log.read().collect()}
+    assert log.read().count() == 6 and len(slates) == 4 and all(r.served_at and r.feed == "feed" for r in log.read().collect())
+    assert not {s for s, _ in slates} & {r.slate_id for r in exposures.collect()}
+
+
+def test_explore_popular_rows(spark, odd):
+    inp = jobs.Inputs(spark, odd)
+    skip = {(r.user_id, r.movie_id) for r in inp.exposed.collect()} | {(r.user_id, r.movie_id) for r in inp.quota_rows(3).collect()}
+    lists = {}
+    for r in inp.hot.orderBy("rank").collect():
+        lists.setdefault(r.category, []).append((r.movie_id, r.popularity))
+    expected = []
+    for (user,) in inp.t.users.select("user_id").collect():
+        category = 1 + int(hashlib.md5(f"42:{user}:explore".encode()).hexdigest()[:15], 16) % 9
+        best = [m for m in lists.get(category, []) if (user, m[0]) not in skip][:2]
+        expected += [(user, k, category, *m) for k, m in enumerate(best, 1)]
+    assert sorted(map(tuple, jobs.explore_popular_job(spark, odd).collect())) == sorted(expected)

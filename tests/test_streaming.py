@@ -1,15 +1,18 @@
 """Streams equal their batch statements, also across a stop and a restart."""
 
 import os
+import shutil
 import tempfile
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from reelrank.operators import feedback
 from reelrank.plans import jobs
 from reelrank.streaming import clicks
 from reelrank.streaming import feedback as fs
+from reelrank.streaming import lateness
 
 
 def same(a, b):
@@ -46,6 +49,62 @@ def test_stream_equals_batch_across_restart(spark, split_feedback):
     assert same(got, batch)
 
 
+def plain_lateness(frame):
+    """Events by their first row, late if 72 hours behind an earlier row."""
+    rows = sorted(zip(frame["received_at"], frame["sent_at"], frame["event_id"], frame["user_id"]))
+    events, latest, at = {}, None, 0
+    for received, sent, event, user in rows:
+        while rows[at][0] < received:
+            latest = max(rows[at][1], latest or rows[at][1])
+            at += 1
+        late = latest is not None and sent < latest - pd.Timedelta(hours=72)
+        events.setdefault(event, (user, late, received))
+    return events
+
+
+def test_late_events_however_the_stream_is_cut(spark, odd, tmp_path):
+    frame = pd.read_parquet(os.path.join(odd, "mobile_feedback.parquet"), dtype_backend="pyarrow").sort_values("received_at", kind="stable")
+    expected = plain_lateness(frame)
+    assert sum(late for _, late, _ in expected.values()) > 5
+    data = tmp_path / "in"
+    data.mkdir()
+    # One event a batch at first, then a restart after each further part.
+    for k, (low, high) in enumerate([(0, 1), (1, 2), (2, 500), (500, 700), (700, len(frame))]):
+        frame.iloc[low:high].to_parquet(data / f"part-{k}.parquet", index=False)
+        if k:
+            events = fs.run_lateness(spark, str(data), str(tmp_path / "out"), max_files=1)
+    assert {r.event_id: (r.user_id, r.late) for r in events.collect()} == {e: v[:2] for e, v in expected.items()}
+    assert events.count() == len(expected)
+    whole = jobs.feedback_dropped_job(spark, odd)
+    assert same(lateness.dropped_by_user(events), whole)
+    counts = {r.user_id: r for r in whole.collect()}
+    for user in {v[0] for v in expected.values()}:
+        late = [received for u, late, received in expected.values() if u == user and late]
+        assert (counts[user].n_dropped, counts[user].n_events) == (len(late), sum(v[0] == user for v in expected.values()))
+        assert (counts[user].last_dropped_at is None) == (not late)
+
+
+def test_interest_stream_applies_what_is_not_late(spark, odd, tmp_path):
+    source = os.path.join(odd, "mobile_feedback.parquet")
+    streamed = fs.run_interest_stream(spark, source, str(tmp_path)).selectExpr("user_id", "current as weights")
+    kept = lateness.read_events(spark, f"{tmp_path}/lateness").where("not late").select("event_id")
+    rows = jobs.Tables(spark, odd).mobile_feedback.join(kept, "event_id", "left_semi")
+    assert same(streamed, feedback.current_weights(feedback.attribute(feedback.distinct_events(rows))))
+
+
+def test_feed_loop_never_repeats_a_movie(spark, odd, tmp_path):
+    tables = tmp_path / "tables"
+    shutil.copytree(odd, tables, ignore=shutil.ignore_patterns("feedback.parquet"))
+    frame = pd.read_parquet(os.path.join(odd, "feedback.parquet"), dtype_backend="pyarrow").sort_values("received_at")
+    (tables / "feedback.parquet").mkdir()
+    for k in range(2):
+        frame.iloc[k * 2000 : (k + 1) * 2000 + 9999 * k].to_parquet(tables / "feedback.parquet" / f"part-{k}.parquet", index=False)
+        served = jobs.interactive_feed_loop_job(spark, str(tables), out=str(tmp_path / "loop"))
+    shown = served.select("user_id", "movie_id")
+    assert served.groupBy("user_id").agg(F.countDistinct("slate_id").alias("n")).where("n > 1").count() > 0
+    assert shown.distinct().count() == shown.count()
+
+
 def test_latest_click_and_graduation_match_batch(spark, sf01):
     assert same(jobs.latest_click_job(spark, sf01), jobs.latest_click_batch_job(spark, sf01))
     assert same(jobs.cold_graduation_job(spark, sf01), jobs.cold_graduation_batch_job(spark, sf01))
