@@ -17,6 +17,11 @@ def default_gamma(arms: int = ARMS, horizon: float = HORIZON) -> float:
     return math.sqrt(arms * math.log(arms) / ((math.e - 1) * horizon))
 
 
+def usable(log: DataFrame) -> DataFrame:
+    """Rounds with a segment, a reward and a possible propensity; all others count nowhere."""
+    return log.where("segment is not null and reward is not null and propensity > 0")
+
+
 def exp3_policy(log: DataFrame, arms: int = ARMS, gamma: float | None = None) -> DataFrame:
     """Per segment and arm: rows, importance-weighted reward sum and EXP3 probability.
 
@@ -24,9 +29,7 @@ def exp3_policy(log: DataFrame, arms: int = ARMS, gamma: float | None = None) ->
     segment is subtracted before ``exp``, then ``p = (1-gamma) w/sum(w) + gamma/K``.
     """
     gamma = default_gamma(arms) if gamma is None else gamma
-    rows = log.where(
-        F.col("segment").isNotNull() & F.col("reward").isNotNull() & F.col("propensity").isNotNull() & (F.col("propensity") > 0)
-    )
+    rows = usable(log)
     sums = rows.groupBy("segment", "arm").agg(
         F.count(F.lit(1)).alias("n_rows"), F.sum(F.col("reward") / F.col("propensity")).alias("s")
     )
@@ -46,20 +49,22 @@ def exp3_policy(log: DataFrame, arms: int = ARMS, gamma: float | None = None) ->
 
 
 def draw_arms(log: DataFrame, policy: DataFrame, seed: int = 42) -> DataFrame:
-    """One arm per user: the smallest arm whose cumulative p exceeds a seeded uniform.
+    """One arm per user: the smallest arm whose cumulative p exceeds a seeded uniform, else the last.
 
-    A user's segment is that of the latest row that names one.
+    A user's segment is that of the latest usable row.
     """
-    latest = log.where("segment is not null").groupBy("user_id").agg(F.max_by("segment", F.struct("logged_at", "log_id")).alias("segment"))
-    cum = policy.withColumn(
-        "cum", F.sum("p").over(Window.partitionBy("segment").orderBy("arm").rowsBetween(Window.unboundedPreceding, 0))
+    latest = usable(log).groupBy("user_id").agg(F.max_by("segment", F.struct("logged_at", "log_id")).alias("segment"))
+    before = Window.partitionBy("segment").orderBy("arm").rowsBetween(Window.unboundedPreceding, 0)
+    cdf = (
+        policy.withColumn("cum", F.sum("p").over(before))
+        .groupBy("segment")
+        .agg(F.array_sort(F.collect_list(F.struct("arm", "cum"))).alias("cdf"))
     )
-    cdf = cum.groupBy("segment").agg(F.array_sort(F.collect_list(F.struct("arm", "cum"))).alias("cdf"))
-    u = hash_unit(seed, F.col("user_id"))
-    return latest.join(cdf, "segment").select(
+    return latest.join(cdf, "segment").withColumn("u", hash_unit(seed, F.col("user_id"))).select(
         "user_id",
         "segment",
-        F.coalesce(F.filter("cdf", lambda x: x["cum"] > u)[0]["arm"], F.element_at("cdf", -1)["arm"]).alias("arm"),
+        "u",
+        F.coalesce(F.get(F.filter("cdf", lambda x: x["cum"] > F.col("u")), F.lit(0))["arm"], F.element_at("cdf", -1)["arm"]).alias("arm"),
     )
 
 
@@ -84,3 +89,14 @@ SELECT segment, arm, n_rows, reward_sum,
          + {default_gamma()!r}::DOUBLE / 10.0::DOUBLE AS p
 FROM w
 """
+
+ARM_DRAWS_SQL = f"""
+WITH r AS (SELECT * FROM bandit_log WHERE segment IS NOT NULL AND reward IS NOT NULL AND propensity > 0),
+l AS (SELECT user_id, arg_max(segment, (logged_at, log_id)) AS segment FROM r GROUP BY user_id),
+u AS (
+  SELECT *, CAST(('0x' || substr(md5('42:' || user_id), 1, 15))::BIGINT AS DOUBLE) / 1152921504606846976.0::DOUBLE AS u FROM l
+),
+c AS (SELECT segment, arm, sum(p) OVER (PARTITION BY segment ORDER BY arm) AS cum FROM ({EXP3_POLICY_SQL}))
+SELECT u.user_id, u.segment, u.u, coalesce(min(c.arm) FILTER (WHERE c.cum > u.u), 9) AS arm
+FROM u JOIN c USING (segment) GROUP BY ALL
+"""

@@ -45,7 +45,11 @@ def history(known: DataFrame, info: DataFrame) -> DataFrame:
     )
 
 
-def split_by_position(hist: DataFrame, warmup: int = 20, train_end: int = 80) -> DataFrame:
+#: The last position whose event counts as known before the test.
+TRAIN_END = 80
+
+
+def split_by_position(hist: DataFrame, warmup: int = 20, train_end: int = TRAIN_END) -> DataFrame:
     """Warm-up below ``warmup``, train through ``train_end`` inclusive, test above."""
     split = (
         F.when(F.col("position") < warmup, "warmup")

@@ -2,11 +2,12 @@
 
 Exact top-k over all pairs is quadratic, so it is never expressed as a join
 of queries with items.  Both sides are cut into blocks of bounded size; each
-(query block, item block) pair is one row holding two small matrices, scored
-by one matrix product inside an Arrow task that emits only the best ``k``
-items per query.  A final per-query top-k merges the blocks.  The item side
-is broadcast when its measured size is below a limit, otherwise the block
-pairs are shuffled like any join.
+(query block, item block) pair is one row holding two matrices, scored by one
+matrix product inside an Arrow task.  A task works through many pairs and keeps a
+running top ``k`` for each query block, so neither tasks nor results grow with
+the number of pairs.  A final per-query top-k merges what different tasks found.
+The item side is broadcast when its measured size is below a limit, otherwise
+the query blocks are shuffled to the item blocks like in any join.
 """
 
 from __future__ import annotations
@@ -17,7 +18,6 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from reelrank.operators.interactions import VALID_RATINGS_SQL
 from reelrank.sources.workspace import ensure_importable
@@ -62,6 +62,16 @@ def export_vectors(vectors: DataFrame) -> DataFrame:
     return vectors.select("kind", "id", "model", "exported_at", F.to_json("vector").alias("features"))
 
 
+def export_table(vectors: DataFrame, id_name: str, model: str) -> DataFrame:
+    """A model's vectors (id, vector) as text, in the form that ``import_vectors`` reads."""
+    return vectors.select(
+        F.col("id").alias(id_name),
+        F.lit(model).alias("model"),
+        F.current_timestamp().alias("exported_at"),
+        F.to_json("vector").alias("features"),
+    )
+
+
 def reimport_vectors(exported: DataFrame) -> DataFrame:
     return exported.select(
         "kind", "id", "model", "exported_at", F.from_json("features", "array<float>").alias("vector")
@@ -99,6 +109,8 @@ def round_to(col: Column, digits: int) -> Column:
 # --- blocked exact top-k ----------------------------------------------------------------
 
 BROADCAST_LIMIT_BYTES = 64 << 20
+ITEM_BLOCK_BYTES = 16 << 20
+QUERY_BLOCK = 256
 
 
 def _blocks(df: DataFrame, id_col: str, n_blocks: int, prefix: str) -> DataFrame:
@@ -110,77 +122,89 @@ def _blocks(df: DataFrame, id_col: str, n_blocks: int, prefix: str) -> DataFrame
     )
 
 
-def _score_blocks(k: int, digits: int, dim: int, exclude_self: bool):
+def _best(scores: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each row's ``k`` highest scores with their ids, ties to the lower id; missing ones are -inf."""
+    if scores.shape[1] > k:
+        # All that tie with the k-th must be compared by id.
+        bar = -np.partition(-scores, k - 1, axis=1)[:, k - 1 : k]
+        width = max(k, int((scores >= bar).sum(axis=1).max()))
+        pick = np.argpartition(-scores, width - 1, axis=1)[:, :width] if width < scores.shape[1] else np.arange(width)[None, :]
+        scores = np.take_along_axis(scores, np.broadcast_to(pick, (len(scores), width)), axis=1)
+        ids = np.take_along_axis(ids, np.broadcast_to(pick, (len(scores), width)), axis=1)
+    order = np.lexsort((ids, -scores), axis=1)[:, :k]
+    return np.take_along_axis(scores, order, axis=1), np.take_along_axis(ids, order, axis=1)
+
+
+def _score_blocks(k: int, digits: int, exclude_self: bool):
     scale = float(10**digits)
 
+    def result(queries: np.ndarray, scores: np.ndarray, ids: np.ndarray) -> pd.DataFrame:
+        found = np.isfinite(scores)
+        return pd.DataFrame({"qid": np.repeat(queries, found.sum(axis=1)), "iid": ids[found], "score": scores[found]})
+
     def run(batches):
+        block, queries, best = None, None, None
         for pdf in batches:
-            out_q, out_i, out_s = [], [], []
-            for q_ids, q_vecs, i_ids, i_vecs in zip(pdf["q_ids"], pdf["q_vecs"], pdf["i_ids"], pdf["i_vecs"]):
-                q_ids = np.asarray(q_ids, dtype=np.int64)
-                i_ids = np.asarray(i_ids, dtype=np.int64)
-                Q = np.asarray(q_vecs, dtype=np.float64).reshape(len(q_ids), dim)
-                I = np.asarray(i_vecs, dtype=np.float64).reshape(len(i_ids), dim)
-                S = np.floor((Q @ I.T) * scale + 0.5) / scale
+            for row in pdf.itertuples(index=False):
+                if row.q_block != block:
+                    if best is not None:
+                        yield result(queries, *best)
+                    block, queries, best = row.q_block, np.asarray(row.q_ids, np.int64), None
+                items = np.asarray(row.i_ids, np.int64)
+                q = np.asarray(row.q_vecs, np.float64).reshape(len(queries), -1)
+                scores = np.floor((q @ np.asarray(row.i_vecs, np.float64).reshape(len(items), -1).T) * scale + 0.5) / scale
                 if exclude_self:
-                    S = np.where(q_ids[:, None] == i_ids[None, :], -np.inf, S)
-                take = min(k, len(i_ids))
-                for r in range(len(q_ids)):
-                    row = S[r]
-                    if take < len(row):
-                        kth = np.partition(-row, take - 1)[take - 1]
-                        cand = np.nonzero(-row <= kth)[0]
-                    else:
-                        cand = np.arange(len(row))
-                    order = cand[np.lexsort((i_ids[cand], -row[cand]))][:take]
-                    order = order[np.isfinite(row[order])]
-                    out_q.append(np.full(len(order), q_ids[r]))
-                    out_i.append(i_ids[order])
-                    out_s.append(row[order])
-            if out_q:
-                yield pd.DataFrame(
-                    {"qid": np.concatenate(out_q), "iid": np.concatenate(out_i), "score": np.concatenate(out_s)}
-                )
+                    scores[queries[:, None] == items[None, :]] = -np.inf
+                ids = np.broadcast_to(items, scores.shape)
+                if best is not None:
+                    scores, ids = np.hstack([best[0], scores]), np.hstack([best[1], ids])
+                best = _best(scores, ids, k)
+        if best is not None:
+            yield result(queries, *best)
 
     return run
 
 
+def block_pairs(queries: DataFrame, items: DataFrame, query_block: int, item_bytes: int) -> DataFrame | None:
+    """Rows of a query block and an item block each; None if a side is empty.
+
+    The pairs of one query block stand together if the items are broadcast.
+    """
+    n_items, length = items.agg(F.count("*"), F.max(F.size("vector"))).first()
+    n_queries = queries.count()
+    if n_items == 0 or n_queries == 0:
+        return None
+    size = n_items * length * 8
+    n_ib, n_qb = max(1, math.ceil(size / item_bytes)), math.ceil(n_queries / query_block)
+    iblocks = _blocks(items.select("iid", "vector"), "iid", n_ib, "i")
+    tasks = min(n_qb, 4 * queries.sparkSession.sparkContext.defaultParallelism)
+    qblocks = _blocks(queries.select("qid", "vector"), "qid", n_qb, "q").repartition(tasks)
+    pairs = qblocks.select("*", F.explode(F.sequence(F.lit(0), F.lit(n_ib - 1))).alias("i_block"))
+    if size <= BROADCAST_LIMIT_BYTES:
+        iblocks = F.broadcast(iblocks)
+    return pairs.join(iblocks, "i_block").select("q_block", "q_ids", "q_vecs", "i_ids", "i_vecs")
+
+
 def top_k_by_dot(
     queries: DataFrame,
     items: DataFrame,
     k: int,
-    dim: int = DIMENSION,
     digits: int = 6,
     exclude_self: bool = False,
-    query_block: int = 512,
-    item_block: int = 2048,
+    query_block: int = QUERY_BLOCK,
+    item_bytes: int = ITEM_BLOCK_BYTES,
 ) -> DataFrame:
     """Exact top ``k`` items per query by ``round(dot, digits)``, ties to the lower item id.
 
-    ``queries``: ``qid, vector``; ``items``: ``iid, vector``.  Returns
+    ``queries``: ``qid, vector``; ``items``: ``iid, vector``, all of one length.  Returns
     ``qid, rank, iid, score``.
     """
     spark = queries.sparkSession
     ensure_importable(spark)
-    n_items = items.count()
-    n_queries = queries.count()
-    if n_items == 0 or n_queries == 0:
-        schema = "qid bigint, rank int, iid bigint, score double"
-        return spark.createDataFrame([], schema)
-    n_ib = max(1, math.ceil(n_items / item_block))
-    n_qb = max(1, math.ceil(n_queries / query_block))
-    iblocks = _blocks(items.select(F.col("iid"), "vector"), "iid", n_ib, "i")
-    qblocks = _blocks(queries.select(F.col("qid"), "vector"), "qid", n_qb, "q")
-    pairs = qblocks.select("*", F.explode(F.sequence(F.lit(0), F.lit(n_ib - 1))).alias("i_block"))
-    if n_items * dim * 8 <= BROADCAST_LIMIT_BYTES:
-        iblocks = F.broadcast(iblocks)
-    joined = pairs.join(iblocks, "i_block").select("q_ids", "q_vecs", "i_ids", "i_vecs")
-    # one block pair per task batch keeps the two matrices the only large objects
-    joined = joined.repartition(max(1, n_qb * n_ib))
-    schema = T.StructType(
-        [T.StructField("qid", T.LongType()), T.StructField("iid", T.LongType()), T.StructField("score", T.DoubleType())]
-    )
-    partial = joined.mapInPandas(_score_blocks(k, digits, dim, exclude_self), schema)
+    pairs = block_pairs(queries, items, query_block, item_bytes)
+    if pairs is None:
+        return spark.createDataFrame([], "qid bigint, rank int, iid bigint, score double")
+    partial = pairs.mapInPandas(_score_blocks(k, digits, exclude_self), "qid long, iid long, score double")
     w = Window.partitionBy("qid").orderBy(F.desc("score"), F.asc("iid"))
     return (
         partial.withColumn("rank", F.row_number().over(w))
@@ -225,7 +249,6 @@ def recall_by_inner_product(
     rated: DataFrame,
     k: int = 100,
     exclude_first: bool = False,
-    dim: int = DIMENSION,
 ) -> DataFrame:
     """Exact top ``k`` movies per user by inner product, then minus rated movies.
 
@@ -238,9 +261,9 @@ def recall_by_inner_product(
     i = movie_vectors.select(F.col("movie_id").alias("iid"), "vector")
     if exclude_first:
         most = rated.groupBy("user_id").count().agg(F.max("count")).collect()[0][0] or 0
-        res = top_k_by_dot(q, i, k + int(most), dim=dim)
+        res = top_k_by_dot(q, i, k + int(most))
     else:
-        res = top_k_by_dot(q, i, k, dim=dim)
+        res = top_k_by_dot(q, i, k)
     res = res.select(F.col("qid").alias("user_id"), F.col("rank").alias("cut"), F.col("iid").alias("movie_id"), "score")
     kept = res.join(rated, ["user_id", "movie_id"], "left_anti")
     w = Window.partitionBy("user_id").orderBy("cut")

@@ -23,7 +23,9 @@ from reelrank.operators import (
     interest,
     popularity,
     recall,
+    reports,
     samples,
+    text_dump,
     vectors,
 )
 from reelrank.sources import stores
@@ -180,6 +182,16 @@ def read_users_job(spark: SparkSession, folder: str) -> DataFrame:
     return catalog.read_users(Tables(spark, folder).users)
 
 
+def import_text_dump_job(spark: SparkSession, folder: str) -> DataFrame:
+    """An older site's text files as typed tables, and their ratings joined to the movies; broken lines are set aside."""
+    t = Tables(spark, folder)
+    target = run_dir(spark, "text_dump")
+    for name, table in text_dump.typed_tables(text_dump.parse_lines(t.dump_lines)).items():
+        write_table(table, f"{target}/{name}")
+    ratings, movies = (spark.read.parquet(f"{target}/{name}") for name in ("ratings", "movies"))
+    return text_dump.rated_movies(ratings, movies, catalog.movie_info(movies, t.genre_map))
+
+
 # --- catalogue and rating statistics ----------------------------------------
 
 
@@ -686,22 +698,57 @@ def cold_graduation_batch_job(spark: SparkSession, folder: str, limit: int = 100
 # --- embedding models --------------------------------------------------------------
 
 
-def item2vec_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Movie vectors learnt from rating sequences, exported as an id-and-vector table."""
-    from reelrank.models.embeddings import item2vec
+def exported_item2vec(spark: SparkSession, folder: str) -> DataFrame:
+    """Movie vectors learnt from rating sequences, exported as text and imported again."""
+    from reelrank.models import embeddings
 
-    target = run_dir(spark, "item2vec")
-    write_table(item2vec(Inputs(spark, folder).valid), target)
-    return spark.read.parquet(target)
+    movies = embeddings.item2vec(Inputs(spark, folder).valid).withColumnRenamed("movie_id", "id")
+    return exported(spark, "item2vec", embeddings.WORD_VECTOR_SIZE, movies)
+
+
+def exported_als(spark: SparkSession, folder: str) -> DataFrame:
+    """ALS factors of movies and users, exported as text and imported again."""
+    from reelrank.models import embeddings
+
+    factors = embeddings.als_factors(Inputs(spark, folder).valid).withColumnRenamed("factors", "vector")
+    movies, users = (factors.where(F.col("kind") == kind) for kind in ("movie", "user"))
+    return exported(spark, "als", embeddings.ALS_RANK, movies, users)
+
+
+def exported(spark: SparkSession, model: str, length: int, movies: DataFrame, users: DataFrame | None = None) -> DataFrame:
+    """Write vectors as the text tables ``movie_factors`` and ``user_factors``, and import them by the store's rules."""
+    target = run_dir(spark, model)
+    users = movies.limit(0) if users is None else users
+    write_table(vectors.export_table(movies, "movie_id", model), f"{target}/movie_factors.parquet")
+    write_table(vectors.export_table(users, "user_id", model), f"{target}/user_factors.parquet")
+    tables = Tables(spark, target)
+    return vectors.import_vectors(tables.movie_factors, tables.user_factors, length)[0]
+
+
+def item2vec_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Movie vectors learnt from rating sequences, as the vector store reads them."""
+    return vectors.vectors_of(exported_item2vec(spark, folder), "movie", "item2vec", "movie_id")
 
 
 def als_factors_job(spark: SparkSession, folder: str) -> DataFrame:
-    """ALS user and movie factors, exported as id-and-vector tables."""
-    from reelrank.models.embeddings import als_factors
+    """ALS user and movie factors, as the vector store reads them."""
+    return exported_als(spark, folder).select("kind", "id", F.col("vector").alias("factors"))
 
-    target = run_dir(spark, "als_factors")
-    write_table(als_factors(Inputs(spark, folder).valid), target)
-    return spark.read.parquet(target)
+
+def embedding_search_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Vectors trained from ratings, searched for similar movies and for each user's nearest movies."""
+    movies = Tables(spark, folder).movies.select("movie_id", "genres")
+
+    def known(stored: DataFrame, model: str) -> DataFrame:
+        return vectors.vectors_of(stored, "movie", model, "movie_id").join(movies.select("movie_id"), "movie_id", "left_semi")
+
+    als = exported_als(spark, folder)
+    similar = vectors.similar_items(known(exported_item2vec(spark, folder), "item2vec"))
+    nearest = vectors.recall_by_cosine(vectors.vectors_of(als, "user", "als", "user_id"), known(als, "als"))
+    found = similar.select(
+        F.lit("item2vec").alias("source"), F.col("movie_id").alias("id"), "rank", F.col("similar_movie_id").alias("movie_id"), "cosine"
+    ).unionByName(nearest.select(F.lit("als").alias("source"), F.col("user_id").alias("id"), "rank", "movie_id", "cosine"))
+    return found.join(movies, "movie_id").select("source", "id", "rank", "movie_id", "cosine", "genres")
 
 
 # --- bandit and metrics -------------------------------------------------------------
@@ -717,6 +764,30 @@ def exp3_policy_job(spark: SparkSession, folder: str) -> DataFrame:
     return policy
 
 
+def arm_draws_job(spark: SparkSession, folder: str) -> DataFrame:
+    """One exploration arm per user, drawn from the learned policy of the user's segment."""
+    from reelrank.operators import bandit
+
+    log = Tables(spark, folder).bandit_log
+    return bandit.draw_arms(log, bandit.exp3_policy(log))
+
+
+def cold_click_report_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Click rates of cold movies in their first hours, and overall."""
+    inp = Inputs(spark, folder)
+    return reports.cold_click_report(feedback.distinct_events(inp.t.feedback), popularity.cold_pool(inp.enriched))
+
+
+def recall_backtest_job(spark: SparkSession, folder: str) -> DataFrame:
+    """What the recall channels would have found of users' later movies, with lists and profiles from earlier events."""
+    hist = cut_lineage(Inputs(spark, folder).hist)
+    past = hist.where(F.col("position") <= history.TRAIN_END)
+    hot = popularity.hot_lists(popularity.item_popularity(past))
+    profile = interest.profile_snapshot(interest.replay_interest(past), past)
+    tops = profile.select("user_id", interest.top2_expr(F.col("final")).alias("top"))
+    return reports.recall_backtest(hist, hot, tops, history.TRAIN_END)
+
+
 # --- click models ---------------------------------------------------------------------
 
 

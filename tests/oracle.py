@@ -19,6 +19,7 @@ TABLES = [
     "movie_factors",
     "user_factors",
     "bandit_log",
+    "dump_lines",
 ]
 
 
