@@ -46,13 +46,25 @@ FRAME = 16
 LATIN_END = "\u0250"
 #: A blank before another character always starts a new word.
 BORDER = re.compile(r" (?=\S)")
+#: Blanks that start none.
+LOOSE = re.compile(r" (?!\S)")
+#: A single line feed between other characters is a token of its own.
+LINE = re.compile(r"(?<=\S)\n(?=\S)")
+#: A word, maybe the first of its line, and ASCII marks behind it.
+MARKED = re.compile(r"(\n?[^\W\d_]+)([!-/:-@\[-`{-~]+)")
+
+
+def is_plain(word: str) -> bool:
+    """Does ``word`` consist of letters alone, by every version of Unicode?"""
+    return word.isalpha() and (word.isascii() or max(word) < LATIN_END)
 
 
 class WordIds(dict):
     """Token ids, as bytes, of what stands between two borders, with the blank before it.
 
-    A byte-level tokenizer treats these parts of a text separately.  Most are plain words,
-    with a comma or full stop at most, and need no splitting.  Short words are kept while there is ``room``.
+    A byte-level tokenizer treats these parts of a text separately, and in them lines, words
+    and the marks behind words.  Most words need no splitting.  What follows a line feed
+    instead of a blank is kept with it.  Short words are kept while there is ``room``.
     """
 
     def __init__(self, tokenizer: str, room: int = 1_000_000):
@@ -60,7 +72,7 @@ class WordIds(dict):
         whole = Tokenizer.from_str(tokenizer)
         self.split, self.model, self.room = whole.pre_tokenizer.pre_tokenize_str, whole.model, room
         self.kind = token_type(whole.get_vocab_size())
-        self.marks = {mark: self.encode(mark) for mark in ".,"}
+        self.marks = functools.lru_cache(10_000)(self.encode)
         self.written = byte_letters()
 
     def pack(self, words: list[str]) -> bytes:
@@ -70,19 +82,39 @@ class WordIds(dict):
         return self.pack([word for word, _ in self.split(text)])
 
     def __missing__(self, part: str) -> bytes:
-        if (mark := part[-1:]) in self.marks and part[:-1].isalpha():
-            return self[part[:-1]] + self.marks[mark]
-        if part.isalpha() and max(part) < LATIN_END:
+        if "\n" in part and len(lines := LINE.split(part)) > 1:
+            return b"".join([self[lines[0]], *(self[f"\n{line}"] for line in lines[1:])])
+        if (marked := MARKED.fullmatch(part)) and is_plain(marked[1].lstrip("\n")):
+            return self[marked[1]] + self.marks(marked[2])
+        if is_plain(part):
             ids = self.pack([f" {part}".encode().decode("latin-1").translate(self.written)])
         else:
-            ids = self.encode(f" {part}")
+            ids = self.encode(part if part[0] == "\n" else f" {part}")
         if len(part) <= 64 and len(self) < self.room:
             self[part] = ids
         return ids
 
-    def of(self, text: str) -> bytes:
-        first, *rest = BORDER.split(text)
-        return b"".join([self.encode(first), *map(self.__getitem__, rest)])
+    def of(self, texts: list[str], end: bytes) -> list[bytes]:
+        """The ids of each text and ``end``; a word is looked up once for all of them."""
+        firsts, words, counts = [], [], []
+        for text in texts:
+            first, *rest = BORDER.split(text) if LOOSE.search(text) else text.split(" ")
+            firsts.append(self.encode(first))
+            words += rest
+            counts.append(len(rest))
+        coded = pa.array(words, pa.large_string()).dictionary_encode()
+        known = [self[word] for word in coded.dictionary.to_numpy(zero_copy_only=False)]
+        stops = np.cumsum(np.array(counts, np.int64) + 2)
+        heads = np.r_[0, stops[:-1]]
+        order = np.full(stops[-1], len(known) + len(firsts))
+        order[heads] = len(known) + np.arange(len(firsts))
+        between = np.ones(len(order), bool)
+        between[heads] = between[stops - 1] = False
+        order[between] = coded.indices
+        joined = pa.array([*known, *firsts, end], pa.large_binary()).take(pa.array(order))
+        _, offsets, data = joined.buffers()
+        ends = np.frombuffer(offsets, np.int64)[stops].tolist()
+        return [data[a:b].to_pybytes() for a, b in zip([0, *ends], ends)]
 
 
 def token_type(vocabulary: int) -> str:
@@ -227,7 +259,7 @@ def write_records(docs: DataFrame, tokenizer: str, folder: str, end_id: int = 0)
                 out = system.open_output_stream(f"{base}/{name}")
             for part in _groups(pc.fill_null(pc.binary_length(batch["text"]), 0).to_pylist()):
                 rows = batch.slice(part.start, part.stop - part.start)
-                records = [table.of(t or "") + end for t in rows["text"].to_pylist()]
+                records = table.of([t or "" for t in rows["text"].to_pylist()], end)
                 out.write(frame(records))
                 lengths = np.array([len(r) for r in records], np.int64)
                 ends = np.cumsum(lengths + FRAME)

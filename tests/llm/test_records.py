@@ -41,9 +41,9 @@ def test_checksums():
 def test_documents_come_back_in_order(spark, tokenizer, tmp_path):
     random.seed(2)
     # Invented texts with odd blanks, marks, scripts and the name of a special token.
-    odd = [None, "", "  ", " a  b \n c", "\x1c\x85 é　ü\n\n  z's 'll  don't", "<|endoftext|> x", "a" * 70_000, "word " * 50_000]
+    odd = [None, "", "  ", " a  b \n c", "it.\n's a_b²!?\nc\n\nd\n", "l\n" * 9_000, "\x1c\x85 é　ü\n\n  z's 'll  don't", "<|endoftext|> x", "a" * 70_000, "word " * 50_000]
     texts = odd + ["".join(random.choices("etao 's'é漢1 \n\t .", k=300)) for _ in range(200)]
-    rows = [(i * 7 % 208, t, "clash") for i, t in enumerate(texts)] + [(None, "no id", "clash"), (3, "again", "clash"), (3, "again", "clash")]
+    rows = [(i * 11 % 210, t, "clash") for i, t in enumerate(texts)] + [(None, "no id", "clash"), (3, "again", "clash"), (3, "again", "clash")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, file string").repartition(5)
     index = records.write_records(docs, tokenizer, str(tmp_path / "all"), end_id=0)
     whole = Tokenizer.from_str(tokenizer)
