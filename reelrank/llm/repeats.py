@@ -180,11 +180,26 @@ def later_ones(rows: DataFrame, by: list[str], end) -> DataFrame:
     return rows.join(firsts, by).where(place != F.col("first")).select(*PLACE, end.cast("long").alias("end"))
 
 
-def repeated_spans(docs: DataFrame, most: int = 1_000, bucket: int = 1_000) -> DataFrame:
+def join_counts(rows: DataFrame, counts: DataFrame, parts: int = 64, share: int = 1_000) -> DataFrame:
+    """``rows`` with the columns of ``counts`` (key, n and others), one task for each part of a large group.
+
+    Groups over a ``share``th of all rows in ``counts`` are dealt out to ``parts`` tasks.
+    There are fewer than ``share`` of them, so their keys can be broadcast.  ``counts`` is read three times.
+    """
+    limit = (counts.agg(F.sum("n")).first()[0] or 0) // share
+    large = counts.where(F.col("n") > limit).select("key", F.lit(parts).alias("__parts"))
+    part = F.pmod(F.xxhash64(*rows.columns), F.coalesce("__parts", F.lit(1))).cast("int")
+    dealt = rows.join(F.broadcast(large), "key", "left").withColumn("__part", part).drop("__parts")
+    last = F.when(F.col("n") > limit, parts - 1).otherwise(0)
+    return dealt.join(counts.withColumn("__part", F.explode(F.sequence(F.lit(0), last))), ["key", "__part"]).drop("__part")
+
+
+def repeated_spans(docs: DataFrame, most: int = 1_000, bucket: int = 1_000, tasks: int = 20_000) -> DataFrame:
     """``doc_id, version, start, end`` of all that repeats earlier text; spans may overlap.
 
     An anchor text with over ``most`` different snippets, like a common line, would
-    crowd one task.  Its strings are dealt out by their own hash instead.
+    crowd one task.  Its strings are dealt out by their own hash instead.  The others
+    are compared in buckets of about ``bucket`` snippets, which at most ``tasks`` tasks take one after another.
     """
     texts = with_places(docs).select(F.col("__id").alias("doc_id"), F.col("__version").alias("version"), F.col("__bytes").alias("data"))
 
@@ -192,13 +207,13 @@ def repeated_spans(docs: DataFrame, most: int = 1_000, bucket: int = 1_000) -> D
         return snippets(row for batch in batches for row in batch.itertuples(index=False, name=None))
 
     found = texts.mapInPandas(search, SNIPPET)
-    shared = found.groupBy("key").count().where("count > 1").select("key")
-    found = common.stored(found.join(shared, "key", "left_semi"), "repeat_snippets")
+    shared = common.stored(found.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"), "repeat_keys")
+    found = common.stored(join_counts(found, shared).drop("n"), "repeat_snippets")
     copies = later_ones(found, ["key", "variant"], F.col("start") + F.col("strings") + LENGTH - 1)
 
     variants = found.groupBy("key", "variant").agg(F.min(F.struct(*PLACE, "strings")).alias("first"))
-    mixed = variants.groupBy("key").agg(F.count("*").alias("variants")).where("variants > 1")
-    wanted = common.stored(variants.join(mixed, "key").select("key", "variants", "first.*"), "repeat_variants")
+    mixed = common.stored(variants.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"), "repeat_mixed_keys")
+    wanted = common.stored(join_counts(variants, mixed).select("key", F.col("n").alias("variants"), "first.*"), "repeat_variants")
     buckets = wanted.count() // bucket + 1
     by_text = wanted.groupBy("doc_id", "version").agg(F.collect_list(F.struct("key", "variants", "start", "strings")).alias("parts"))
 
@@ -223,8 +238,8 @@ def repeated_spans(docs: DataFrame, most: int = 1_000, bucket: int = 1_000) -> D
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         return repeated_strings(list(rows["data"]), rows[PLACE])
 
-    # The number of tasks follows the work, which is large for few bytes.
-    few = pieces.where("data is not null").withColumn("bucket", F.pmod(F.xxhash64("key"), F.lit(buckets))).repartition(buckets, "bucket")
+    # The number of tasks follows the work, which is large for few bytes, up to what a cluster can schedule.
+    few = pieces.where("data is not null").withColumn("bucket", F.pmod(F.xxhash64("key"), F.lit(buckets))).repartition(min(buckets, tasks), "bucket")
     return copies.union(few.groupBy("bucket").applyInPandas(compare, "doc_id long, version int, start long, end long")).union(crowded)
 
 

@@ -137,9 +137,18 @@ def test_repeated_passages(spark):
     want = plain_repeats(enumerate(texts))
     assert {r.doc_id: bytes(r.kept) for r in repeats.remove_repeats(docs).collect()} == want
     assert repeats.remove_repeats(docs.limit(0)).count() == 0
-    crowded = repeats.repeated_spans(docs, most=3).select("doc_id", F.explode(F.sequence("start", F.col("end") - 1)).alias("at")).distinct()
-    gone = {r.doc_id: r["count"] for r in crowded.groupBy("doc_id").count().collect()}
-    assert gone == {i: len((texts[i] or "").encode()) - len(k) for i, k in want.items() if len((texts[i] or "").encode()) > len(k)}
+    for spans in (repeats.repeated_spans(docs, most=3), repeats.repeated_spans(docs, bucket=1, tasks=3)):
+        places = spans.select("doc_id", F.explode(F.sequence("start", F.col("end") - 1)).alias("at")).distinct()
+        gone = {r.doc_id: r["count"] for r in places.groupBy("doc_id").count().collect()}
+        assert gone == {i: len((texts[i] or "").encode()) - len(k) for i, k in want.items() if len((texts[i] or "").encode()) > len(k)}
+
+
+def test_large_groups_are_dealt_out(spark):
+    rows = spark.range(5_000).select(F.when(F.col("id") < 3_000, 0).otherwise(F.col("id") % 700).alias("key"), "id")
+    counts = rows.groupBy("key").agg(F.count("*").alias("n")).where("n > 2")
+    joined = repeats.join_counts(rows, counts, parts=16)
+    assert joined.count() == joined.select("id").distinct().count() == rows.join(counts, "key").count()
+    assert joined.where("key = 0").select(F.spark_partition_id().alias("task")).distinct().count() > 1
 
 
 def test_fixity_audit(spark):
