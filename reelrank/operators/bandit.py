@@ -40,12 +40,15 @@ def exp3_policy(log: DataFrame, arms: int = ARMS, gamma: float | None = None) ->
         F.coalesce("n_rows", F.lit(0)).cast("bigint").alias("n_rows"),
         F.coalesce("s", F.lit(0.0)).alias("reward_sum"),
     )
-    seg = Window.partitionBy("segment")
+    return with_probability(full, ["segment"], arms, gamma).select("segment", "arm", "n_rows", "reward_sum", "p")
+
+
+def with_probability(sums: DataFrame, by: list[str], arms: int, gamma: float) -> DataFrame:
+    """Add ``p``, the arm's probability among those of its group, from ``reward_sum``."""
+    group = Window.partitionBy(*by)
     logw = F.col("reward_sum") * (gamma / arms)
-    w = F.exp(logw - F.max(logw).over(seg))
-    with_w = full.withColumn("_w", w)
-    p = (1 - gamma) * F.col("_w") / F.sum("_w").over(seg) + gamma / arms
-    return with_w.select("segment", "arm", "n_rows", "reward_sum", p.alias("p"))
+    with_w = sums.withColumn("_w", F.exp(logw - F.max(logw).over(group)))
+    return with_w.withColumn("p", (1 - gamma) * F.col("_w") / F.sum("_w").over(group) + gamma / arms).drop("_w")
 
 
 def draw_arms(log: DataFrame, policy: DataFrame, seed: int = 42) -> DataFrame:
@@ -68,6 +71,39 @@ def draw_arms(log: DataFrame, policy: DataFrame, seed: int = 42) -> DataFrame:
     )
 
 
+def policy_backtest(log: DataFrame, arms: int = ARMS, gamma: float | None = None) -> DataFrame:
+    """What the learned policy would have earned each day, beside uniform draws and the best fixed arms.
+
+    Each day's policy is learned from earlier days alone.  Rewards are weighted by the inverse
+    propensity of the logged arm.  ``regret`` is what the best arm of each segment earned more, up to the day.
+    Everything follows from one sum for each day, segment and arm, so the log is read once.
+    """
+    gamma = default_gamma(arms) if gamma is None else gamma
+    utc_day = F.date_from_unix_date(F.floor(F.unix_seconds("logged_at") / 86_400).cast("int"))
+    sums = usable(log).groupBy(utc_day.alias("day"), "segment", "arm").agg(
+        F.count("*").alias("n"), F.sum(F.col("reward") / F.col("propensity")).alias("s")
+    )
+    every_arm = F.explode(F.sequence(F.lit(0), F.lit(arms - 1))).alias("arm")
+    full = sums.select("day", "segment").distinct().select("day", "segment", every_arm).join(sums, ["day", "segment", "arm"], "left").fillna(0, ["n", "s"])
+    one_arm = Window.partitionBy("segment", "arm")
+    earlier = one_arm.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    learned = with_probability(full.withColumn("reward_sum", F.coalesce(F.sum("s").over(earlier), F.lit(0.0))), ["day", "segment"], arms, gamma)
+    most = F.max(F.struct("total", -F.col("arm"))).over(Window.partitionBy("segment"))
+    judged = learned.withColumn("total", F.sum("s").over(one_arm)).withColumn("is_best", most == F.struct("total", -F.col("arm")))
+    chances = {"exp3": F.col("p"), "uniform": F.lit(1 / arms), "best_arm": F.col("is_best").cast("double")}
+    days = judged.groupBy("day").agg(F.sum("n").alias("n_rounds"), *(F.sum(q * F.col("s")).alias(policy) for policy, q in chances.items()))
+    rewards = F.explode(F.array(*(F.struct(F.lit(policy).alias("policy"), F.col(policy).alias("reward")) for policy in chances)))
+    so_far = Window.partitionBy("policy").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    return days.select("day", "n_rounds", "best_arm", rewards.alias("r")).select("day", "n_rounds", "best_arm", "r.*").select(
+        "day",
+        "policy",
+        "n_rounds",
+        "reward",
+        (F.col("reward") / F.col("n_rounds")).alias("click_rate"),
+        F.sum(F.col("best_arm") - F.col("reward")).over(so_far).alias("regret"),
+    )
+
+
 EXP3_POLICY_SQL = f"""
 WITH r AS (
   SELECT * FROM bandit_log

@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrank.operators.feedback import DISTINCT_EVENTS_SQL
+from reelrank.operators.history import blend_of, with_shares
 from reelrank.operators.popularity import COLD_POOL_SQL
 
 #: Hours that each period covers from a movie's first showing.
 PERIODS = {"hour": 1, "three_hours": 3, "day": 24, "all": None}
 
+#: Bands of positions in a history, by their first.
+BANDS = {"1-9": 1, "10-19": 10, "20-49": 20, "50+": 50}
+#: A user's interest vectors, by the position from which they exist.
+VECTORS = {"current": 1, "final": 1, "share_10": 10, "blend": 10, "share_20": 20, "share_50": 50}
+
 
 def cold_click_report(events: DataFrame, pool: DataFrame) -> DataFrame:
     """Showings and clicks of each movie in ``pool`` in the periods after it was first shown.
@@ -84,6 +90,46 @@ def recall_backtest(hist: DataFrame, hot: DataFrame, tops: DataFrame, last_past:
     )
 
 
+def interest_backtest(trace: DataFrame) -> DataFrame:
+    """How often each interest vector, as it stood before an event, put the event's category first or second.
+
+    ``trace`` has an event's category, ``weights_before`` and ``final``, the vector after it.  Events
+    without a category test nothing.  Ties, at four decimals, go to the lower category.
+    """
+    by_user = Window.partitionBy("user_id").orderBy("position")
+    events = with_shares(trace.select("user_id", "position", "category", F.col("weights_before").alias("current"), "final"))
+    events = events.withColumns({"final": F.lag("final").over(by_user), "blend": blend_of(*(F.col(f"share_{n}") for n in (10, 20, 50)))})
+
+    def ahead(vector: str) -> Column:
+        """Number of categories that the vector prefers to the event's."""
+        values = F.transform(vector, lambda x: F.floor(x * 10_000 + 0.5))
+        own = F.get(values, F.col("category") - 1)
+        before = F.transform(values, lambda x, i: (x > own) | ((x == own) & (i < F.col("category") - 1)))
+        return F.array_size(F.filter(before, lambda x: x))
+
+    places = events.where("category is not null and position > 0").select("position", *(ahead(v).alias(v) for v in VECTORS))
+    band = F.lit(None)
+    for name, first in BANDS.items():
+        band = F.when(F.col("position") >= first, name).otherwise(band)
+    hits = (F.struct(F.count_if(F.col(v) == 0).alias("n_top1"), F.count_if(F.col(v) <= 1).alias("n_top2")).alias(v) for v in VECTORS)
+    counts = places.groupBy(band.alias("band")).agg(F.count("*").alias("n"), *hits)
+    found = F.explode(F.array(*(F.struct(F.lit(v).alias("vector"), F.col(v)["n_top1"].alias("n_top1"), F.col(v)["n_top2"].alias("n_top2")) for v in VECTORS)))
+    pairs = [(b, v) for b, first in BANDS.items() for v, start in VECTORS.items() if start <= first]
+    rows = trace.sparkSession.createDataFrame(pairs, "band string, vector string").join(
+        counts.select("band", "n", found.alias("r")).select("band", "n", "r.*"), ["band", "vector"], "left"
+    )
+    n, top1, top2 = (F.coalesce(c, F.lit(0)) for c in ("n", "n_top1", "n_top2"))
+    return rows.select(
+        "band",
+        "vector",
+        n.alias("n_events"),
+        top1.alias("n_top1"),
+        top2.alias("n_top2"),
+        F.when(n > 0, top1 / n).alias("top1_rate"),
+        F.when(n > 0, top2 / n).alias("top2_rate"),
+    )
+
+
 COLD_CLICK_REPORT_SQL = f"""
 WITH e AS ({DISTINCT_EVENTS_SQL}),
 s AS (

@@ -772,6 +772,18 @@ def arm_draws_job(spark: SparkSession, folder: str) -> DataFrame:
     return bandit.draw_arms(log, bandit.exp3_policy(log))
 
 
+def policy_backtest_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Rewards and regret, day by day, of the arm policy learned from earlier days."""
+    from reelrank.operators import bandit
+
+    return bandit.policy_backtest(Tables(spark, folder).bandit_log)
+
+
+def interest_backtest_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Which interest vector best foretells the category of a user's next movie."""
+    return reports.interest_backtest(Inputs(spark, folder).trace)
+
+
 def cold_click_report_job(spark: SparkSession, folder: str) -> DataFrame:
     """Click rates of cold movies in their first hours, and overall."""
     inp = Inputs(spark, folder)
