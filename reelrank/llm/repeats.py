@@ -59,7 +59,7 @@ def anchors(data: bytes, border: np.ndarray) -> tuple[np.ndarray, ...]:
     return first, last, at[first], h[at[first]].view(np.int64)
 
 
-def snippets(rows: Iterator[tuple[int, int, bytes]]) -> Iterator[pd.DataFrame]:
+def snippets(rows: Iterator[tuple[int, int, bytes]], keys_only: bool = False) -> Iterator[pd.DataFrame]:
     """Snippets of the texts (id, version, bytes), many short texts or a part of a long one at a time."""
     def cut(parts: list[tuple[int, int, int, bytes]]) -> pd.DataFrame:
         data = b"".join(p[3] for p in parts)
@@ -69,6 +69,8 @@ def snippets(rows: Iterator[tuple[int, int, bytes]]) -> Iterator[pd.DataFrame]:
         np.add.at(edge, begin + lengths - LENGTH + 1, 1)
         np.add.at(edge, begin + lengths, -1)
         first, last, at, key = anchors(data, np.cumsum(edge)[: len(data) - LENGTH + 1] > 0)
+        if keys_only:
+            return pd.DataFrame({"key": key})
         own = np.searchsorted(begin, first, "right") - 1
         text = [xxhash.xxh3_64_intdigest(data[a : b + LENGTH], c - a) for a, b, c in zip(first.tolist(), last.tolist(), at.tolist())]
         ids, versions, offsets = (np.array([p[k] for p in parts], np.int64) for k in range(3))
@@ -203,11 +205,12 @@ def repeated_spans(docs: DataFrame, most: int = 1_000, bucket: int = 1_000, task
     """
     texts = with_places(docs).select(F.col("__id").alias("doc_id"), F.col("__version").alias("version"), F.col("__bytes").alias("data"))
 
-    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        return snippets(row for batch in batches for row in batch.itertuples(index=False, name=None))
+    def search(batches: Iterator[pd.DataFrame], keys_only: bool = False) -> Iterator[pd.DataFrame]:
+        return snippets((row for batch in batches for row in batch.itertuples(index=False, name=None)), keys_only)
 
     found = texts.mapInPandas(search, SNIPPET)
-    shared = common.stored(found.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"), "repeat_keys")
+    keys = texts.mapInPandas(lambda batches: search(batches, keys_only=True), "key long")
+    shared = common.stored(keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"), "repeat_keys")
     found = common.stored(join_counts(found, shared).drop("n"), "repeat_snippets")
     copies = later_ones(found, ["key", "variant"], F.col("start") + F.col("strings") + LENGTH - 1)
 
