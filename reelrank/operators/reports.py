@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelrank import NUM_CATEGORIES
 from reelrank.operators.feedback import DISTINCT_EVENTS_SQL
 from reelrank.operators.history import blend_of, with_shares
 from reelrank.operators.popularity import COLD_POOL_SQL
+from reelrank.sources.workspace import cut_lineage
 
 #: Hours that each period covers from a movie's first showing.
 PERIODS = {"hour": 1, "three_hours": 3, "day": 24, "all": None}
@@ -93,21 +95,29 @@ def recall_backtest(hist: DataFrame, hot: DataFrame, tops: DataFrame, last_past:
 def interest_backtest(trace: DataFrame) -> DataFrame:
     """How often each interest vector, as it stood before an event, put the event's category first or second.
 
-    ``trace`` has an event's category, ``weights_before`` and ``final``, the vector after it.  Events
-    without a category test nothing.  Ties, at four decimals, go to the lower category.
+    ``trace`` has an event's category, ``weights_before`` and the ``top_interests`` by the final
+    vector before it.  Events without a category test nothing.  Ties, at four decimals, go to the
+    lower category.
     """
-    by_user = Window.partitionBy("user_id").orderBy("position")
-    events = with_shares(trace.select("user_id", "position", "category", F.col("weights_before").alias("current"), "final"))
-    events = events.withColumns({"final": F.lag("final").over(by_user), "blend": blend_of(*(F.col(f"share_{n}") for n in (10, 20, 50)))})
 
-    def ahead(vector: str) -> Column:
+    def ahead(vector: Column) -> Column:
         """Number of categories that the vector prefers to the event's."""
-        values = F.transform(vector, lambda x: F.floor(x * 10_000 + 0.5))
-        own = F.get(values, F.col("category") - 1)
-        before = F.transform(values, lambda x, i: (x > own) | ((x == own) & (i < F.col("category") - 1)))
-        return F.array_size(F.filter(before, lambda x: x))
-
-    places = events.where("category is not null and position > 0").select("position", *(ahead(v).alias(v) for v in VECTORS))
+        values = [F.floor(vector[i] * 10_000 + 0.5) for i in range(NUM_CATEGORIES)]
+        own = F.coalesce(*(F.when(F.col("category") == i + 1, x) for i, x in enumerate(values)))
+        return sum((((x > own) | ((x == own) & (F.col("category") > i + 1))).cast("int") for i, x in enumerate(values)), F.lit(0))
+
+    # The vectors of the trace become places first, so that no vector is shuffled.
+    placed = trace.select(
+        "user_id",
+        "position",
+        "category",
+        ahead(F.col("weights_before")).alias("current"),
+        F.when(F.get("top_interests", F.lit(0)) == F.col("category"), 0).when(F.get("top_interests", F.lit(1)) == F.col("category"), 1).otherwise(2).alias("final"),
+    )
+    events = with_shares(placed).withColumn("blend", blend_of(*(F.col(f"share_{n}") for n in (10, 20, 50))))
+    # Stored, because each vector is compared many times and would be computed anew each time.
+    events = cut_lineage(events.where("category is not null and position > 0"))
+    places = events.select("position", *(F.col(v) if v in placed.columns else ahead(F.col(v)).alias(v) for v in VECTORS))
     band = F.lit(None)
     for name, first in BANDS.items():
         band = F.when(F.col("position") >= first, name).otherwise(band)

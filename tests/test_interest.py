@@ -204,3 +204,12 @@ HISTORY_CASES = [
 @pytest.mark.parametrize("job,sql", HISTORY_CASES, ids=[c[0].__name__ for c in HISTORY_CASES])
 def test_history_matches_sql(spark, odd, job, sql):
     assert assert_same(job(spark, odd), odd, sql) > 0
+
+
+def test_trace_returns_only_the_wanted_vectors(spark):
+    rows = [(1, p, 10 + p, 1 + p % 9) for p in range(12)]
+    hist = spark.createDataFrame(rows, "user_id long, position int, movie_id long, category int")
+    whole, part = interest.interest_trace(hist), interest.interest_trace(hist, vectors=("final",))
+    columns = ["user_id", "position", "movie_id", "category", "final", "top_interests"]
+    assert part.columns == columns
+    assert part.orderBy("position").collect() == whole.select(columns).orderBy("position").collect()
