@@ -65,3 +65,8 @@ def test_shuffle_batches_cover_each_row_once(spark, sf01):
     assert sizes == 0
     again = samples.shuffle_batches(rows, batch_size=512, epochs=2, seed=7)
     assert batches.exceptAll(again).count() == 0
+
+
+def test_samples_shuffle_no_row_per_slot(spark, sf01):
+    plan = jobs.Inputs(spark, sf01).samples._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Generate explode") < plan.index("Join"), "slots become rows after the last join"
