@@ -1,8 +1,10 @@
 """Vector import and exact blocked top-k search against DuckDB statements."""
 
 import datetime as dt
+import tracemalloc
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -50,6 +52,20 @@ def test_tasks_do_not_grow_with_block_pairs(spark):
     assert pairs.rdd.getNumPartitions() <= 4 * spark.sparkContext.defaultParallelism
 
 
+def test_memory_does_not_grow_with_the_item_block():
+    rng = np.random.default_rng(2)
+    q, items = rng.normal(size=(256, 4)), rng.normal(size=(60_000, 4))
+    pair = pd.DataFrame({"q_block": [0], "q_ids": [np.arange(256)], "q_vecs": [q.ravel()], "i_ids": [np.arange(60_000)], "i_vecs": [items.ravel()]})
+    tracemalloc.start()
+    found = pd.concat(vectors._score_blocks(5, 6, False)([pair]))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 100 << 20
+    for query in (0, 100, 255):
+        scores = np.floor(items @ q[query] * 1e6 + 0.5) / 1e6
+        assert found[found["qid"] == query]["iid"].tolist() == np.lexsort((np.arange(60_000), -scores))[:5].tolist()
+
+
 def test_trained_vectors_find_neighbours(spark, tmp_path):
     """Made-up ratings: each user watches one of five groups of ten movies, and likes it."""
     rng = np.random.default_rng(3)
