@@ -2,13 +2,14 @@
 
 The patterns find well-formed addresses and numbers.  A linear-chain conditional
 random field over the shapes of words finds the same kinds of data in looser
-notation.  It is trained on a small labelled table (``personal_examples``) and decoded
-by Viterbi.
+notation.  It is trained on a small labelled table (``personal_examples``) and tags
+every word of a text, decoded by Viterbi.
 """
 
 from __future__ import annotations
 
 import re
+import string
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -25,7 +26,9 @@ KINDS = personal_examples.KINDS
 #: Outside, then the first and the later words of each kind.
 TAGS = 1 + 2 * len(KINDS)
 FEATURES = 1 << 14
-NEAR = 3
+#: Texts whose words a Python worker holds at once, and words that it scores at once.
+ROWS = 256
+BLOCK = 1 << 14
 
 LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
@@ -33,10 +36,12 @@ IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
-MARKED = re.compile(r"[0-9@]|\bdot\b")
+#: What every well-formed span holds.
+MARKED = re.compile(r"[0-9@]")
 #: Words that stand for a mark in addresses.
 SPOKEN = ("at", "dot")
 DIGITS = re.compile(r"[0-9]")
+OUTLINE = str.maketrans(string.ascii_letters, "a" * 26 + "A" * 26)
 
 Span = tuple[int, int, int]  # kind, start, end
 
@@ -72,31 +77,66 @@ def well_formed(text: str) -> list[Span]:
     return found
 
 
+def _said(word: str) -> str:
+    return word.strip("()[]{}<>,").lower()
+
+
 def _shape(word: str) -> str:
     """Letters as a or A, digits as 9, runs of either cut after four; a spoken mark as itself."""
-    if (said := word.strip("()[]{}<>,").lower()) in SPOKEN:
+    if (said := _said(word)) in SPOKEN:
         return said
     word = re.sub(r"[0-9]", "9", re.sub(r"[^\W\d_]", "a", re.sub(r"[A-Z]", "A", word)))
     return re.sub(r"(.)\1{4,}", r"\1\1\1\1", word)
 
 
-def _features(words: list[str]) -> np.ndarray:
-    """Hashed features of each word: its shape, its neighbours' shapes and what its number could be."""
-    shapes = ["", *(_shape(w) for w in words), ""]
-    rows = []
-    for k, word in enumerate(words, 1):
+class WordCodes(dict):
+    """Hashes of a word's shape, its rough shape and what its number could be, in one number of 63 bits.
+
+    Codes are kept while there is ``room``, as most words of a text are common ones.
+    """
+
+    def __init__(self, room: int = 200_000):
+        super().__init__()
+        self.room = room
+
+    def __missing__(self, word: str) -> int:
+        # Words of plain letters and marks share the code of their outline, of which there are few.
+        outline = word.translate(OUTLINE) if word.isascii() and not DIGITS.search(word) and _said(word) not in SPOKEN else word
+        code = self.code(word) if outline == word else self[outline]
+        if len(self) < self.room and len(word) <= 64:
+            self[word] = code
+        return code
+
+    @staticmethod
+    def code(word: str) -> int:
+        shape = _shape(word)
         digits = "".join(DIGITS.findall(word))
         parts = word.strip(".,;:()").split(".")
         valid = f"{min(len(digits), 20)} {13 <= len(digits) <= 19 and personal_examples.luhn(digits)} {len(parts) == 4 and all(p.isascii() and p.isdigit() and _byte(p) for p in parts)}"
-        rough = re.sub(r"(.)\1+", r"\1", shapes[k])
-        own = (shapes[k], f"r{rough}", f"v{valid}", f"<{shapes[k - 1]}", f">{shapes[k + 1]}", f"<>{rough}|{shapes[k - 1]}|{shapes[k + 1]}")
-        rows.append([zlib.crc32(f.encode("utf-8", "replace")) % FEATURES for f in own])
-    return np.array(rows, np.int64).reshape(-1, 6)
+        code = 0
+        for part in (shape, re.sub(r"(.)\1+", r"\1", shape), valid):
+            code = code << 21 | zlib.crc32(part.encode("utf-8", "replace")) >> 11
+        return code
+
+
+CODES = WordCodes()
+
+
+def _features(words: list[str]) -> np.ndarray:
+    """Hashed features of each word: its shape, its neighbours' shapes and what its number could be."""
+    codes = np.zeros(len(words) + 2, np.uint64)
+    codes[1:-1] = np.fromiter(map(CODES.__getitem__, words), np.uint64, len(words))
+    part = np.uint64((1 << 21) - 1)
+    shape, rough, valid = codes >> np.uint64(42), codes >> np.uint64(21) & part, codes & part
+    before, own, after = shape[:-2], rough[1:-1], shape[2:]
+    columns = (shape[1:-1], own, valid[1:-1], before, after, own | before << np.uint64(21) | after << np.uint64(42))
+    spread = [(c + np.uint64(k)) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(k << 60) for k, c in enumerate(columns)]
+    return (np.stack(spread, axis=1) >> np.uint64(50)).astype(np.uint16)
 
 
 @dataclass
 class Chains:
-    """Runs of words near a digit or an ``@``; all other words are outside by definition."""
+    """Runs of words that are tagged together."""
 
     features: np.ndarray  # of all words, run after run
     first: np.ndarray
@@ -104,24 +144,18 @@ class Chains:
 
     def steps(self) -> Iterator[np.ndarray]:
         """The words at place 0, 1, ... of the runs that have one."""
-        for at in range(self.length.max(initial=0)):
-            yield self.first[: np.searchsorted(-self.length, -at, "left")] + at
+        yield from _steps(self.first, self.length)
+
+
+def _steps(first: np.ndarray, length: np.ndarray) -> Iterator[np.ndarray]:
+    for at in range(length.max(initial=0)):
+        yield first[: np.searchsorted(-length, -at, "left")] + at
 
 
 def runs(text: str) -> list[list[tuple[int, int]]]:
-    """Places of the words in each run of ``text``."""
-    if not MARKED.search(text):
-        return []
+    """Places of the words in each run of ``text``: one run with all of them."""
     words = [m.span() for m in WORDS.finditer(text)]
-    marked = [k for k, (a, b) in enumerate(words) if MARKED.search(text, a, b)]
-    found: list[list[int]] = []
-    for k in marked:
-        low, high = max(0, k - NEAR), min(len(words), k + NEAR + 1)
-        if found and low <= found[-1][1]:
-            found[-1][1] = high
-        else:
-            found.append([low, high])
-    return [words[a:b] for a, b in found]
+    return [words] if words else []
 
 
 def chains(texts: list[tuple[str, list[tuple[int, int]]]]) -> Chains:
@@ -130,7 +164,7 @@ def chains(texts: list[tuple[str, list[tuple[int, int]]]]) -> Chains:
     order = np.argsort(-length, kind="stable")
     features = [_features([t[a:b] for a, b in r]) for t, r in texts]
     first = np.cumsum(length) - length
-    return Chains(np.concatenate([np.zeros((0, 6), np.int64), *features]), first[order], length[order])
+    return Chains(np.concatenate([np.zeros((0, 6), np.uint16), *features]), first[order], length[order])
 
 
 @dataclass
@@ -141,18 +175,55 @@ class Field:
     move: np.ndarray
 
     def viterbi(self, data: Chains) -> np.ndarray:
-        """The likeliest tag of each word."""
-        score = self.emit[data.features].sum(axis=1)
-        back, steps = np.zeros(score.shape, np.int64), list(data.steps())
+        """The likeliest tag of each word.
+
+        Words that no stretch of other tags can win are outside, whatever those tags are.
+        So the likeliest tags of all words are found from the words in doubt alone.
+        """
+        n = len(data.features)
+        still = self.move[0, 0]
+        inner = (self.move[1:, 1:] - still).max()
+        edges = max(0, (self.move[0, 1:] - still).max()) + max(0, (self.move[1:, 0] - still).max()) - inner
+        won = np.empty(n)
+        for at in range(0, n, BLOCK):
+            score = self.scores(data.features[at : at + BLOCK])
+            won[at : at + BLOCK] = score[:, 1:].max(axis=1) - score[:, 0] + inner
+        # The best stretch around a word: sums up to its end less the least sum before it, and likewise after it.
+        sums = np.r_[0, np.cumsum(won)]
+        most = np.maximum.accumulate(sums[:0:-1])[::-1] - np.minimum.accumulate(sums[:-1])
+        word = np.nonzero(most + edges > -1e-6)[0]
+        tags = np.zeros(n, np.int64)
+        if not len(word):
+            return tags
+        score = self.scores(data.features[word])
+        starts, ends = np.zeros(n + 1, bool), np.zeros(n + 1, bool)
+        starts[data.first], ends[data.first + data.length] = True, True
+        # A word in doubt goes on with the one before if that is in doubt too and of the same run.
+        new = np.r_[True, (np.diff(word) > 1) | starts[word[1:]]]
+        last = np.r_[new[1:], True]
+        score[new & ~starts[word]] += self.move[0]
+        score[last & ~ends[word + 1]] += self.move[:, 0]
+        first = np.nonzero(new)[0]
+        length = np.diff(np.r_[first, len(word)])
+        order = np.argsort(-length, kind="stable")
+        back, steps = np.zeros(score.shape, np.int8), list(_steps(first[order], length[order]))
         for before, now in zip(steps, steps[1:]):
             ways = score[before[: len(now)], :, None] + self.move
             back[now] = ways.argmax(axis=1)
             score[now] += ways.max(axis=1)
-        tags = score.argmax(axis=1)
+        found = score.argmax(axis=1)
         for before, now in zip(steps[-2::-1], steps[:0:-1]):
-            tags[before[: len(now)]] = back[now, tags[now]]
+            found[before[: len(now)]] = back[now, found[now]]
+        tags[word] = found
         return tags
 
+    def scores(self, features: np.ndarray) -> np.ndarray:
+        """What the features of each word say for each tag."""
+        total = self.emit[features[:, 0]]
+        for column in features.T[1:]:
+            total += self.emit[column]
+        return total
+
     def gradient(self, data: Chains, tags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Of the log-likelihood of ``tags``, by the forward and backward sums."""
         def total(x: np.ndarray, axis: int) -> np.ndarray:
@@ -231,7 +302,7 @@ def _spans(run: list[tuple[int, int]], tags: np.ndarray, text: str) -> list[Span
     for (a, b), tag in zip(run, tags):
         if tag:
             kind, later = divmod(int(tag) - 1, 2)
-            if later and found and found[-1][0] == kind and not text[found[-1][2] : a].strip():
+            if later and found and found[-1][0] == kind and not WORDS.search(text, found[-1][2], a):
                 found[-1] = (kind, found[-1][1], b)
             else:
                 found.append((kind, a, b))
@@ -246,13 +317,14 @@ def _spans(run: list[tuple[int, int]], tags: np.ndarray, text: str) -> list[Span
 
 def find_all(texts: list[str], field: Field) -> list[tuple[list[Span], list[Span]]]:
     """For each text: well-formed spans, and the further ones that the field finds beside them."""
-    marked = [(k, t, r) for k, t in enumerate(texts) for r in runs(t)]
-    data = chains([(t, r) for _, t, r in marked])
-    tags, at = field.viterbi(data), 0
+    told = [(k, t, r) for k, t in enumerate(texts) for r in runs(t)]
+    tags, at = field.viterbi(chains([(t, r) for _, t, r in told])), 0
     found = [(well_formed(t) if MARKED.search(t) else [], []) for t in texts]
-    for k, text, run in marked:
+    for k, text, run in told:
         base, more = found[k]
-        more += [s for s in _spans(run, tags[at : at + len(run)], text) if not any(s[1] < b and a < s[2] for _, a, b in base)]
+        tagged = np.nonzero(tags[at : at + len(run)])[0]
+        spans = _spans([run[i] for i in tagged], tags[at + tagged], text)
+        more += [s for s in spans if not any(s[1] < b and a < s[2] for _, a, b in base)]
         at += len(run)
     return found
 
@@ -271,7 +343,7 @@ def find(docs: DataFrame, field: Field) -> DataFrame:
     def search(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         named = lambda spans: [{"kind": KINDS[k], "start": a, "end": b} for k, a, b in sorted(spans)]
         for batch in texts:
-            found = find_all([t or "" for t in batch], shared.value)
+            found = [f for at in range(0, len(batch), ROWS) for f in find_all([t or "" for t in batch[at : at + ROWS]], shared.value)]
             yield pd.DataFrame({"well_formed": [named(b) for b, _ in found], "loose": [named(m) for _, m in found]})
 
     found = docs.withColumn("__found", search("text"))

@@ -2,7 +2,7 @@
 
 In a line, ``{kind:...}`` marks a span.  Each line is told several times with other
 digits and names: ``9`` stands for any digit and ``N`` for a name.  Lines without marks
-show numbers that are nobody's data.
+show prose, numbers and broken text that are nobody's data.
 """
 
 from __future__ import annotations
@@ -13,6 +13,8 @@ import re
 LINES = """\
 write to {email:N at N dot org} if you want to join
 mail {email:N (at) N.com} before friday
+{email:N (at) N.com} is the address of N
+{email:N.N [at] N.org} will answer, or N
 her address is {email:N [at] N [dot] net}, as always
 contact {email:N.N at N dot co dot uk} for the keys
 reach me under {email:N@ N.org} or at home
@@ -48,6 +50,17 @@ section 9 (9) of 99 pages, see table 9-9
 the score was 9-9 and later 99 : 99 at half time
 licence 9.9 of 2099 holds for all 99 parts
 a red dot at the end of the line of 99 trees
+the boat lay still in the grey harbour of N, and nobody on the shore spoke a word.
+They waited at the gate. Nobody came! Was it too late? At dawn N and N went home.
+look at this: the house at the end of the road (at least its roof) is still there
+she sat at home; he was at work. "Not at all," said N, and they laughed at it
+N is the name of a river - and of a town, a street, and a hill in the north.
+first line
+Second Line Of The Title: N and the N
+And*** the%%% N$$$ at### river&&& of### N.*** It%%% wa$$$ N&&& to%%% at*** N,### end$$$
+see www.N.com or N.org for more, or look at N.com at any time
+the file N.txt is at N/N.py and the class is N.N(N) with @N above it
+# N @ N | N <N> at [N] == N; return N.N at N
 """.splitlines()
 NAMES = "anna bruno carla dmitri elif farah goran hanna igor june kofi lena marta nils olga pavel river stone cloud maple".split()
 KINDS = ("email", "ip", "card", "phone")

@@ -107,6 +107,28 @@ def test_field_finds_loose_notation(spark):
     assert sum(sorted(a + b) == sorted(spans) for (a, b), (_, spans) in zip(found, held_out)) > 0.9 * len(held_out)
 
 
+def test_field_reads_words_far_from_digits_and_marks():
+    field = personal_data.train(personal_examples.examples())
+    # An invented person, and broken prose made up for the test.
+    text = "They met at noon. " * 50 + "So kim (at) works.com will know. " + "At*** the%%% river&&& of### it.$$$ " * 50
+    assert [(k, text[a:b]) for k, a, b in personal_data.find_all([text], field)[0][1]] == [(0, "kim (at) works.com")]
+    # Words that are left out as safe are those that a search over all words puts outside too.
+    rng = np.random.default_rng(2)
+    for shift in (0, 2, 4, 6):
+        field = personal_data.Field(rng.normal(size=(personal_data.FEATURES, personal_data.TAGS)), rng.normal(size=(personal_data.TAGS,) * 2))
+        field.emit[:, 0] += shift / 3
+        texts = [" ".join(rng.choice(["a", "bb", "C.", "(d)", "5"], size=n)) for n in (40, 7, 1)]
+        data = personal_data.chains([(t, r) for t in texts for r in personal_data.runs(t)])
+        own, tags, at = field.scores(data.features), field.viterbi(data), 0
+        for n in (40, 7, 1):
+            best = own[at]
+            for k in range(1, n):
+                best = (best[:, None] + field.move).max(axis=0) + own[at + k]
+            way = tags[at : at + n]
+            assert np.isclose(own[np.arange(at, at + n), way].sum() + field.move[way[:-1], way[1:]].sum(), best.max())
+            at += n
+
+
 def test_url_rules(spark):
     urls = {
         "https://Sub.Example.NET/en/1": ("sub.example.net", "/en/1", "example.net/en/", "allow"),
