@@ -5,7 +5,7 @@ import hashlib
 import pytest
 from pyspark.sql import functions as F
 
-from reelrank.operators import exposure, feedback, recall
+from reelrank.operators import exposure, feed, feedback, recall
 from reelrank.plans import jobs
 from tests.oracle import assert_same
 
@@ -88,3 +88,24 @@ def test_explore_popular_rows(spark, odd):
         best = [m for m in lists.get(category, []) if (user, m[0]) not in skip][:2]
         expected += [(user, k, category, *m) for k, m in enumerate(best, 1)]
     assert sorted(map(tuple, jobs.explore_popular_job(spark, odd).collect())) == sorted(expected)
+
+
+def test_merged_feed_goes_round_the_categories(spark):
+    channels = {
+        "realtime": spark.createDataFrame([(u, k, m) for u in (1, 2) for k, m in enumerate((10, 11, 12, 20))], "user_id long, ord int, movie_id long"),
+        "hot": spark.createDataFrame([(1, 1, 10), (1, 2, 21), (1, 3, 30), (1, 4, 31), (3, 1, 99)], "user_id long, ord int, movie_id long"),
+    }
+    popularity = spark.createDataFrame([(m, m // 10, m / 100) for m in (10, 11, 12, 20, 21, 30, 31)], "movie_id long, category int, popularity double")
+    merged = feed.merge_channels(channels)
+    out = feed.interleave_categories(merged, popularity)
+    found = {}
+    for r in sorted(out.collect()):
+        found.setdefault(r.user_id, []).append((r.position, r.movie_id))
+    assert found == {1: [(1, 12), (2, 30), (3, 21), (4, 11), (5, 10)], 2: [(1, 12), (2, 11), (3, 10)]}
+    plan = lambda df: df._jdf.queryExecution().optimizedPlan().toString()
+    # Channels are folded once, and the feeds of all users stand once in the plan.
+    assert "Filter (size(" not in plan(merged) and plan(out).count("Join") == 1
+    inp = spark.createDataFrame([(1, 1, 2)], "user_id long, category int, want int")
+    ranked = spark.createDataFrame([(1, 1, 5, 0.5)], "category int, rank int, movie_id long, popularity double")
+    walked = recall.walk_lists(inp, ranked, spark.createDataFrame([(1, 5)], "user_id long, movie_id long"))
+    assert walked.count() == 0 and "Filter (size(" not in plan(walked)
